@@ -1,0 +1,45 @@
+-- Work fact, one row per (employee_hk, work_date), written for DuckDB over the raw sources.
+WITH worked AS (
+  SELECT employee_id, CAST(work_date AS DATE) AS work_date,
+         max(TRY_CAST(CAST(hours_worked AS VARCHAR) AS DECIMAL(10,2))) AS hours_worked
+  FROM attendance GROUP BY 1, 2),
+leave_text AS (
+  SELECT employee_id, CAST(work_date AS DATE) AS work_date,
+         regexp_replace(leave_hours, '^\s+|\s+$', '', 'g') AS t
+  FROM leave_records),
+away AS (
+  SELECT employee_id, work_date,
+         max(CASE WHEN regexp_matches(t, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(t AS DECIMAL(10,2)) END) AS leave_hours
+  FROM leave_text WHERE employee_id IS NOT NULL AND work_date IS NOT NULL GROUP BY 1, 2),
+hist AS (
+  SELECT employee_id, job_id,
+         CASE WHEN regexp_matches(start_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$')
+              THEN CAST(try_strptime(substr(start_date, 1, 10), '%Y-%m-%d') AS DATE) END AS start_date,
+         CASE WHEN regexp_matches(end_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$')
+              THEN CAST(try_strptime(substr(end_date, 1, 10), '%Y-%m-%d') AS DATE) END AS end_date
+  FROM job_history),
+in_effect AS (
+  SELECT w.employee_id, w.work_date, h.job_id,
+         row_number() OVER (PARTITION BY w.employee_id, w.work_date
+                            ORDER BY h.start_date DESC, h.job_id DESC NULLS LAST) AS rn
+  FROM worked w JOIN hist h
+    ON h.employee_id = w.employee_id AND h.start_date <= w.work_date
+   AND (h.end_date IS NULL OR w.work_date <= h.end_date)),
+job_ids AS (SELECT DISTINCT job_id FROM jobs),
+emp_ids AS (SELECT DISTINCT employee_id FROM employees),
+per_day AS (
+  SELECT w.work_date, w.employee_id,
+         CASE WHEN e.employee_id IS NOT NULL THEN sha256(CAST(e.employee_id AS VARCHAR)) END AS employee_hk,
+         CASE WHEN j.job_id IS NOT NULL THEN sha256(CAST(j.job_id AS VARCHAR)) END AS job_hk,
+         w.hours_worked,
+         CAST(coalesce(a.leave_hours, 0) AS DECIMAL(10,2)) AS leave_hours
+  FROM worked w
+  LEFT JOIN away a ON a.employee_id = w.employee_id AND a.work_date = w.work_date
+  LEFT JOIN in_effect ie ON ie.employee_id = w.employee_id AND ie.work_date = w.work_date AND ie.rn = 1
+  LEFT JOIN job_ids j ON j.job_id = ie.job_id
+  LEFT JOIN emp_ids e ON e.employee_id = w.employee_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_hk, work_date
+                               ORDER BY hours_worked DESC NULLS LAST, employee_id ASC NULLS LAST) AS rn
+  FROM per_day)
+SELECT work_date, employee_hk, job_hk, hours_worked, leave_hours FROM ranked WHERE rn = 1
