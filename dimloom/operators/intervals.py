@@ -64,7 +64,6 @@ def interval_islands(
     keys = list(keys)
     order = Window.partitionBy(*keys).orderBy(F.col(start), F.col(end).asc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = df.select(
         *keys,
         F.col(start).alias("__s"),
@@ -80,6 +79,11 @@ def interval_islands(
             & (F.datediff(F.col("__s"), F.col("__prev_end")) > F.lit(gap_days))
         )
     ).cast("int")
+    upto = (
+        Window.partitionBy(*keys)
+        .orderBy(F.col("__s"), F.col("__e").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     islands = flagged.withColumn("__new", new_island).withColumn("__island", F.sum("__new").over(upto))
     return islands.groupBy(*keys, "__island").agg(
         F.min("__s").alias("tenure_start"),
