@@ -116,3 +116,13 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, cutoff:
     database = run_database("warehouse_incremental")
     refresh_warehouse(spark, source_dir, database, root, filters=incremental_filters(cutoff), report_sources=False)
     return refresh_warehouse(spark, source_dir, database, root, report_sources=False)
+
+
+def build_from_model(spark: SparkSession, source_dir: str, target: str = "fact_payroll") -> DataFrame:
+    """Build a warehouse target from the shipped column-mapping model."""
+    from dimloom.plans.model import build_from_model as build, read_model
+
+    model = read_model(spark)
+    source_names = {r.source_table for r in model.where(F.col("target_table") == target).select("source_table").collect()}
+    sources = {name: read(spark, source_dir, name) for name in source_names}
+    return build(model, sources, target)

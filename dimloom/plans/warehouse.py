@@ -253,9 +253,26 @@ def fact_employee_work(
     days = attendance_days(attendance)
     if leave_records is not None:
         days = days.join(leave_days(leave_records), ["employee_id", "work_date"], "left")
-        days = days.withColumn("leave_hours", F.coalesce(F.col("leave_hours"), F.lit(0).cast("decimal(10,2)")))
     else:
-        days = days.withColumn("leave_hours", F.lit(0).cast("decimal(10,2)"))
+        days = days.withColumn("leave_hours", F.lit(None).cast("decimal(10,2)"))
+    return finish_work_fact(days, employees, job_history, jobs, grain, salt_buckets)
+
+
+def finish_work_fact(
+    days: DataFrame,
+    employees: DataFrame,
+    job_history: DataFrame | None = None,
+    jobs: DataFrame | None = None,
+    grain: str = "hash",
+    salt_buckets: int = 1,
+) -> DataFrame:
+    """Complete the work fact from attended days ``(employee_id, work_date, hours_worked, leave_hours)``.
+
+    ``days`` holds one row per (employee_id, work_date) with the largest
+    hours and the largest leave (NULL when none). Adds the job in effect and
+    both hash keys, then applies the grain.
+    """
+    days = days.withColumn("leave_hours", F.coalesce(F.col("leave_hours"), F.lit(0).cast("decimal(10,2)")))
     if job_history is not None:
         hist = job_history_dates(job_history)
         days = join_asof_latest(

@@ -1,0 +1,119 @@
+"""A Parquet table kept current by micro-batches.
+
+Each micro-batch writes the table's next version into its own folder,
+``v=<batch id>``, and Spark's ``_SUCCESS`` marker commits it. The current
+version is the highest committed one. A batch whose version is already
+committed is skipped, so when a restarted stream replays its last batch
+the table does not change: together with the stream's checkpoint this
+gives exactly-once results without a table format that supports MERGE.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class VersionedTable:
+    """Versions of one table under ``path``; the highest committed version is current."""
+
+    def __init__(self, path: str, schema: StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _fs(self, spark: SparkSession):
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+    def committed_versions(self, spark: SparkSession) -> list[int]:
+        fs, root = self._fs(spark)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def current_version(self, spark: SparkSession) -> int | None:
+        versions = self.committed_versions(spark)
+        return versions[-1] if versions else None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current version, or an empty table of the schema."""
+        version = self.current_version(spark)
+        if version is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
+
+    def commit(self, spark: SparkSession, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` unless that version is committed already."""
+        if version in self.committed_versions(spark):
+            return False
+        df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        return True
+
+
+def _keys_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else cond & c
+    return r, cond
+
+
+def upsert_batch(
+    spark: SparkSession,
+    table: VersionedTable,
+    changed: DataFrame,
+    keys: Sequence[str],
+    batch_id: int,
+    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> None:
+    """Merge one micro-batch of changed rows (one per key) into ``table``.
+
+    Without ``combine`` the changed rows replace the stored rows of their
+    keys. With it, ``combine(stored_rows_of_changed_keys, changed)`` returns
+    the new rows for those keys (for example the greater of old and new).
+    NULL keys match NULL keys.
+    """
+    if batch_id in table.committed_versions(spark):
+        return
+    current = table.read(spark)
+    changed = changed.select(*table.schema.names)
+    r, cond = _keys_match(current, changed, keys)
+    kept = current.join(r, cond, "left_anti")
+    if combine is not None:
+        old = current.join(r, cond, "left_semi")
+        changed = combine(old, changed).select(*table.schema.names)
+    table.commit(spark, kept.unionByName(changed), batch_id)
+
+
+class AppendTable(VersionedTable):
+    """An append-only table: each committed folder ``v=<batch id>`` holds one batch's new rows."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        versions = self.committed_versions(spark)
+        if not versions:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*[f"{self.path}/v={v}" for v in versions])
+
+
+def append_new_records(
+    spark: SparkSession, table: AppendTable, batch: DataFrame, keys: Sequence[str], batch_id: int
+) -> None:
+    """Append the batch's records whose key is not stored yet (NULL-safe).
+
+    Only the stored key columns are read; only the new rows are written.
+    """
+    if batch_id in table.committed_versions(spark):
+        return
+    stored_keys = table.read(spark).select(*keys)
+    batch = batch.select(*table.schema.names)
+    r, cond = _keys_match(batch, stored_keys, keys)
+    table.commit(spark, batch.join(r, cond, "left_anti"), batch_id)
