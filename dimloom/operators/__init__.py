@@ -12,7 +12,7 @@ from dimloom.operators.joins import (
     lookup_surrogate,
     null_safe_condition,
 )
-from dimloom.operators.asof import join_asof_latest, latest_in_effect
+from dimloom.operators.asof import attach_latest_in_effect, join_asof_latest, latest_in_effect
 from dimloom.operators.intervals import interval_islands, overlapping_pairs
 from dimloom.operators.quality import tag_first_failure
 from dimloom.operators.audit import audit_row_counts
@@ -31,6 +31,7 @@ __all__ = [
     "join_salted",
     "lookup_surrogate",
     "null_safe_condition",
+    "attach_latest_in_effect",
     "join_asof_latest",
     "latest_in_effect",
     "interval_islands",

@@ -107,3 +107,43 @@ def join_asof_latest(
         distinct_probes=distinct_probes,
     )
     return fact.join(best, [fact_key, asof_col], "left")
+
+
+def attach_latest_in_effect(
+    fact: DataFrame,
+    history: DataFrame,
+    key: str,
+    day: str,
+    start: str,
+    end: str | None,
+    payload: Sequence[str],
+) -> DataFrame:
+    """Left as-of join for a fact that already holds one row per (key, day).
+
+    The history is joined straight onto the fact (key equality plus the
+    interval) and each fact row keeps the winning match, so no probe set is
+    derived and nothing is joined back. The pick groups by all fact columns,
+    which the join output is already partitioned for, so it adds no shuffle.
+    Fact rows with no match keep NULL payload columns.
+    """
+    end_col = F.col(end) if end is not None else F.lit(None).cast("date")
+    hist = history.select(
+        F.col(key).alias("__h_key"),
+        F.col(start).alias("__h_start"),
+        end_col.alias("__h_end"),
+        *[F.col(p).alias(f"__h_{p}") for p in payload],
+    ).where(
+        F.col("__h_key").isNotNull()
+        & F.col("__h_start").isNotNull()
+        & (F.col("__h_end").isNull() | (F.col("__h_end") >= F.col("__h_start")))
+    )
+    cond = (
+        (F.col(key) == F.col("__h_key"))
+        & (F.col("__h_start") <= F.col(day))
+        & (F.col("__h_end").isNull() | (F.col(day) <= F.col("__h_end")))
+    )
+    fact_cols = fact.columns
+    best = fact.join(hist, cond, "left").groupBy(*fact_cols).agg(
+        F.max(F.struct(F.col("__h_start"), *[F.col(f"__h_{p}") for p in payload])).alias(_BEST)
+    )
+    return best.select(*fact_cols, *[F.col(f"{_BEST}.__h_{p}").alias(p) for p in payload])

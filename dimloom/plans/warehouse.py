@@ -27,8 +27,7 @@ from dimloom.functions import (
     parse_date_text,
     parse_decimal_text,
 )
-from dimloom.operators.asof import join_asof_latest
-from dimloom.operators.dedup import keep_first
+from dimloom.operators.asof import attach_latest_in_effect, join_asof_latest
 from dimloom.operators.joins import broadcast_checked, join_hash_expression
 from dimloom.sources.tables import empty_source
 
@@ -269,24 +268,35 @@ def finish_work_fact(
     """Complete the work fact from attended days ``(employee_id, work_date, hours_worked, leave_hours)``.
 
     ``days`` holds one row per (employee_id, work_date) with the largest
-    hours and the largest leave (NULL when none). Adds the job in effect and
-    both hash keys, then applies the grain.
+    hours and the largest leave (NULL when none). The job in effect is
+    attached by an as-of join straight onto the days, then both hash keys
+    are looked up and the grain is applied.
+
+    At the hash grain, known employees are already unique per
+    (employee_hk, work_date); the rows of unknown employees (NULL hash key)
+    collapse to one per day, keeping the largest hours and then the
+    smallest employee id. That is one grouped ``max`` over a struct ordered
+    (hours, bitwise-NOT of the id, payload), combined map-side, so the
+    reduced rows are shuffled once and never split into two plans.
     """
     days = days.withColumn("leave_hours", F.coalesce(F.col("leave_hours"), F.lit(0).cast("decimal(10,2)")))
     if job_history is not None:
         hist = job_history_dates(job_history)
-        days = join_asof_latest(
-            days,
-            hist,
-            fact_key="employee_id",
-            dim_key="employee_id",
-            asof_col="work_date",
-            dim_start_col="start_date",
-            dim_end_col="end_date",
-            select_cols=["job_id"],
-            salt_buckets=salt_buckets,
-            distinct_probes=False,
-        )
+        if salt_buckets > 1:
+            days = join_asof_latest(
+                days,
+                hist,
+                fact_key="employee_id",
+                dim_key="employee_id",
+                asof_col="work_date",
+                dim_start_col="start_date",
+                dim_end_col="end_date",
+                select_cols=["job_id"],
+                salt_buckets=salt_buckets,
+                distinct_probes=False,
+            )
+        else:
+            days = attach_latest_in_effect(days, hist, "employee_id", "work_date", "start_date", "end_date", ["job_id"])
     else:
         days = days.withColumn("job_id", F.lit(None).cast("bigint"))
     days = days.join(employee_keys(employees), "employee_id", "left")
@@ -300,13 +310,16 @@ def finish_work_fact(
         return days.select("work_date", F.col("employee_id").cast("bigint").alias("employee_id"), *cols[1:])
     if grain != "hash":
         raise ValueError(f"unknown grain {grain!r}")
-    known = days.where(F.col("employee_hk").isNotNull()).select(*cols)
-    unknown = keep_first(
-        days.where(F.col("employee_hk").isNull()),
-        ["work_date"],
-        [F.col("hours_worked").desc_nulls_last(), F.col("employee_id").asc_nulls_last()],
-    ).select(*cols)
-    return known.unionByName(unknown)
+    pick = F.struct(
+        F.col("hours_worked"),
+        F.bitwise_not(F.col("employee_id")).alias("rank_id"),
+        F.col("job_hk"),
+        F.col("leave_hours"),
+    )
+    best = days.groupBy("employee_hk", "work_date").agg(F.max(pick).alias("__w"))
+    return best.select(
+        "work_date", "employee_hk", "__w.job_hk", "__w.hours_worked", "__w.leave_hours"
+    )
 
 
 def fact_payroll(payroll_transactions: DataFrame) -> DataFrame:
