@@ -1,6 +1,6 @@
 """DuckDB SQL for the loading jobs: what the stored tables hold afterwards."""
 
-from dimloom.jobs.sql_fragments import dim_employee_cte, fact_payroll_cte, hk, iso_date, work_fact_cte
+from dimloom.jobs.sql_fragments import dim_employee_cte, fact_payroll_cte, hk, work_fact_cte
 
 _CUT_EMPLOYEE = "TIMESTAMP '2024-03-01 00:00:00'"
 _CUT_LOAD = "TIMESTAMP '2024-04-01 00:00:00'"

@@ -15,7 +15,7 @@ from dimloom.functions import (
 from dimloom.jobs._io import read
 from dimloom.jobs.joins import org_keys
 from dimloom.jobs.warehouse import fact_employee_work
-from dimloom.operators import broadcast_checked, interval_islands, overlapping_pairs
+from dimloom.operators import interval_islands, overlapping_pairs
 
 TRAILING_REFRESH_DAYS = 35
 
@@ -32,13 +32,18 @@ def attendance_late_arrivals(
 
 
 def attendance_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Attendance whose employee is NULL or unknown, summarised per employee id."""
+    """Attendance whose employee is NULL or unknown, summarised per employee id.
+
+    Attendance is summarised per employee first (combined map-side, so a
+    busy account is one row per task before the shuffle); only then are
+    the known employees removed, joining one row per id.
+    """
     att = read(spark, source_dir, "attendance").select("employee_id", F.to_date("work_date").alias("day"))
-    known = read(spark, source_dir, "employees").select("employee_id").distinct()
-    orphans = att.join(known, "employee_id", "left_anti")
-    return orphans.groupBy("employee_id").agg(
+    per_id = att.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
+    known = read(spark, source_dir, "employees").select("employee_id").distinct()
+    return per_id.join(known, "employee_id", "left_anti")
 
 
 def attendance_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def job_history_unknown_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     """History rows whose job is NULL or missing from the job master, per job id."""
     hist = read(spark, source_dir, "job_history").select("employee_id", "job_id")
     known = read(spark, source_dir, "jobs").select("job_id").distinct()
-    unknown = hist.join(broadcast_checked(known), "job_id", "left_anti")
+    unknown = hist.join(known, "job_id", "left_anti")
     return unknown.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("history_rows"), F.countDistinct("employee_id").alias("employees")
     )
@@ -101,7 +106,7 @@ def hours_by_job_month(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("employee_days"),
     )
     titles = plans.dim_job(read(spark, source_dir, "jobs"))
-    return per.join(broadcast_checked(titles), "job_hk", "left").select(
+    return per.join(titles, "job_hk", "left").select(
         "month", "job_hk", "job_title", "hours_worked", "leave_hours", "employee_days"
     )
 
@@ -135,8 +140,8 @@ def headcount_by_department_location(spark: SparkSession, source_dir: str) -> Da
     dep = plans.dim_department(departments)
     loc = plans.dim_location(locations)
     return (
-        counts.join(broadcast_checked(dep), "department_hk", "left")
-        .join(broadcast_checked(loc), "location_hk", "left")
+        counts.join(dep, "department_hk", "left")
+        .join(loc, "location_hk", "left")
         .select("department_hk", "location_hk", "department_name", "city", "employees", "active")
     )
 

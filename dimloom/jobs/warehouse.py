@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimloom import plans
 from dimloom.functions import clean_trim
-from dimloom.operators import broadcast_checked, join_asof_latest, latest_in_effect
+from dimloom.operators import join_asof_latest, latest_in_effect
 from dimloom.sources import read_source, trailing_days
 
 ATTENDANCE_LOOKBACK_DAYS = 35
@@ -145,6 +145,6 @@ def job_history_current_job(spark: SparkSession, source_dir: str, as_of: dt.date
     )
     return (
         employees.join(best.drop("as_of"), "employee_id", "left")
-        .join(broadcast_checked(titles), "job_id", "left")
+        .join(titles, "job_id", "left")
         .select("employee_id", "job_id", "job_title")
     )

@@ -1,9 +1,13 @@
 """Lookup, enrichment, salted and broadcast joins.
 
-Broadcasting is only ever applied behind a row-count bound: the side is
-probed with ``limit(max_rows + 1).count()`` (the scan stops early), and if
-it is larger the join is left to Spark's shuffle join, which adaptive
-execution may still turn into a broadcast once real sizes are known.
+By default the join strategy is left to Spark, which broadcasts a side
+only when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
+and, with adaptive execution, re-plans once the real shuffled sizes are
+known. An explicit broadcast hint is only ever given behind a row-count
+bound (``max_broadcast_rows``): the side is probed with
+``limit(max_rows + 1).count()``, whose scan stops early, and a larger side
+is joined by shuffle. Use the bound where the other side is very large or
+skewed and must not be shuffled at all.
 """
 
 from __future__ import annotations
@@ -22,9 +26,9 @@ DEFAULT_BROADCAST_ROWS = 500_000
 _SALT = "__dimloom_salt"
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows."""
-    if max_rows <= 0:
+def broadcast_checked(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows (``None`` or 0: no hint)."""
+    if not max_rows or max_rows <= 0:
         return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
@@ -44,7 +48,7 @@ def lookup_surrogate(
     dim: DataFrame,
     natural_key: str,
     hk: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Add a dimension's hash key by natural key; unknown keys give NULL.
 
@@ -59,7 +63,7 @@ def join_enrich(
     base: DataFrame,
     sides: Sequence[DataFrame],
     key: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left-join several attribute tables to ``base`` on one key.
 
@@ -82,7 +86,7 @@ def join_hash_expression(
     dim: DataFrame,
     natural_key: str,
     hk: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join on a computed key, ``sha256(natural_key) = hk``; unknown keys give NULL.
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from dimloom.functions import (
     cast_date,
-    cast_decimal,
     clean_initcap,
     clean_lower,
     clean_trim,

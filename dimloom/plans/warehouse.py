@@ -24,11 +24,10 @@ from dimloom.functions import (
     date_key,
     hash_key,
     net_amount,
-    parse_date_text,
     parse_decimal_text,
 )
 from dimloom.operators.asof import attach_latest_in_effect, join_asof_latest
-from dimloom.operators.joins import broadcast_checked, join_hash_expression
+from dimloom.operators.joins import join_hash_expression
 from dimloom.sources.tables import empty_source
 
 # Column names and types of the seven targets.

@@ -15,7 +15,7 @@ import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.dedup import keep_first
@@ -89,25 +89,58 @@ def upsert_table(
     """Type 1 upsert: overwrite rows whose key is in the batch, insert new keys, keep the rest.
 
     Keys match NULL-safely and the batch is first reduced to one row per key
-    (``order`` picks it; by default the greatest row) and written once to a
-    staging folder under ``root``, so it is computed a single time and its
-    lineage is cut before the merge. All non-key columns
-    are overwritten, NULLs included; nothing is deleted. When the batch
-    would change nothing, no files are written, so a replay is a no-op.
-    Returns the merge metrics.
+    (``order`` picks it; by default the greatest row). All non-key columns
+    are overwritten, NULLs included; nothing is deleted.
+
+    One pass: a full outer join of the stored rows and the batch on the
+    keys yields the merged table, which is written to a new folder while an
+    observation counts inserted, updated, unchanged and untouched keys. The
+    table is switched to the new folder only when a key was inserted or
+    updated; otherwise the folder written in this call is removed, so a
+    replay leaves the table exactly as it was. Returns the merge metrics.
     """
     target = spark.table(table)
-    staged = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
-    keep_first(batch.select(*target.columns), list(keys), order).write.parquet(staged)
-    batch = spark.read.parquet(staged)
-    metrics = merge_metrics(target, batch, keys).first().asDict()
+    cols = target.columns
+    batch = keep_first(batch.select(*cols), list(keys), order)
+    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__t"))
+    b = batch.select(*[F.col(c).alias(f"__b_{c}") for c in cols], F.lit(True).alias("__b"))
+    on = None
+    for k in keys:
+        c = F.col(f"__t_{k}").eqNullSafe(F.col(f"__b_{k}"))
+        on = c if on is None else on & c
+    joined = t.join(b, on, "full_outer")
+    in_t = F.col("__t").isNotNull()
+    in_b = F.col("__b").isNotNull()
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"__t_{c}").eqNullSafe(F.col(f"__b_{c}"))
+    observation = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
+    merged = joined.observe(
+        observation,
+        F.count_if(in_b & ~in_t).alias("inserted"),
+        F.count_if(in_b & in_t & ~same).alias("updated"),
+        F.count_if(in_b & in_t & same).alias("unchanged_in_batch"),
+        F.count_if(in_t & ~in_b).alias("untouched"),
+    ).select(*[F.when(in_b, F.col(f"__b_{c}")).otherwise(F.col(f"__t_{c}")).alias(c) for c in cols])
+    location = new_location(root, table.replace("`", "").replace(".", "_"))
+    merged.write.mode("errorifexists").parquet(location)
+    metrics = {k: int(v) for k, v in observation.get.items()}
+    metrics["rows_after"] = metrics["inserted"] + metrics["updated"] + metrics["unchanged_in_batch"] + metrics["untouched"]
     if metrics["inserted"] == 0 and metrics["updated"] == 0:
+        _remove_own_folder(spark, location)
         return metrics
-    kept = _without_keys_of(target, batch, keys)
-    replace_table(spark, table, kept.unionByName(batch), root)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {table}")
     return metrics
 
 
+def _remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder this module has just written and never published."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def append_table(spark: SparkSession, table: str, df: DataFrame) -> None:
     """Append rows to ``table``, matching columns by name."""
     df.select(*spark.table(table).columns).write.insertInto(table)

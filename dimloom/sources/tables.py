@@ -43,21 +43,23 @@ HR_SOURCES: tuple[str, ...] = tuple(SOURCE_COLUMNS)
 Predicate = Column | str
 
 
-def _path_for(location: str, name: str) -> str:
+def _load(spark: SparkSession, location: str | None, name: str) -> DataFrame | None:
+    """The source as a DataFrame, or ``None`` when it does not exist."""
+    if location is None:
+        return spark.table(name) if spark.catalog.tableExists(name) else None
     base = location.rstrip("/")
-    return f"{base}/{name}.parquet"
+    for path in (f"{base}/{name}.parquet", f"{base}/{name}"):
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+    return None
 
 
 def source_exists(spark: SparkSession, location: str | None, name: str) -> bool:
     """True when the source can be read; used to skip or degrade optional targets."""
-    if location is None:
-        return spark.catalog.tableExists(name)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(_path_for(location, name))
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
-        return True
-    alt = spark._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{name}")
-    return alt.getFileSystem(spark._jsc.hadoopConfiguration()).exists(alt)
+    return _load(spark, location, name) is not None
 
 
 def read_source(
@@ -72,18 +74,11 @@ def read_source(
     Returns ``None`` for an absent optional source and raises for an absent
     required one, so callers can degrade targets instead of failing.
     """
-    if not source_exists(spark, location, name):
+    df = _load(spark, location, name)
+    if df is None:
         if required:
             raise FileNotFoundError(f"required source {name!r} is missing")
         return None
-    if location is None:
-        df = spark.table(name)
-    else:
-        path = _path_for(location, name)
-        try:
-            df = spark.read.parquet(path)
-        except AnalysisException:
-            df = spark.read.parquet(f"{location.rstrip('/')}/{name}")
     if where is not None:
         df = df.where(F.expr(where) if isinstance(where, str) else where)
     return df

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimloom.functions import cast_decimal, parse_decimal_text
-from dimloom.operators.dedup import keep_first
 from dimloom.plans.warehouse import employee_keys, finish_work_fact, payroll_latest
 from dimloom.streaming.tables import AppendTable, VersionedTable, append_new_records, upsert_batch
 
