@@ -133,15 +133,27 @@ def join_salted(
     return joined.drop(_SALT)
 
 
-def broadcast_left(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join that broadcasts the left input (inner and right outer joins only)."""
+def broadcast_left(
+    left: DataFrame, right: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Join that broadcasts the left input when it has at most ``max_rows`` rows.
+
+    Only inner and right outer joins can build on the left; a larger left
+    side is joined by shuffle instead.
+    """
     if how.lower().replace("_", "") not in ("inner", "right", "rightouter"):
         raise ValueError("the left side can only be broadcast for inner and right outer joins")
-    return F.broadcast(left).join(right, on, how)
+    return broadcast_checked(left, max_rows).join(right, on, how)
 
 
-def broadcast_right(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join that broadcasts the right input (inner, left outer, semi and anti joins)."""
+def broadcast_right(
+    left: DataFrame, right: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Join that broadcasts the right input when it has at most ``max_rows`` rows.
+
+    Only inner, left outer, semi and anti joins can build on the right; a
+    larger right side is joined by shuffle instead.
+    """
     if how.lower().replace("_", "") not in ("inner", "left", "leftouter", "semi", "leftsemi", "anti", "leftanti"):
         raise ValueError("the right side can only be broadcast for inner, left, semi and anti joins")
-    return left.join(F.broadcast(right), on, how)
+    return left.join(broadcast_checked(right, max_rows), on, how)

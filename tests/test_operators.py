@@ -195,3 +195,16 @@ def test_lowercase_columns_rejects_collisions(spark):
     assert lowercase_columns(df).columns == ["id", "other"]
     with pytest.raises(ValueError, match="collide"):
         lowercase_columns(spark.createDataFrame([(1, 2)], "`ID` bigint, `id` bigint"))
+
+
+def test_broadcast_joins_hint_only_bounded_sides(spark):
+    from dimloom.operators import broadcast_left, broadcast_right
+
+    big = spark.range(0, 2000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "a"), (5, "b")], "k bigint, v string")
+    hinted = broadcast_right(big, small, ["k"], "left", max_rows=10)
+    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+    assert rows(hinted) == rows(big.join(small, ["k"], "left"))
+    assert rows(broadcast_left(small, big, ["k"], "inner", max_rows=1)) == rows(small.join(big, ["k"]))
+    with pytest.raises(ValueError):
+        broadcast_left(small, big, ["k"], "left")
