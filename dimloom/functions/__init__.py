@@ -14,7 +14,7 @@ from dimloom.functions.text import (
     trim_spaces,
     trim_whitespace,
 )
-from dimloom.functions.dates import cast_date, date_key, month_start, parse_date_text
+from dimloom.functions.dates import cast_date, date_key, month_start, parse_date_text, wall_clock
 from dimloom.functions.keys import hash_key, hash_key_composite
 from dimloom.functions.numbers import (
     cast_decimal,
@@ -37,6 +37,7 @@ __all__ = [
     "date_key",
     "month_start",
     "parse_date_text",
+    "wall_clock",
     "hash_key",
     "hash_key_composite",
     "cast_decimal",

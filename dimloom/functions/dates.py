@@ -51,3 +51,13 @@ def date_key(c: ColumnOrName) -> Column:
 def month_start(c: ColumnOrName) -> Column:
     """First day of the date's calendar month."""
     return F.trunc(as_col(c), "month")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal: wall-clock time, independent of the session time zone.
+
+    Use it to compare with ``timestamp_ntz`` columns; a Python ``datetime``
+    literal would be a zoned timestamp and shift with the session's zone.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom import plans
+from dimloom.functions import wall_clock
 from dimloom.jobs._io import read
 from dimloom.jobs.sources import DEFAULT_RUN_DATE, source_filters
 from dimloom.plans.refresh import refresh_warehouse
@@ -37,7 +38,7 @@ def employee_snapshots(spark: SparkSession, source_dir: str, cutoff: dt.datetime
     employees = read(spark, source_dir, "employees")
     personal = read(spark, source_dir, "employee_personal")
     contact = read(spark, source_dir, "employee_contact")
-    before = F.col("updated_at") < F.lit(cutoff)
+    before = F.col("updated_at") < wall_clock(cutoff)
     target = plans.dim_employee(employees, personal.where(before), contact.where(before))
     changed = (
         personal.where(~before)
@@ -76,7 +77,7 @@ def fact_payroll_append_dedup(spark: SparkSession, source_dir: str, cutoff: dt.d
     """Append the payroll fact twice over growing input, skipping payroll ids already stored."""
     table, _ = _payroll_table(spark, "fact_payroll_append_dedup")
     pay = read(spark, source_dir, "payroll_transactions")
-    first = plans.fact_payroll(pay.where(F.col("loaded_at") < F.lit(cutoff)))
+    first = plans.fact_payroll(pay.where(F.col("loaded_at") < wall_clock(cutoff)))
     append_new_keys(spark, table, first, TARGET_KEYS["fact_payroll"])
     append_new_keys(spark, table, plans.fact_payroll(pay), TARGET_KEYS["fact_payroll"])
     return spark.table(table)
@@ -106,7 +107,7 @@ def warehouse_refresh_degraded(spark: SparkSession, source_dir: str) -> DataFram
 
 def incremental_filters(cutoff: dt.datetime = LOAD_CUTOFF) -> dict:
     """Sources as they stood at ``cutoff``: landed rows of the three growing sources."""
-    landed = F.col("loaded_at") < F.lit(cutoff)
+    landed = F.col("loaded_at") < wall_clock(cutoff)
     return {"attendance": landed, "leave_records": landed, "payroll_transactions": landed}
 
 

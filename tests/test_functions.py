@@ -107,3 +107,18 @@ def test_functions_stay_native(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_wall_clock_literal_ignores_session_zone(spark):
+    from dimloom.functions import wall_clock
+
+    df = spark.createDataFrame([("2024-03-31 23:30:00",), ("2024-04-01 00:30:00",)], "t string").select(
+        F.col("t").cast("timestamp_ntz").alias("t")
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert df.where(F.col("t") < wall_clock(dt.datetime(2024, 4, 1))).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
