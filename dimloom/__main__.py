@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from dimloom.jobs.sources import DEFAULT_RUN_DATE, source_filters
+from dimloom.jobs.sources import DEFAULT_RUN_DATE, fact_key_filters, source_filters
 from dimloom.plans.refresh import refresh_warehouse
 
 
@@ -31,8 +31,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("dimloom-refresh").getOrCreate()
-    filters = None if args.no_filters else source_filters(dt.date.fromisoformat(args.run_date))
-    audit = refresh_warehouse(spark, args.sources, args.database, args.root, filters=filters)
+    run_date = dt.date.fromisoformat(args.run_date)
+    filters = None if args.no_filters else source_filters(run_date)
+    bounds = None if args.no_filters else fact_key_filters(run_date)
+    audit = refresh_warehouse(spark, args.sources, args.database, args.root, filters=filters, fact_key_filters=bounds)
     audit.show(50, truncate=False)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimloom import plans
 from dimloom.functions import wall_clock
 from dimloom.jobs._io import read
-from dimloom.jobs.sources import DEFAULT_RUN_DATE, source_filters
+from dimloom.jobs.sources import DEFAULT_RUN_DATE, fact_key_filters, source_filters
 from dimloom.plans.refresh import refresh_warehouse
 from dimloom.plans.warehouse import TARGET_KEYS, WAREHOUSE_SCHEMAS
 from dimloom.session import run_database, run_folder
@@ -95,7 +95,14 @@ def fact_payroll_append_plain(spark: SparkSession, source_dir: str) -> DataFrame
 def warehouse_full_refresh(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The nightly job into empty targets: rows per filtered source and per stored target."""
     root = run_folder(spark, "warehouse")
-    return refresh_warehouse(spark, source_dir, run_database("warehouse"), root, filters=source_filters(run_date))
+    return refresh_warehouse(
+        spark,
+        source_dir,
+        run_database("warehouse"),
+        root,
+        filters=source_filters(run_date),
+        fact_key_filters=fact_key_filters(run_date),
+    )
 
 
 def warehouse_refresh_degraded(spark: SparkSession, source_dir: str) -> DataFrame:

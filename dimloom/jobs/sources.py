@@ -24,6 +24,16 @@ def source_filters(run_date: dt.date = DEFAULT_RUN_DATE) -> dict:
     }
 
 
+def fact_key_filters(run_date: dt.date = DEFAULT_RUN_DATE) -> dict:
+    """Bounds on the stored work-fact grains a trailing-days refresh can touch.
+
+    Every fact row comes from attendance dated on or after the attendance
+    bound, so only stored grains from that day on need checking.
+    """
+    bound = run_date - dt.timedelta(days=ATTENDANCE_LOOKBACK_DAYS)
+    return {"fact_employee_work": F.col("work_date") >= F.lit(bound)}
+
+
 def attendance_trailing_35_days(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Attendance dated on or after ``run_date - 35 days``; no upper bound."""
     return read(spark, source_dir, "attendance", source_filters(run_date)["attendance"])

@@ -5,6 +5,7 @@ from dimloom.operators.joins import (
     broadcast_checked,
     broadcast_left,
     broadcast_right,
+    hot_keys,
     join_composite_key,
     join_enrich,
     join_hash_expression,
@@ -25,6 +26,7 @@ __all__ = [
     "broadcast_checked",
     "broadcast_left",
     "broadcast_right",
+    "hot_keys",
     "join_composite_key",
     "join_enrich",
     "join_hash_expression",

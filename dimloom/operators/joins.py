@@ -100,18 +100,37 @@ def join_hash_expression(
     return joined.drop(probe)
 
 
+def hot_keys(df: DataFrame, on: Sequence[str], fraction: float) -> DataFrame:
+    """Keys holding more than ``fraction`` of ``df``'s rows.
+
+    There can be at most ``1 / fraction`` of them, so the result has a
+    proven size bound and is safe to broadcast. The counts are combined
+    map-side before the shuffle, so a hot key costs one row per task.
+    """
+    if not 0 < fraction < 1:
+        raise ValueError("fraction must be between 0 and 1")
+    total = df.count()
+    counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") > F.lit(total * fraction)).select(*on)
+
+
 def join_salted(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     salt_buckets: int = 8,
+    hot_fraction: float | None = None,
 ) -> DataFrame:
-    """Join that spreads each key of ``left`` over ``salt_buckets`` tasks.
+    """Join that spreads hot keys of ``left`` over ``salt_buckets`` tasks.
+
+    ``left`` is the large, skewed side: its rows get a salt from a hash of
+    their own columns (repeatable on retry) and ``right`` is replicated once
+    per salt. With ``hot_fraction`` only the keys holding more than that
+    share of ``left``'s rows are salted and replicated; every other key
+    joins as usual, so the right side is not multiplied as a whole.
 
-    ``left`` is the large, skewed side: each row gets a salt from a hash of
-    its own columns (repeatable on retry). ``right`` is replicated once per
-    salt. The result has exactly the rows of the plain join for inner, left,
+    The result has exactly the rows of the plain join for inner, left,
     semi and anti joins; right outer is run with the sides swapped and full
     outer is refused, since replication would repeat unmatched right rows.
     """
@@ -122,13 +141,24 @@ def join_salted(
     if how in ("full", "fullouter", "outer"):
         raise ValueError("a salted join cannot be a full outer join")
     if how in ("right", "rightouter"):
-        return join_salted(right, left, on, "left", salt_buckets)
+        return join_salted(right, left, on, "left", salt_buckets, hot_fraction)
     if salt_buckets == 1:
         return left.join(right, on, how)
-    salted_left = left.withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets)).cast("int")
-    )
-    replicated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets)).cast("int")
+    all_salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    if hot_fraction is None:
+        salted_left = left.withColumn(_SALT, spread)
+        replicated = right.withColumn(_SALT, F.explode(all_salts))
+    else:
+        hot = hot_keys(left, on, hot_fraction).withColumn("__hot", F.lit(True))
+        flagged_left = left.join(F.broadcast(hot), on, "left")
+        salted_left = flagged_left.withColumn(_SALT, F.when(F.col("__hot"), spread).otherwise(F.lit(0))).drop(
+            "__hot"
+        )
+        flagged_right = right.join(F.broadcast(hot), on, "left")
+        replicated = flagged_right.withColumn(
+            _SALT, F.explode(F.when(F.col("__hot"), all_salts).otherwise(F.array(F.lit(0))))
+        ).drop("__hot")
     joined = salted_left.join(replicated, on + [_SALT], how)
     return joined.drop(_SALT)
 

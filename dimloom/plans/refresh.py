@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.audit import audit_row_counts
@@ -35,8 +35,13 @@ def load_targets(
     dims: Mapping[str, DataFrame],
     facts: Mapping[str, DataFrame],
     on_loaded: LoadHook | None = None,
+    fact_key_filters: Mapping[str, Column] | None = None,
 ) -> list[str]:
-    """Upsert dimensions, then append facts skipping stored grains; return the targets loaded."""
+    """Upsert dimensions, then append facts skipping stored grains; return the targets loaded.
+
+    ``fact_key_filters`` may bound the stored grains each fact is checked
+    against; it must hold for every row of that fact's batch.
+    """
     loaded = []
     for name in DIMENSIONS:
         if name in dims:
@@ -46,7 +51,13 @@ def load_targets(
                 on_loaded(name)
     for name in FACTS:
         if name in facts:
-            append_new_keys(spark, qualified(database, name), facts[name], TARGET_KEYS[name])
+            append_new_keys(
+                spark,
+                qualified(database, name),
+                facts[name],
+                TARGET_KEYS[name],
+                stored_where=(fact_key_filters or {}).get(name),
+            )
             loaded.append(name)
             if on_loaded:
                 on_loaded(name)
@@ -68,6 +79,7 @@ def refresh_warehouse(
     on_loaded: LoadHook | None = None,
     salt_buckets: int = 1,
     report_sources: bool = True,
+    fact_key_filters: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Run one refresh and return its audit: rows per source read and per target stored.
 
@@ -80,7 +92,7 @@ def refresh_warehouse(
     sources = read_sources(spark, source_location, source_names, filters)
     dims = build_dimensions(sources)
     facts = build_facts(sources, salt_buckets=salt_buckets)
-    loaded = load_targets(spark, database, root, dims, facts, on_loaded)
+    loaded = load_targets(spark, database, root, dims, facts, on_loaded, fact_key_filters)
     parts = {}
     if report_sources:
         parts.update(sources)

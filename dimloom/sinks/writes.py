@@ -152,15 +152,20 @@ def append_new_keys(
     batch: DataFrame,
     grain: Sequence[str],
     order: Sequence[Column] | None = None,
+    stored_where: Column | None = None,
 ) -> None:
     """Append the batch's rows whose grain is not stored yet (NULL-safe); the first load wins.
 
     The batch is reduced to one row per grain first, so a replay adds nothing.
-    Only the grain columns of the stored table are read.
+    Only the grain columns of the stored table are read. ``stored_where``
+    narrows that read when every batch row is known to satisfy it (for
+    example ``work_date >= bound`` for a trailing-days batch), so Parquet
+    statistics can skip older files.
     """
     stored = spark.table(table)
     fresh = keep_first(batch.select(*stored.columns), list(grain), order)
-    new_rows = _without_keys_of(fresh, stored, grain)
+    stored_keys = stored if stored_where is None else stored.where(stored_where)
+    new_rows = _without_keys_of(fresh, stored_keys, grain)
     append_table(spark, table, new_rows)
 
 

@@ -51,6 +51,15 @@ def test_salted_join_equals_plain_join(spark, how, buckets):
     plain = ldf.join(rdf, ["k"], how)
     salted = join_salted(ldf, rdf, ["k"], how, buckets)
     assert rows(salted.select(*plain.columns)) == rows(plain)
+    hot_only = join_salted(ldf, rdf, ["k"], how, buckets, hot_fraction=0.2)
+    assert rows(hot_only.select(*plain.columns)) == rows(plain)
+
+
+def test_hot_keys_are_bounded_by_fraction(spark):
+    from dimloom.operators import hot_keys
+
+    df = spark.createDataFrame([(1,)] * 50 + [(2,)] * 30 + [(i,) for i in range(3, 23)] + [(None,)] * 5, "k bigint")
+    assert sorted(r.k for r in hot_keys(df, ["k"], 0.2).collect()) == [1, 2]
 
 
 def test_salted_full_outer_is_refused(spark):

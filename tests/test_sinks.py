@@ -85,3 +85,22 @@ def test_compaction_keeps_rows_and_bounds_files(spark, table):
     assert stored(spark, name) == before
     counts = [spark.read.parquet(os.path.join(location, f)).count() for f in files]
     assert max(counts) <= 300
+
+
+def test_bounded_key_append_equals_unbounded(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    root = run_folder(spark, "sink-bound")
+    database = f"sink_bound_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database, f"{root}/{database}.db")
+    create_target_tables(spark, database, {"a": {"k": "bigint", "d": "date"}, "b": {"k": "bigint", "d": "date"}}, root)
+    day = dt.date(2024, 5, 1)
+    first = spark.createDataFrame([(1, day), (2, day + dt.timedelta(days=40))], "k bigint, d date")
+    second = spark.createDataFrame([(2, day + dt.timedelta(days=40)), (3, day + dt.timedelta(days=41))], "k bigint, d date")
+    for name, bound in (("a", None), ("b", F.col("d") >= F.lit(day + dt.timedelta(days=35)))):
+        append_new_keys(spark, qualified(database, name), first, ["k", "d"])
+        append_new_keys(spark, qualified(database, name), second, ["k", "d"], stored_where=bound)
+    assert stored(spark, qualified(database, "a")) == stored(spark, qualified(database, "b"))
+    assert len(stored(spark, qualified(database, "b"))) == 3
