@@ -110,6 +110,13 @@ def payroll_latest_correction(spark: SparkSession, source_dir: str) -> DataFrame
     return plans.payroll_latest(_read(spark, source_dir, "payroll_transactions"))
 
 
+def payroll_fact_by_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrected payroll lines with the employee hash key and pay-period date key, joining the star."""
+    return plans.payroll_by_employee(
+        _read(spark, source_dir, "payroll_transactions"), _read(spark, source_dir, "employees")
+    )
+
+
 def job_in_effect_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every attendance row with the job its employee held that day (as-of join)."""
     att = _read(spark, source_dir, "attendance").select(

@@ -93,3 +93,9 @@ titles AS (SELECT job_id, max({trim_spaces('job_title')}) AS job_title FROM jobs
 SELECT e.employee_id, c.job_id, t.job_title
 FROM employees e LEFT JOIN cur c ON c.employee_id = e.employee_id AND c.rn = 1
 LEFT JOIN titles t ON t.job_id = c.job_id"""
+
+PAYROLL_FACT_BY_EMPLOYEE_SQL = f"""WITH {payroll_latest_cte()}
+SELECT {hk('p.payroll_id')} AS payroll_fact_hk, p.payroll_id, {hk('e.employee_id')} AS employee_hk,
+       CAST(strftime(p.pay_period_end, '%Y%m%d') AS INTEGER) AS period_key,
+       p.gross_pay, p.tax_amount, p.net_pay, p.currency
+FROM payroll_latest p LEFT JOIN (SELECT DISTINCT employee_id FROM employees) e ON e.employee_id = p.employee_id"""

@@ -13,6 +13,7 @@ from dimloom.plans.warehouse import (
     fact_employee_work,
     fact_payroll,
     job_history_dates,
+    payroll_by_employee,
     payroll_latest,
 )
 
@@ -29,5 +30,6 @@ __all__ = [
     "fact_employee_work",
     "fact_payroll",
     "job_history_dates",
+    "payroll_by_employee",
     "payroll_latest",
 ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dimloom.operators.audit import audit_row_counts
 from dimloom.plans.warehouse import DIMENSIONS, FACTS, TARGET_KEYS, WAREHOUSE_SCHEMAS, build_dimensions, build_facts
-from dimloom.sinks import append_new_keys, create_target_tables, ensure_database, qualified, upsert_table
+from dimloom.sinks import append_new_keys, append_table, create_target_tables, ensure_database, qualified, upsert_table
 from dimloom.sources import HR_SOURCES, read_sources
 
 LoadHook = Callable[[str], None]
@@ -36,31 +36,37 @@ def load_targets(
     facts: Mapping[str, DataFrame],
     on_loaded: LoadHook | None = None,
     fact_key_filters: Mapping[str, Column] | None = None,
+    keys: Mapping[str, tuple[str, ...] | None] = TARGET_KEYS,
 ) -> list[str]:
-    """Upsert dimensions, then append facts skipping stored grains; return the targets loaded.
+    """Load by policy and return the targets loaded, in load order.
 
+    Dimensions that declare keys are upserted on them and dimensions without
+    keys are appended. Facts that declare a grain are appended skipping
+    grains already stored, and facts without one are appended as they are.
     ``fact_key_filters`` may bound the stored grains each fact is checked
-    against; it must hold for every row of that fact's batch.
+    against; the bound must hold for every row of that fact's batch.
     """
     loaded = []
-    for name in DIMENSIONS:
-        if name in dims:
-            upsert_table(spark, qualified(database, name), dims[name], TARGET_KEYS[name], root)
-            loaded.append(name)
-            if on_loaded:
-                on_loaded(name)
-    for name in FACTS:
-        if name in facts:
+    for name in [d for d in DIMENSIONS if d in dims] + [d for d in dims if d not in DIMENSIONS]:
+        table = qualified(database, name)
+        if keys.get(name):
+            upsert_table(spark, table, dims[name], keys[name], root)
+        else:
+            append_table(spark, table, dims[name])
+        loaded.append(name)
+        if on_loaded:
+            on_loaded(name)
+    for name in [f for f in FACTS if f in facts] + [f for f in facts if f not in FACTS]:
+        table = qualified(database, name)
+        if keys.get(name):
             append_new_keys(
-                spark,
-                qualified(database, name),
-                facts[name],
-                TARGET_KEYS[name],
-                stored_where=(fact_key_filters or {}).get(name),
+                spark, table, facts[name], keys[name], stored_where=(fact_key_filters or {}).get(name)
             )
-            loaded.append(name)
-            if on_loaded:
-                on_loaded(name)
+        else:
+            append_table(spark, table, facts[name])
+        loaded.append(name)
+        if on_loaded:
+            on_loaded(name)
     return loaded
 
 

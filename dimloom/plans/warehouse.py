@@ -372,6 +372,26 @@ def payroll_latest(payroll_transactions: DataFrame) -> DataFrame:
     )
 
 
+def payroll_by_employee(payroll_transactions: DataFrame, employees: DataFrame) -> DataFrame:
+    """Corrected payroll lines keyed into the star: employee hash key and pay-period date key.
+
+    One row per payroll id (the latest correction, amounts in cents).
+    ``employee_hk`` is NULL when the employee is unknown to the master, so
+    such lines stay visible instead of being dropped.
+    """
+    latest = payroll_latest(payroll_transactions)
+    return latest.join(employee_keys(employees), "employee_id", "left").select(
+        hash_key("payroll_id").alias("payroll_fact_hk"),
+        "payroll_id",
+        "employee_hk",
+        date_key("pay_period_end").alias("period_key"),
+        "gross_pay",
+        "tax_amount",
+        "net_pay",
+        "currency",
+    )
+
+
 # ---------------------------------------------------------------- whole builds
 
 

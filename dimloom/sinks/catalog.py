@@ -29,12 +29,15 @@ def new_location(root: str, table: str) -> str:
 def create_target_tables(
     spark: SparkSession,
     database: str,
-    schemas: Mapping[str, Mapping[str, str] | None],
+    schemas: Mapping[str, Mapping[str, str] | str | None],
     root: str,
 ) -> list[str]:
-    """Create each table that has a schema and does not exist yet; return the names created.
+    """Create each table that has a definition and does not exist yet; return the names created.
 
-    Entries without a schema are skipped; an empty mapping only logs a warning.
+    A definition is either a column mapping (``{name: type}``), stored as
+    Parquet under ``root``, or complete ``CREATE TABLE IF NOT EXISTS`` text,
+    run as given. Entries without one are skipped; an empty mapping only
+    logs a warning.
     """
     if not schemas:
         log.warning("no target tables to create")
@@ -47,6 +50,10 @@ def create_target_tables(
         full = qualified(database, name)
         if spark.catalog.tableExists(f"{database}.{name}"):
             continue
+        if isinstance(columns, str):
+            spark.sql(columns)
+            created.append(name)
+            continue
         cols = ", ".join(f"`{c}` {t}" for c, t in columns.items())
         spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet LOCATION '{new_location(root, name)}'")
         created.append(name)

@@ -46,6 +46,7 @@ CASES = {
     "dim_date": (warehouse.dim_date, warehouse_sql.DIM_DATE_SQL),
     "fact_payroll": (warehouse.fact_payroll, warehouse_sql.FACT_PAYROLL_SQL),
     "payroll_latest_correction": (warehouse.payroll_latest_correction, warehouse_sql.PAYROLL_LATEST_CORRECTION_SQL),
+    "payroll_fact_by_employee": (warehouse.payroll_fact_by_employee, warehouse_sql.PAYROLL_FACT_BY_EMPLOYEE_SQL),
     "job_in_effect_asof": (warehouse.job_in_effect_asof, warehouse_sql.JOB_IN_EFFECT_ASOF_SQL),
     "job_history_current_job": (warehouse.job_history_current_job, warehouse_sql.JOB_HISTORY_CURRENT_JOB_SQL),
     "attendance_trailing_35_days": (sources.attendance_trailing_35_days, sources_sql.ATTENDANCE_TRAILING_35_DAYS_SQL),
