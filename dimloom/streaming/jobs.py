@@ -44,25 +44,32 @@ def run_until_done(stream: DataFrame, on_batch: Callable[[DataFrame, int], None]
 DAILY_HOURS_DDL = "employee_id bigint, day date, rows bigint, max_hours double, total_hours double"
 
 
+def _add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.unionByName(new).groupBy("employee_id", "day").agg(
+        F.sum("rows").alias("rows"), F.max("max_hours").alias("max_hours"), F.sum("total_hours").alias("total_hours")
+    )
+
+
 def attendance_daily_hours(attendance: DataFrame, table_path: str, checkpoint: str) -> VersionedTable:
     """Running per employee-day totals: rows, largest and summed hours.
 
-    A streaming aggregation keeps the totals in the state store and emits
-    the groups a micro-batch changed (update mode); those rows replace the
-    stored rows of their keys.
+    Each micro-batch is totalled per (employee_id, day) and added to the
+    stored totals of those days. The stored table is the running state:
+    a batch id that is already committed is skipped, so a replay after a
+    restart never adds a batch twice.
     """
     spark = attendance.sparkSession
     table = VersionedTable(table_path, _schema(spark, DAILY_HOURS_DDL))
-    totals = attendance.groupBy("employee_id", F.to_date("work_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max("hours_worked").alias("max_hours"),
-        F.sum("hours_worked").alias("total_hours"),
-    )
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_batch(changed.sparkSession, table, changed, ["employee_id", "day"], batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("employee_id", F.to_date("work_date").alias("day")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.max("hours_worked").alias("max_hours"),
+            F.sum("hours_worked").alias("total_hours"),
+        )
+        upsert_batch(batch.sparkSession, table, totals, ["employee_id", "day"], batch_id, combine=_add_totals)
 
-    run_until_done(totals, on_batch, checkpoint, mode="update")
+    run_until_done(attendance, on_batch, checkpoint)
     return table
 
 
