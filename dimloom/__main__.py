@@ -1,6 +1,6 @@
 """Run the nightly warehouse refresh from the command line.
 
-    spark-submit -m dimloom refresh --sources /data/hr --database hr_dw --root /warehouse/hr
+    spark-submit dimloom/__main__.py refresh --sources /data/hr --database hr_dw --root /warehouse/hr
     python -m dimloom refresh --sources /data/hr --database hr_dw --root /warehouse/hr --run-date 2024-07-05
 
 ``--sources`` is a folder of ``<name>.parquet`` sources; omit it to read the

@@ -1,0 +1,51 @@
+"""Micro-batch commits are exactly-once: a replayed batch id changes nothing."""
+
+from pyspark.sql import functions as F
+
+from dimloom.session import run_folder
+from dimloom.streaming.tables import AppendTable, VersionedTable, append_new_records, upsert_batch
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def _add(old, new):
+    return old.unionByName(new).groupBy("k").agg(F.sum("n").alias("n"))
+
+
+def test_replayed_batch_is_skipped(spark):
+    schema = spark.createDataFrame([], "k bigint, n bigint").schema
+    table = VersionedTable(run_folder(spark, "vt") + "/t", schema)
+    b0 = spark.createDataFrame([(1, 2), (None, 1)], schema)
+    b1 = spark.createDataFrame([(1, 3), (2, 5)], schema)
+    upsert_batch(spark, table, b0, ["k"], 0, combine=_add)
+    upsert_batch(spark, table, b1, ["k"], 1, combine=_add)
+    after = rows(table.read(spark))
+    upsert_batch(spark, table, b1, ["k"], 1, combine=_add)  # replay after a restart
+    assert rows(table.read(spark)) == after == [(1, 5), (2, 5), (None, 1)]
+    assert table.committed_versions(spark) == [0, 1]
+
+
+def test_uncommitted_version_is_invisible(spark):
+    schema = spark.createDataFrame([], "k bigint, n bigint").schema
+    folder = run_folder(spark, "vt") + "/t"
+    table = VersionedTable(folder, schema)
+    upsert_batch(spark, table, spark.createDataFrame([(1, 1)], schema), ["k"], 0)
+    # a batch that died while writing leaves a folder without its commit marker
+    spark.createDataFrame([(9, 9)], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{folder}/v=1")
+    assert table.current_version(spark) == 0
+    assert rows(table.read(spark)) == [(1, 1)]
+    upsert_batch(spark, table, spark.createDataFrame([(2, 2)], schema), ["k"], 1)
+    assert rows(table.read(spark)) == [(1, 1), (2, 2)]
+
+
+def test_append_table_adds_only_new_records(spark):
+    schema = spark.createDataFrame([], "k bigint, v string").schema
+    table = AppendTable(run_folder(spark, "at") + "/t", schema)
+    append_new_records(spark, table, spark.createDataFrame([(1, "a"), (None, "n")], schema), ["k", "v"], 0)
+    append_new_records(spark, table, spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], schema), ["k", "v"], 1)
+    append_new_records(spark, table, spark.createDataFrame([(3, "c")], schema), ["k", "v"], 1)
+    assert rows(table.read(spark)) == [(1, "a"), (2, "b"), (None, "n")]
