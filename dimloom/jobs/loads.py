@@ -102,14 +102,16 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, run_date: dt.da
         root,
         filters=source_filters(run_date),
         fact_key_filters=fact_key_filters(run_date),
-    )
+    ).select("table_name", "row_count")
 
 
 def warehouse_refresh_degraded(spark: SparkSession, source_dir: str) -> DataFrame:
     """The refresh when only employees, personal, contact and attendance exist."""
     root = run_folder(spark, "warehouse_degraded")
     present = ("employees", "employee_personal", "employee_contact", "attendance")
-    return refresh_warehouse(spark, source_dir, run_database("warehouse_degraded"), root, source_names=present)
+    return refresh_warehouse(
+        spark, source_dir, run_database("warehouse_degraded"), root, source_names=present
+    ).select("table_name", "row_count")
 
 
 def incremental_filters(cutoff: dt.datetime = LOAD_CUTOFF) -> dict:
@@ -123,7 +125,24 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, cutoff:
     root = run_folder(spark, "warehouse_incremental")
     database = run_database("warehouse_incremental")
     refresh_warehouse(spark, source_dir, database, root, filters=incremental_filters(cutoff), report_sources=False)
-    return refresh_warehouse(spark, source_dir, database, root, report_sources=False)
+    return refresh_warehouse(spark, source_dir, database, root, report_sources=False).select("table_name", "row_count")
+
+
+def warehouse_load_metrics(spark: SparkSession, source_dir: str, cutoff: dt.datetime = LOAD_CUTOFF) -> DataFrame:
+    """What the second of two refreshes over growing sources did to each target.
+
+    Run 1 sees the rows landed before ``cutoff``, run 2 everything. Per
+    target: keys inserted (fact rows appended), keys updated, keys offered
+    again unchanged (fact grains skipped as already stored), and rows stored
+    afterwards.
+    """
+    root = run_folder(spark, "warehouse_metrics")
+    database = run_database("warehouse_metrics")
+    refresh_warehouse(spark, source_dir, database, root, filters=incremental_filters(cutoff), report_sources=False)
+    audit = refresh_warehouse(spark, source_dir, database, root, report_sources=False)
+    return audit.select(
+        "table_name", "inserted", "updated", "unchanged", F.col("row_count").alias("rows_after")
+    )
 
 
 def build_from_model(spark: SparkSession, source_dir: str, target: str = "fact_payroll") -> DataFrame:

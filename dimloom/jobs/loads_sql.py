@@ -106,3 +106,28 @@ UNION ALL SELECT 'dim_date', count(*) FROM (SELECT DISTINCT CAST(work_date AS DA
 UNION ALL SELECT 'fact_employee_work', count(*) FROM (
   SELECT employee_hk, work_date FROM r1_fact UNION SELECT employee_hk, work_date FROM r2_fact)
 UNION ALL SELECT 'fact_payroll', count(DISTINCT payroll_id) FROM payroll_transactions"""
+
+WAREHOUSE_LOAD_METRICS_SQL = f"""WITH
+att1 AS (SELECT * FROM attendance WHERE loaded_at < {_CUT_LOAD}),
+lv1 AS (SELECT * FROM leave_records WHERE loaded_at < {_CUT_LOAD}),
+{work_fact_cte('att1', 'lv1', 'r1_')},
+{work_fact_cte(p='r2_')},
+d1 AS (SELECT DISTINCT CAST(work_date AS DATE) AS d FROM att1),
+d2 AS (SELECT DISTINCT CAST(work_date AS DATE) AS d FROM attendance),
+g1 AS (SELECT employee_hk, work_date FROM r1_fact),
+g2 AS (SELECT employee_hk, work_date FROM r2_fact),
+p1 AS (SELECT DISTINCT payroll_id FROM payroll_transactions WHERE loaded_at < {_CUT_LOAD}),
+p2 AS (SELECT DISTINCT payroll_id FROM payroll_transactions)
+SELECT 'dim_employee' AS table_name, 0 AS inserted, 0 AS updated, count(DISTINCT employee_id) AS unchanged,
+       count(DISTINCT employee_id) AS rows_after FROM employees
+UNION ALL SELECT 'dim_department', 0, 0, count(DISTINCT department_id), count(DISTINCT department_id) FROM departments
+UNION ALL SELECT 'dim_job', 0, 0, count(DISTINCT job_id), count(DISTINCT job_id) FROM jobs
+UNION ALL SELECT 'dim_location', 0, 0, count(DISTINCT location_id), count(DISTINCT location_id) FROM office_locations
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM (SELECT d FROM d2 EXCEPT SELECT d FROM d1)), 0,
+       (SELECT count(*) FROM d1), (SELECT count(*) FROM d2)
+UNION ALL SELECT 'fact_employee_work',
+       (SELECT count(*) FROM (SELECT * FROM g2 EXCEPT SELECT * FROM g1)), 0,
+       (SELECT count(*) FROM (SELECT * FROM g2 INTERSECT SELECT * FROM g1)),
+       (SELECT count(*) FROM (SELECT * FROM g1 UNION SELECT * FROM g2))
+UNION ALL SELECT 'fact_payroll', (SELECT count(*) FROM (SELECT * FROM p2 EXCEPT SELECT * FROM p1)), 0,
+       (SELECT count(*) FROM p1), (SELECT count(*) FROM p2)"""

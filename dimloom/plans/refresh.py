@@ -37,34 +37,37 @@ def load_targets(
     on_loaded: LoadHook | None = None,
     fact_key_filters: Mapping[str, Column] | None = None,
     keys: Mapping[str, tuple[str, ...] | None] = TARGET_KEYS,
-) -> list[str]:
-    """Load by policy and return the targets loaded, in load order.
+) -> dict[str, dict[str, int | None]]:
+    """Load by policy; return, per target in load order, the keys inserted, updated and unchanged.
 
     Dimensions that declare keys are upserted on them and dimensions without
     keys are appended. Facts that declare a grain are appended skipping
-    grains already stored, and facts without one are appended as they are.
-    ``fact_key_filters`` may bound the stored grains each fact is checked
-    against; the bound must hold for every row of that fact's batch.
+    grains already stored (counted as unchanged), and facts without one are
+    appended as they are. ``fact_key_filters`` may bound the stored grains
+    each fact is checked against; the bound must hold for every row of that
+    fact's batch.
     """
-    loaded = []
+    loaded: dict[str, dict[str, int | None]] = {}
     for name in [d for d in DIMENSIONS if d in dims] + [d for d in dims if d not in DIMENSIONS]:
         table = qualified(database, name)
         if keys.get(name):
-            upsert_table(spark, table, dims[name], keys[name], root)
+            m = upsert_table(spark, table, dims[name], keys[name], root)
+            loaded[name] = {"inserted": m["inserted"], "updated": m["updated"], "unchanged": m["unchanged_in_batch"]}
         else:
             append_table(spark, table, dims[name])
-        loaded.append(name)
+            loaded[name] = {"inserted": None, "updated": None, "unchanged": None}
         if on_loaded:
             on_loaded(name)
     for name in [f for f in FACTS if f in facts] + [f for f in facts if f not in FACTS]:
         table = qualified(database, name)
         if keys.get(name):
-            append_new_keys(
+            m = append_new_keys(
                 spark, table, facts[name], keys[name], stored_where=(fact_key_filters or {}).get(name)
             )
+            loaded[name] = {"inserted": m["appended"], "updated": 0, "unchanged": m["skipped"]}
         else:
             append_table(spark, table, facts[name])
-        loaded.append(name)
+            loaded[name] = {"inserted": None, "updated": None, "unchanged": None}
         if on_loaded:
             on_loaded(name)
     return loaded
@@ -92,7 +95,9 @@ def refresh_warehouse(
     Sources are read with their filters at the scan and their column names
     lower-cased; absent optional sources skip or degrade their targets and
     a missing ``employees`` source fails the run before anything is
-    written. The audit is also appended to ``load_audit`` under ``root``.
+    written. Target rows also carry the keys inserted, updated and left
+    unchanged by the load (NULL for sources). The audit is appended to
+    ``load_audit`` under ``root``.
     """
     provision(spark, database, root)
     sources = read_sources(spark, source_location, source_names, filters)
@@ -103,9 +108,22 @@ def refresh_warehouse(
     if report_sources:
         parts.update(sources)
     parts.update({t: spark.table(qualified(database, t)) for t in loaded})
+    changes = spark.createDataFrame(
+        [(t, m["inserted"], m["updated"], m["unchanged"]) for t, m in loaded.items()],
+        "table_name string, inserted bigint, updated bigint, unchanged bigint",
+    )
     run_id = uuid.uuid4().hex
     audit_dir = f"{root.rstrip('/')}/load_audit"
-    audit_row_counts(parts).withColumn("run_id", F.lit(run_id)).withColumn(
-        "audited_at", F.current_timestamp()
-    ).write.mode("append").parquet(audit_dir)
-    return spark.read.parquet(audit_dir).where(F.col("run_id") == run_id).select("table_name", "row_count")
+    (
+        audit_row_counts(parts)
+        .join(F.broadcast(changes), "table_name", "left")
+        .withColumn("run_id", F.lit(run_id))
+        .withColumn("audited_at", F.current_timestamp())
+        .write.mode("append")
+        .parquet(audit_dir)
+    )
+    return (
+        spark.read.parquet(audit_dir)
+        .where(F.col("run_id") == run_id)
+        .select("table_name", "row_count", "inserted", "updated", "unchanged")
+    )

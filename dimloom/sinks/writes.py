@@ -153,20 +153,27 @@ def append_new_keys(
     grain: Sequence[str],
     order: Sequence[Column] | None = None,
     stored_where: Column | None = None,
-) -> None:
+) -> dict[str, int]:
     """Append the batch's rows whose grain is not stored yet (NULL-safe); the first load wins.
 
     The batch is reduced to one row per grain first, so a replay adds nothing.
     Only the grain columns of the stored table are read. ``stored_where``
     narrows that read when every batch row is known to satisfy it (for
     example ``work_date >= bound`` for a trailing-days batch), so Parquet
-    statistics can skip older files.
+    statistics can skip older files. Returns the grains appended and the
+    grains skipped as already stored, counted during the write.
     """
     stored = spark.table(table)
-    fresh = keep_first(batch.select(*stored.columns), list(grain), order)
+    tag = uuid.uuid4().hex[:8]
+    offered, kept = Observation(f"offered_{tag}"), Observation(f"appended_{tag}")
+    fresh = keep_first(batch.select(*stored.columns), list(grain), order).observe(
+        offered, F.count(F.lit(1)).alias("n")
+    )
     stored_keys = stored if stored_where is None else stored.where(stored_where)
-    new_rows = _without_keys_of(fresh, stored_keys, grain)
+    new_rows = _without_keys_of(fresh, stored_keys, grain).observe(kept, F.count(F.lit(1)).alias("n"))
     append_table(spark, table, new_rows)
+    appended = int(kept.get["n"])
+    return {"appended": appended, "skipped": int(offered.get["n"]) - appended}
 
 
 def compact_table(spark: SparkSession, table: str, root: str, rows_per_file: int = 1_000_000) -> str:
