@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.dedup import keep_first
-from dimloom.sinks.catalog import new_location, table_location
+from dimloom.sinks.catalog import new_location
 
 
 def _without_keys_of(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,14 +45,12 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame, root: str, row
     return location
 
 
-def merge_metrics(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What a key upsert of ``batch`` into ``target`` does, as one row.
+def _merge(target: DataFrame, batch: DataFrame, keys: Sequence[str]):
+    """Full outer join of stored rows and batch on the keys (NULL-safe).
 
-    ``inserted``: batch keys absent from the target; ``updated``: present
-    keys whose row differs in any column (NULLs equal to NULLs);
-    ``unchanged_in_batch``: present keys with identical rows; ``untouched``:
-    target keys absent from the batch; ``rows_after``: their sum. One full
-    outer join on the keys, one aggregation.
+    Returns the joined rows, the metric aggregates (inserted, updated,
+    unchanged_in_batch, untouched) and the merged columns (batch values
+    where the key is in the batch, stored values elsewhere).
     """
     cols = target.columns
     t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__t"))
@@ -62,17 +60,32 @@ def merge_metrics(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
         c = F.col(f"__t_{k}").eqNullSafe(F.col(f"__b_{k}"))
         on = c if on is None else on & c
     joined = t.join(b, on, "full_outer")
+    in_t = F.col("__t").isNotNull()
+    in_b = F.col("__b").isNotNull()
     same = F.lit(True)
     for c in cols:
         same = same & F.col(f"__t_{c}").eqNullSafe(F.col(f"__b_{c}"))
-    in_t = F.col("__t").isNotNull()
-    in_b = F.col("__b").isNotNull()
-    out = joined.agg(
+    metrics = [
         F.count_if(in_b & ~in_t).alias("inserted"),
         F.count_if(in_b & in_t & ~same).alias("updated"),
         F.count_if(in_b & in_t & same).alias("unchanged_in_batch"),
         F.count_if(in_t & ~in_b).alias("untouched"),
-    )
+    ]
+    merged = [F.when(in_b, F.col(f"__b_{c}")).otherwise(F.col(f"__t_{c}")).alias(c) for c in cols]
+    return joined, metrics, merged
+
+
+def merge_metrics(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What a key upsert of ``batch`` (one row per key) into ``target`` does, as one row.
+
+    ``inserted``: batch keys absent from the target; ``updated``: present
+    keys whose row differs in any column (NULLs equal to NULLs);
+    ``unchanged_in_batch``: present keys with identical rows; ``untouched``:
+    target keys absent from the batch; ``rows_after``: their sum. One full
+    outer join on the keys, one aggregation.
+    """
+    joined, metrics, _ = _merge(target, batch.select(*target.columns), keys)
+    out = joined.agg(*metrics)
     return out.withColumn(
         "rows_after", F.col("inserted") + F.col("updated") + F.col("unchanged_in_batch") + F.col("untouched")
     )
@@ -100,28 +113,10 @@ def upsert_table(
     replay leaves the table exactly as it was. Returns the merge metrics.
     """
     target = spark.table(table)
-    cols = target.columns
-    batch = keep_first(batch.select(*cols), list(keys), order)
-    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__t"))
-    b = batch.select(*[F.col(c).alias(f"__b_{c}") for c in cols], F.lit(True).alias("__b"))
-    on = None
-    for k in keys:
-        c = F.col(f"__t_{k}").eqNullSafe(F.col(f"__b_{k}"))
-        on = c if on is None else on & c
-    joined = t.join(b, on, "full_outer")
-    in_t = F.col("__t").isNotNull()
-    in_b = F.col("__b").isNotNull()
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"__t_{c}").eqNullSafe(F.col(f"__b_{c}"))
+    batch = keep_first(batch.select(*target.columns), list(keys), order)
+    joined, metric_cols, merged_cols = _merge(target, batch, keys)
     observation = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
-    merged = joined.observe(
-        observation,
-        F.count_if(in_b & ~in_t).alias("inserted"),
-        F.count_if(in_b & in_t & ~same).alias("updated"),
-        F.count_if(in_b & in_t & same).alias("unchanged_in_batch"),
-        F.count_if(in_t & ~in_b).alias("untouched"),
-    ).select(*[F.when(in_b, F.col(f"__b_{c}")).otherwise(F.col(f"__t_{c}")).alias(c) for c in cols])
+    merged = joined.observe(observation, *metric_cols).select(*merged_cols)
     location = new_location(root, table.replace("`", "").replace(".", "_"))
     merged.write.mode("errorifexists").parquet(location)
     metrics = {k: int(v) for k, v in observation.get.items()}
@@ -190,7 +185,3 @@ def compact_table(spark: SparkSession, table: str, root: str, rows_per_file: int
     n = current.count()
     tasks = max(1, math.ceil(n / rows_per_file))
     return replace_table(spark, table, current.repartition(tasks), root, rows_per_file=rows_per_file)
-
-
-def current_location(spark: SparkSession, table: str) -> str:
-    return table_location(spark, table)

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 from pyspark.errors import AnalysisException
 
 # The ten raw HR sources of the warehouse and the columns it reads from each,
@@ -156,8 +156,3 @@ def project_columns(df: DataFrame, columns: Mapping[str, Column | str]) -> DataF
     """Select, rename and derive columns in the given order in one projection."""
     return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
 
-
-def schema_of(fields: Mapping[str, str]) -> StructType:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return StructType([StructField(k, _parse_datatype_string(v), True) for k, v in fields.items()])

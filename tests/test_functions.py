@@ -122,3 +122,14 @@ def test_wall_clock_literal_ignores_session_zone(spark):
             assert df.where(F.col("t") < wall_clock(dt.datetime(2024, 4, 1))).count() == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_safe_cast_and_zero_default(spark):
+    from dimloom.functions import cast_numeric_safe, coalesce_zero
+
+    df = one_col(spark, ["x", "123456789.0", "-1.005", None])
+    got = [r.v for r in df.select(cast_numeric_safe("v", "decimal(10,2)").alias("v")).collect()]
+    assert got == [None, None, Decimal("-1.01"), None]
+    z = df.select(coalesce_zero(cast_numeric_safe("v", "decimal(10,2)"), "decimal(10,2)").alias("z"))
+    assert [r.z for r in z.collect()] == [Decimal("0.00"), Decimal("0.00"), Decimal("-1.01"), Decimal("0.00")]
+    assert z.schema["z"].dataType.simpleString() == "decimal(10,2)"

@@ -70,3 +70,17 @@ def test_model_reproduces_hand_written_builders(spark, target, builder, source):
     src = read_source(spark, folder, source)
     built = build_from_model(read_model(spark), {source: src}, target)
     assert rows(built) == rows(builder(src))
+
+
+def test_stand_ins_and_projections(spark):
+    from dimloom.sources import empty_source, fill_missing_columns, project_columns
+
+    stand_in = empty_source(spark, "employee_personal")
+    assert stand_in.count() == 0
+    assert stand_in.columns == ["employee_id", "first_name", "last_name", "gender", "birth_date"]
+    df = spark.createDataFrame([(1, "a")], "id bigint, Name string")
+    filled = fill_missing_columns(df, {"name": "string", "end_date": "date"})
+    assert filled.columns == ["id", "Name", "end_date"]
+    assert filled.schema["end_date"].dataType.simpleString() == "date"
+    out = project_columns(filled, {"key": "id", "upper_name": F.upper("Name")})
+    assert [tuple(r) for r in out.collect()] == [(1, "A")]
