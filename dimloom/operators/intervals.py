@@ -1,9 +1,10 @@
 """Interval analytics on effective-dated rows, without enumerating pairs.
 
-Both operators sort each key's intervals once and use running window
-aggregates, so the work is linear in the rows of a key (after the sort),
-never quadratic, and a key's rows are streamed through one sorted,
-spillable window partition.
+Both operators first aggregate rows per (key, date) with map-side
+combining, so however many rows a key holds, what reaches a window is at
+most one row per distinct date of that key. The window then walks the
+dates in order with running sums. The work is linear, never pairwise, and
+a hot key costs no more than its number of distinct dates.
 """
 
 from __future__ import annotations
@@ -18,32 +19,36 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str], start: str, end: str)
     """Count, per key, unordered pairs of intervals that overlap (ends inclusive).
 
     Rows need a start and an end that is NULL (open) or not before the
-    start. Sorting each interval by start, interval i overlaps every earlier
-    interval except those that ended strictly before it started, and any
-    interval ending before ``start_i`` is necessarily earlier. So the count
-    for i is ``(#earlier starts) - (#ends < start_i)``, read off one running
-    sum over the merged stream of start and end events. Returns
+    start; every row is a separate occurrence. Two intervals fail to overlap
+    exactly when one ends strictly before the other starts, and each such
+    pair is counted once, from the later start. So per key the answer is
+    ``n(n-1)/2 - sum over start dates d of starts(d) * ends_before(d)``,
+    where ``ends_before(d)`` counts ends strictly before ``d``. Returns
     ``*keys, valid_rows, overlapping_pairs``.
     """
     keys = list(keys)
-    starts = df.select(*keys, F.col(start).alias("__d"), F.lit(0).alias("__kind"))
-    ends = df.where(F.col(end).isNotNull()).select(*keys, F.col(end).alias("__d"), F.lit(1).alias("__kind"))
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col("__d"), F.col("__kind"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = df.select(*keys, F.col(start).alias("__d"), F.lit(1).alias("__s"), F.lit(0).alias("__e"))
+    ends = df.where(F.col(end).isNotNull()).select(
+        *keys, F.col(end).alias("__d"), F.lit(0).alias("__s"), F.lit(1).alias("__e")
     )
-    events = starts.unionByName(ends).select(
+    per_day = (
+        starts.unionByName(ends)
+        .groupBy(*keys, "__d")
+        .agg(F.sum("__s").cast("bigint").alias("__s"), F.sum("__e").cast("bigint").alias("__e"))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
+    apart = per_day.select(
         *keys,
-        F.col("__kind"),
-        F.sum(1 - F.col("__kind")).over(w).alias("__starts"),
-        F.sum(F.col("__kind")).over(w).alias("__ends"),
+        F.col("__s"),
+        (F.col("__s") * F.coalesce(F.sum("__e").over(earlier), F.lit(0))).alias("__apart"),
     )
-    per_start = events.where(F.col("__kind") == 0).select(
-        *keys, (F.col("__starts") - 1 - F.col("__ends")).alias("__pairs")
+    totals = apart.groupBy(*keys).agg(
+        F.sum("__s").cast("bigint").alias("valid_rows"), F.sum("__apart").cast("bigint").alias("__apart")
     )
-    return per_start.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("valid_rows"), F.sum("__pairs").cast("bigint").alias("overlapping_pairs")
+    return totals.select(
+        *keys,
+        "valid_rows",
+        (F.col("valid_rows") * (F.col("valid_rows") - 1) / 2 - F.col("__apart")).cast("bigint").alias("overlapping_pairs"),
     )
 
 
@@ -58,37 +63,37 @@ def interval_islands(
 
     A NULL end is open. Merging is transitive: an interval joins the
     current island when it starts no later than ``gap_days`` after the
-    latest end seen so far. Returns ``*keys, tenure_start, tenure_end,
-    rows_merged``; the end is NULL when any merged interval is open.
+    latest end seen so far. Intervals sharing a start always share an
+    island, so rows are first reduced per (key, start) to their latest end
+    (open if any is open) and row count. Returns ``*keys, tenure_start,
+    tenure_end, rows_merged``; the end is NULL when any merged interval is
+    open.
     """
     keys = list(keys)
-    order = Window.partitionBy(*keys).orderBy(F.col(start), F.col(end).asc_nulls_last())
+    per_start = df.groupBy(*keys, F.col(start).alias("__s")).agg(
+        F.max(F.col(end)).alias("__e"),
+        F.max(F.col(end).isNull().cast("int")).alias("__open"),
+        F.count(F.lit(1)).alias("__rows"),
+    )
+    order = Window.partitionBy(*keys).orderBy("__s")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = df.select(
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = per_start.select(
         *keys,
-        F.col(start).alias("__s"),
-        F.col(end).alias("__e"),
-        F.max(F.col(end).isNull().cast("int")).over(before).alias("__prev_open"),
-        F.max(F.col(end)).over(before).alias("__prev_end"),
-        F.count(F.lit(1)).over(before).alias("__prev_rows"),
+        "__s",
+        "__e",
+        "__open",
+        "__rows",
+        F.max("__open").over(before).alias("__prev_open"),
+        F.max("__e").over(before).alias("__prev_end"),
     )
     new_island = (
-        (F.col("__prev_rows") == 0)
-        | (
-            (F.col("__prev_open") == 0)
-            & (F.datediff(F.col("__s"), F.col("__prev_end")) > F.lit(gap_days))
-        )
+        F.col("__prev_open").isNull()
+        | ((F.col("__prev_open") == 0) & (F.datediff(F.col("__s"), F.col("__prev_end")) > F.lit(gap_days)))
     ).cast("int")
-    upto = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col("__s"), F.col("__e").asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     islands = flagged.withColumn("__new", new_island).withColumn("__island", F.sum("__new").over(upto))
     return islands.groupBy(*keys, "__island").agg(
         F.min("__s").alias("tenure_start"),
-        F.when(F.max(F.col("__e").isNull().cast("int")) == 1, F.lit(None).cast("date"))
-        .otherwise(F.max("__e"))
-        .alias("tenure_end"),
-        F.count(F.lit(1)).alias("rows_merged"),
+        F.when(F.max("__open") == 1, F.lit(None).cast("date")).otherwise(F.max("__e")).alias("tenure_end"),
+        F.sum("__rows").cast("bigint").alias("rows_merged"),
     ).drop("__island")
