@@ -127,7 +127,7 @@ def dim_employee(
     )
 
 
-def _reference_dimension(df: DataFrame, key: str, value, hk_name: str, value_name: str) -> DataFrame:
+def _lookup_dimension(df: DataFrame, key: str, value, hk_name: str, value_name: str) -> DataFrame:
     """Hash key and one cleansed value per natural key: the greatest, NULLs last."""
     return (
         df.select(key, value.alias(value_name))
@@ -139,19 +139,19 @@ def _reference_dimension(df: DataFrame, key: str, value, hk_name: str, value_nam
 
 def dim_department(departments: DataFrame) -> DataFrame:
     """Department hash key and trimmed name, one row per department id."""
-    return _reference_dimension(
+    return _lookup_dimension(
         departments, "department_id", clean_trim("department_name"), "department_hk", "department_name"
     )
 
 
 def dim_job(jobs: DataFrame) -> DataFrame:
     """Job hash key and trimmed title, one row per job id."""
-    return _reference_dimension(jobs, "job_id", clean_trim("job_title"), "job_hk", "job_title")
+    return _lookup_dimension(jobs, "job_id", clean_trim("job_title"), "job_hk", "job_title")
 
 
 def dim_location(office_locations: DataFrame) -> DataFrame:
     """Location hash key and title-cased city, one row per location id."""
-    return _reference_dimension(office_locations, "location_id", clean_initcap("city"), "location_hk", "city")
+    return _lookup_dimension(office_locations, "location_id", clean_initcap("city"), "location_hk", "city")
 
 
 def dim_date(attendance: DataFrame | None, spark: SparkSession | None = None) -> DataFrame:
