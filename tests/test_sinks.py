@@ -104,3 +104,11 @@ def test_bounded_key_append_equals_unbounded(spark):
         append_new_keys(spark, qualified(database, name), second, ["k", "d"], stored_where=bound)
     assert stored(spark, qualified(database, "a")) == stored(spark, qualified(database, "b"))
     assert len(stored(spark, qualified(database, "b"))) == 3
+
+
+def test_empty_batches_load_nothing(spark, table):
+    name, root = table
+    empty = batch(spark, [])
+    assert upsert_table(spark, name, empty, ["k"], root)["rows_after"] == 0
+    assert append_new_keys(spark, name, empty.where("k > 1"), ["k"]) == {"appended": 0, "skipped": 0}
+    assert stored(spark, name) == []
