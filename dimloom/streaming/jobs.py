@@ -103,13 +103,10 @@ def attendance_dedup_append(attendance: DataFrame, table_path: str, checkpoint:
 # ------------------------------------------------------------ latest version per id
 
 
-def _greatest_per_key(key: str, value_cols: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        both = old.unionByName(new)
-        best = both.groupBy(key).agg(F.max(F.struct(*value_cols)).alias("__m"))
-        return best.select(key, *[F.col(f"__m.{c}").alias(c) for c in value_cols])
-
-    return combine
+def _greatest(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
+    """One row per key: the greatest by ``value_cols`` in order, NULLs last."""
+    best = df.groupBy(key).agg(F.max(F.struct(*value_cols)).alias("__m"))
+    return best.select(key, *[F.col(f"__m.{c}").alias(c) for c in value_cols])
 
 
 LEAVE_DDL = (
@@ -128,10 +125,12 @@ def leave_latest_upsert(leave_records: DataFrame, table_path: str, checkpoint: s
     """
     spark = leave_records.sparkSession
     table = VersionedTable(table_path, _schema(spark, LEAVE_DDL))
-    combine = _greatest_per_key("leave_id", LEAVE_ORDER)
+
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        return _greatest(old.unionByName(new), "leave_id", LEAVE_ORDER)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        best = combine(batch.limit(0).select("leave_id", *LEAVE_ORDER), batch.select("leave_id", *LEAVE_ORDER))
+        best = _greatest(batch, "leave_id", LEAVE_ORDER)
         upsert_batch(batch.sparkSession, table, best, ["leave_id"], batch_id, combine=combine)
 
     run_until_done(leave_records, on_batch, checkpoint)
@@ -172,14 +171,18 @@ WORK_FACT_DDL = (
 )
 
 
-def _max_combine(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.unionByName(new).groupBy("employee_id", "work_date").agg(
+def _largest_per_day(df: DataFrame) -> DataFrame:
+    return df.groupBy("employee_id", "work_date").agg(
         F.max("hours_worked").alias("hours_worked"),
         F.max("leave_hours").alias("leave_hours"),
         F.max("attended").alias("attended"),
     )
 
 
+def _max_combine(old: DataFrame, new: DataFrame) -> DataFrame:
+    return _largest_per_day(old.unionByName(new))
+
+
 def work_fact_upsert(
     attendance: DataFrame,
     leave_records: DataFrame,
@@ -223,7 +226,7 @@ def work_fact_upsert(
         s = batch.sparkSession
         if batch_id in fact_table.committed_versions(s):
             return
-        changed = _max_combine(batch.limit(0), batch)
+        changed = _largest_per_day(batch)
         upsert_batch(s, days_table, changed, ["employee_id", "work_date"], batch_id, combine=_max_combine)
         days = days_table.read(s)
         touched = (
