@@ -14,6 +14,10 @@ keeps it off Spark's nested-loop path; the pick is a grouped ``max`` of a
 struct, which combines map-side before the shuffle. With ``salt_buckets``
 greater than one, probes are spread by a hash of the day and the history
 is replicated once per salt, for keys whose history is very long.
+
+When the fact already holds one row per (key, day), as a reduced daily
+fact does, :func:`attach_latest_in_effect` joins the history straight onto
+it and skips the probe set and the join back.
 """
 
 from __future__ import annotations

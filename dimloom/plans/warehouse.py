@@ -242,11 +242,11 @@ def fact_employee_work(
     (NULL when unknown).
 
     ``grain="hash"`` keeps one row per (employee_hk, work_date): known
-    employees are already unique there and pass straight through, while the
-    rows of unknown employees (NULL hash key) collapse to one per day,
-    keeping the largest hours and then the smallest employee id. Only those
-    few rows are shuffled again. ``grain="natural"`` keeps one row per
-    (employee_id, work_date) and outputs ``employee_id`` too.
+    employees are already unique there, while the rows of unknown employees
+    (NULL hash key) collapse to one per day, keeping the largest hours and
+    then the smallest employee id (see :func:`finish_work_fact`).
+    ``grain="natural"`` keeps one row per (employee_id, work_date) and
+    outputs ``employee_id`` too.
     """
     days = attendance_days(attendance)
     if leave_records is not None:
