@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dimloom.operators.audit import audit_row_counts
 from dimloom.plans.warehouse import DIMENSIONS, FACTS, TARGET_KEYS, WAREHOUSE_SCHEMAS, build_dimensions, build_facts
 from dimloom.sinks import append_new_keys, append_table, create_target_tables, ensure_database, qualified, upsert_table
-from dimloom.sources import HR_SOURCES, read_sources
+from dimloom.sources import HR_SOURCES, read_sources, require_sources
 
 LoadHook = Callable[[str], None]
 
@@ -94,13 +94,14 @@ def refresh_warehouse(
 
     Sources are read with their filters at the scan and their column names
     lower-cased; absent optional sources skip or degrade their targets and
-    a missing ``employees`` source fails the run before anything is
-    written. Target rows also carry the keys inserted, updated and left
+    a missing ``employees`` source fails the run before any table is
+    created or written. Target rows also carry the keys inserted, updated and left
     unchanged by the load (NULL for sources). The audit is appended to
     ``load_audit`` under ``root``.
     """
-    provision(spark, database, root)
     sources = read_sources(spark, source_location, source_names, filters)
+    require_sources(sources)
+    provision(spark, database, root)
     dims = build_dimensions(sources)
     facts = build_facts(sources, salt_buckets=salt_buckets)
     loaded = load_targets(spark, database, root, dims, facts, on_loaded, fact_key_filters)
