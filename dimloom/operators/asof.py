@@ -11,9 +11,12 @@ a key with many facts on one day is probed once, and the result is joined
 back on (key, day), so facts are neither added nor lost. The range join is
 an equi-join on the key with the interval as an extra condition, which
 keeps it off Spark's nested-loop path; the pick is a grouped ``max`` of a
-struct, which combines map-side before the shuffle. With ``salt_buckets``
-greater than one, probes are spread by a hash of the day and the history
-is replicated once per salt, for keys whose history is very long.
+struct, which combines map-side before the shuffle. A key's probes are
+bounded by its number of distinct days, but its history is not: with
+``salt_buckets`` greater than one, history rows are spread by a hash of
+their own columns and each probe is replicated once per salt, so a key
+holding a large share of the history is split over that many tasks, and
+the pick merges the buckets' partial winners.
 
 When the fact already holds one row per (key, day), as a reduced daily
 fact does, :func:`attach_latest_in_effect` joins the history straight onto
@@ -66,8 +69,9 @@ def latest_in_effect(
         & (F.col("__h_end").isNull() | (F.col(day) <= F.col("__h_end")))
     )
     if salt_buckets > 1:
-        pairs = pairs.withColumn(_SALT, F.pmod(F.xxhash64(F.col(day)), F.lit(salt_buckets)).cast("int"))
-        hist = hist.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        hist_cols = [F.col(c) for c in hist.columns]
+        hist = hist.withColumn(_SALT, F.pmod(F.xxhash64(*hist_cols), F.lit(salt_buckets)).cast("int"))
+        pairs = pairs.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
         cond = cond & (pairs[_SALT] == hist[_SALT])
     matched = pairs.join(hist, cond, "inner")
     best = matched.groupBy(key, day).agg(
