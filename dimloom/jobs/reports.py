@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimloom import plans
 from dimloom.functions import (
+    cast_decimal,
     clean_lower,
     clean_trim_lower,
     month_start,
@@ -53,6 +54,28 @@ def attendance_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return att.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
+def work_fact_split_shift_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee-days with several clock-ins: hours the work fact keeps, the summed hours, and the difference.
+
+    A record is one distinct (attendance_id, employee_id, work_date,
+    hours_worked, source_system), so exact copies and re-deliveries count
+    once. Days with at least two records are reported; hours are rounded to
+    cents before summing, NULL hours are ignored.
+    """
+    att = read(spark, source_dir, "attendance")
+    records = att.select(
+        "attendance_id", "employee_id", "work_date", "hours_worked", "source_system"
+    ).distinct()
+    per_day = records.groupBy("employee_id", F.to_date("work_date").alias("work_date")).agg(
+        F.count(F.lit(1)).alias("clock_ins"),
+        F.max(cast_decimal("hours_worked", 10, 2)).alias("largest_hours"),
+        F.sum(cast_decimal("hours_worked", 10, 2)).alias("total_hours"),
+    )
+    return per_day.where(F.col("clock_ins") >= 2).withColumn(
+        "dropped_hours", F.col("total_hours") - F.col("largest_hours")
+    )
+
+
 def job_history_unknown_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     """History rows whose job is NULL or missing from the job master, per job id."""
     hist = read(spark, source_dir, "job_history").select("employee_id", "job_id")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the report jobs, over views named as the raw sources."""
 
-from dimloom.jobs.sql_fragments import hk, initcap, iso_date, plain_decimal, trim_spaces, work_fact_cte
+from dimloom.jobs.sql_fragments import hk, initcap, iso_date, plain_decimal, round_double, trim_spaces, work_fact_cte
 
 ATTENDANCE_LATE_ARRIVALS_SQL = """SELECT * FROM (
   SELECT attendance_id, employee_id, work_date, loaded_at,
@@ -116,3 +116,14 @@ def _payroll_totals() -> str:
 
 
 PAYROLL_TOTALS_BY_MONTH_SQL = _payroll_totals()
+
+WORK_FACT_SPLIT_SHIFT_HOURS_SQL = f"""WITH records AS (
+  SELECT DISTINCT attendance_id, employee_id, work_date, hours_worked, source_system FROM attendance),
+per_day AS (
+  SELECT employee_id, CAST(work_date AS DATE) AS work_date, count(*) AS clock_ins,
+         max({round_double('hours_worked')}) AS largest_hours,
+         CAST(sum({round_double('hours_worked')}) AS DECIMAL(20,2)) AS total_hours
+  FROM records GROUP BY 1, 2)
+SELECT employee_id, work_date, clock_ins, largest_hours, total_hours,
+       CAST(total_hours - largest_hours AS DECIMAL(21,2)) AS dropped_hours
+FROM per_day WHERE clock_ins >= 2"""
