@@ -52,6 +52,7 @@ CASES = {
     "attendance_trailing_35_days": (sources.attendance_trailing_35_days, sources_sql.ATTENDANCE_TRAILING_35_DAYS_SQL),
     "leave_trailing_60_days": (sources.leave_trailing_60_days, sources_sql.LEAVE_TRAILING_60_DAYS_SQL),
     "load_sources_filtered": (sources.load_sources_filtered, sources_sql.LOAD_SOURCES_FILTERED_SQL),
+    "source_schema_check": (sources.source_schema_check, sources_sql.SOURCE_SCHEMA_CHECK_SQL),
     "personal_gender_codes": (cleansing.personal_gender_codes, cleansing_sql.PERSONAL_GENDER_CODES_SQL),
     "contact_email_normalized": (cleansing.contact_email_normalized, cleansing_sql.CONTACT_EMAIL_NORMALIZED_SQL),
     "leave_hours_parsed": (cleansing.leave_hours_parsed, cleansing_sql.LEAVE_HOURS_PARSED_SQL),
