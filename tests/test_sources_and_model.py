@@ -84,3 +84,12 @@ def test_stand_ins_and_projections(spark):
     assert filled.schema["end_date"].dataType.simpleString() == "date"
     out = project_columns(filled, {"key": "id", "upper_name": F.upper("Name")})
     assert [tuple(r) for r in out.collect()] == [(1, "A")]
+
+
+def test_sources_from_the_catalog_are_keyed_by_short_name(spark):
+    folder = data_dir("sf0.001")
+    spark.read.parquet(f"{folder}/jobs.parquet").createOrReplaceTempView("jobs_landing")
+    got = read_sources(spark, None, ["jobs_landing", "absent_landing"], {"jobs_landing": "job_id IS NOT NULL"},
+                       required=[])
+    assert set(got) == {"jobs_landing"}
+    assert got["jobs_landing"].count() == spark.read.parquet(f"{folder}/jobs.parquet").count()
