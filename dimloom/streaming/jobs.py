@@ -18,7 +18,18 @@ from pyspark.sql.types import StructType
 
 from dimloom.functions import cast_decimal, parse_decimal_text
 from dimloom.plans.warehouse import employee_keys, finish_work_fact, payroll_latest
-from dimloom.streaming.tables import AppendTable, VersionedTable, append_new_records, upsert_batch
+from dimloom.streaming.tables import (
+    AppendTable,
+    ChangeSetTable,
+    VersionedTable,
+    append_new_records,
+    commit_change_set,
+    upsert_batch,
+)
+
+
+# Change sets are folded into a base version every this many micro-batches.
+COMPACT_EVERY = 8
 
 
 def _schema(spark: SparkSession, ddl: str) -> StructType:
@@ -44,22 +55,25 @@ def run_until_done(stream: DataFrame, on_batch: Callable[[DataFrame, int], None]
 DAILY_HOURS_DDL = "employee_id bigint, day date, rows bigint, max_hours double, total_hours double"
 
 
-def _add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.unionByName(new).groupBy("employee_id", "day").agg(
+def _add_totals(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("employee_id", "day").agg(
         F.sum("rows").alias("rows"), F.max("max_hours").alias("max_hours"), F.sum("total_hours").alias("total_hours")
     )
 
 
-def attendance_daily_hours(attendance: DataFrame, table_path: str, checkpoint: str) -> VersionedTable:
+def attendance_daily_hours(
+    attendance: DataFrame, table_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> ChangeSetTable:
     """Running per employee-day totals: rows, largest and summed hours.
 
-    Each micro-batch is totalled per (employee_id, day) and added to the
-    stored totals of those days. The stored table is the running state:
-    a batch id that is already committed is skipped, so a replay after a
-    restart never adds a batch twice.
+    Each micro-batch commits its own totals per (employee_id, day) as a
+    change set; reading adds the change sets up (sums and maxima are
+    order-free), and every ``compact_every`` batches they are folded into a
+    base. A replayed batch id is never committed twice, so no row is
+    counted twice.
     """
     spark = attendance.sparkSession
-    table = VersionedTable(table_path, _schema(spark, DAILY_HOURS_DDL))
+    table = ChangeSetTable(table_path, _schema(spark, DAILY_HOURS_DDL), _add_totals)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy("employee_id", F.to_date("work_date").alias("day")).agg(
@@ -67,7 +81,7 @@ def attendance_daily_hours(attendance: DataFrame, table_path: str, checkpoint: s
             F.max("hours_worked").alias("max_hours"),
             F.sum("hours_worked").alias("total_hours"),
         )
-        upsert_batch(batch.sparkSession, table, totals, ["employee_id", "day"], batch_id, combine=_add_totals)
+        commit_change_set(batch.sparkSession, table, totals, batch_id, compact_every)
 
     run_until_done(attendance, on_batch, checkpoint)
     return table
@@ -116,22 +130,25 @@ LEAVE_DDL = (
 LEAVE_ORDER = ["loaded_at", "employee_id", "work_date", "leave_hours", "leave_type", "status", "note"]
 
 
-def leave_latest_upsert(leave_records: DataFrame, table_path: str, checkpoint: str) -> VersionedTable:
+def leave_latest_upsert(
+    leave_records: DataFrame, table_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> ChangeSetTable:
     """Keep the latest version of each leave record, upserted on ``leave_id``.
 
     The latest ``loaded_at`` wins; ties go to the greatest values, NULLs
-    last. Combining a batch with the stored row by the same rule makes the
-    result independent of arrival order and of replays.
+    last. Each micro-batch commits its own winners per id; reading keeps
+    the winner across change sets by the same rule, so the result does not
+    depend on arrival order or replays.
     """
     spark = leave_records.sparkSession
-    table = VersionedTable(table_path, _schema(spark, LEAVE_DDL))
 
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        return _greatest(old.unionByName(new), "leave_id", LEAVE_ORDER)
+    def fold(changes: DataFrame) -> DataFrame:
+        return _greatest(changes, "leave_id", LEAVE_ORDER)
+
+    table = ChangeSetTable(table_path, _schema(spark, LEAVE_DDL), fold)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        best = _greatest(batch, "leave_id", LEAVE_ORDER)
-        upsert_batch(batch.sparkSession, table, best, ["leave_id"], batch_id, combine=combine)
+        commit_change_set(batch.sparkSession, table, fold(batch), batch_id, compact_every)
 
     run_until_done(leave_records, on_batch, checkpoint)
     return table
@@ -143,21 +160,25 @@ PAYROLL_DDL = (
 )
 
 
-def payroll_corrections_upsert(payroll: DataFrame, table_path: str, checkpoint: str) -> VersionedTable:
+def payroll_corrections_upsert(
+    payroll: DataFrame, table_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> ChangeSetTable:
     """Apply payroll lines and later corrections to a table keyed by ``payroll_id``.
 
     Each batch is reduced with the same rule as the batch job (latest
-    ``loaded_at``, then greatest gross and tax) and combined with the stored
-    row by that rule, so the table equals the batch result at every point.
+    ``loaded_at``, then greatest gross and tax) and committed as a change
+    set; reading applies the rule across change sets, so the table equals
+    the batch result at every point.
     """
     spark = payroll.sparkSession
-    table = VersionedTable(table_path, _schema(spark, PAYROLL_DDL))
 
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        return payroll_latest(old.unionByName(new).drop("net_pay"))
+    def fold(changes: DataFrame) -> DataFrame:
+        return payroll_latest(changes.drop("net_pay"))
+
+    table = ChangeSetTable(table_path, _schema(spark, PAYROLL_DDL), fold)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, table, payroll_latest(batch), ["payroll_id"], batch_id, combine=combine)
+        commit_change_set(batch.sparkSession, table, payroll_latest(batch), batch_id, compact_every)
 
     run_until_done(payroll, on_batch, checkpoint)
     return table

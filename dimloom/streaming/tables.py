@@ -117,3 +117,57 @@ def append_new_records(
     batch = batch.select(*table.schema.names)
     r, cond = _keys_match(batch, stored_keys, keys)
     table.commit(spark, batch.join(r, cond, "left_anti"), batch_id)
+
+
+class ChangeSetTable(AppendTable):
+    """A keyed table kept as committed change sets, folded when read (merge-on-read).
+
+    Each micro-batch commits only its own reduced rows as ``v=<batch id>``;
+    nothing already stored is rewritten, so a batch costs what it carries.
+    Reading folds the change sets with ``fold``, an order-free rule such
+    as "greatest row per key" or "sum per key". Every so often
+    :meth:`compact` writes the folded table as ``base=<batch id>``; reads
+    then start from the newest committed base and fold only later change
+    sets. An unfinished base or change set has no commit marker and is
+    ignored, so a crash at any point loses nothing and counts nothing twice.
+    """
+
+    def __init__(self, path: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]):
+        super().__init__(path, schema)
+        self.fold = fold
+
+    def _committed(self, spark: SparkSession, prefix: str) -> list[int]:
+        fs, root = self._fs(spark)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(prefix) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+        return sorted(out)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        bases = self._committed(spark, "base=")
+        base = bases[-1] if bases else None
+        paths = [f"{self.path}/base={base}"] if base is not None else []
+        paths += [f"{self.path}/v={v}" for v in self.committed_versions(spark) if base is None or v > base]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return self.fold(spark.read.schema(self.schema).parquet(*paths)).select(*self.schema.names)
+
+    def compact(self, spark: SparkSession, version: int) -> None:
+        """Fold everything committed up to ``version`` into a base version."""
+        if version in self._committed(spark, "base="):
+            return
+        self.read(spark).write.mode("overwrite").parquet(f"{self.path}/base={version}")
+
+
+def commit_change_set(
+    spark: SparkSession, table: ChangeSetTable, changes: DataFrame, batch_id: int, compact_every: int = 0
+) -> None:
+    """Commit one micro-batch's reduced rows; fold into a new base every ``compact_every`` batches."""
+    if batch_id not in table.committed_versions(spark):
+        table.commit(spark, changes, batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        table.compact(spark, batch_id)

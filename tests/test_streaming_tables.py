@@ -49,3 +49,28 @@ def test_append_table_adds_only_new_records(spark):
     append_new_records(spark, table, spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], schema), ["k", "v"], 1)
     append_new_records(spark, table, spark.createDataFrame([(3, "c")], schema), ["k", "v"], 1)
     assert rows(table.read(spark)) == [(1, "a"), (2, "b"), (None, "n")]
+
+
+def test_change_sets_fold_on_read_and_compact(spark):
+    from dimloom.streaming.tables import ChangeSetTable, commit_change_set
+
+    schema = spark.createDataFrame([], "k bigint, n bigint").schema
+
+    def fold(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
+
+    folder = run_folder(spark, "cs") + "/t"
+    table = ChangeSetTable(folder, schema, fold)
+    batches = [[(1, 1), (None, 2)], [(1, 3)], [(2, 4), (None, 1)], [(1, 5)]]
+    for i, data in enumerate(batches):
+        commit_change_set(spark, table, spark.createDataFrame(data, schema), i, compact_every=2)
+    want = [(1, 9), (2, 4), (None, 3)]
+    assert rows(table.read(spark)) == want
+    # a replayed batch and a replayed compaction change nothing
+    commit_change_set(spark, table, spark.createDataFrame(batches[3], schema), 3, compact_every=2)
+    assert rows(table.read(spark)) == want
+    # a base that died while writing has no commit marker and is ignored
+    spark.createDataFrame([(7, 7)], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{folder}/base=9")
+    assert rows(table.read(spark)) == want
