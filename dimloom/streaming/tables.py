@@ -28,17 +28,22 @@ class VersionedTable:
         jpath = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
-    def committed_versions(self, spark: SparkSession) -> list[int]:
+    def _committed(self, spark: SparkSession, prefix: str) -> list[int]:
+        """Ids of the ``<prefix><id>`` folders that carry Spark's commit marker."""
         fs, root = self._fs(spark)
         if not fs.exists(root):
             return []
         out = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith(prefix) and fs.exists(marker):
+                out.append(int(name[len(prefix):]))
         return sorted(out)
 
+    def committed_versions(self, spark: SparkSession) -> list[int]:
+        return self._committed(spark, "v=")
+
     def current_version(self, spark: SparkSession) -> int | None:
         versions = self.committed_versions(spark)
         return versions[-1] if versions else None
@@ -136,17 +141,6 @@ class ChangeSetTable(AppendTable):
         super().__init__(path, schema)
         self.fold = fold
 
-    def _committed(self, spark: SparkSession, prefix: str) -> list[int]:
-        fs, root = self._fs(spark)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(prefix) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix):]))
-        return sorted(out)
-
     def read(self, spark: SparkSession) -> DataFrame:
         bases = self._committed(spark, "base=")
         base = bases[-1] if bases else None
