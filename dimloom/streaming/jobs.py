@@ -18,13 +18,12 @@ from pyspark.sql.types import StructType
 
 from dimloom.functions import cast_decimal, parse_decimal_text
 from dimloom.plans.warehouse import employee_keys, finish_work_fact, payroll_latest
+from dimloom.operators.dedup import keep_first
 from dimloom.streaming.tables import (
     AppendTable,
     ChangeSetTable,
-    VersionedTable,
     append_new_records,
     commit_change_set,
-    upsert_batch,
 )
 
 
@@ -190,6 +189,7 @@ DAYS_DDL = "employee_id bigint, work_date date, hours_worked decimal(10,2), leav
 WORK_FACT_DDL = (
     "work_date date, employee_hk string, job_hk string, hours_worked decimal(10,2), leave_hours decimal(10,2)"
 )
+WORK_FACT_COLUMNS = ["work_date", "employee_hk", "job_hk", "hours_worked", "leave_hours"]
 
 
 def _largest_per_day(df: DataFrame) -> DataFrame:
@@ -200,8 +200,9 @@ def _largest_per_day(df: DataFrame) -> DataFrame:
     )
 
 
-def _max_combine(old: DataFrame, new: DataFrame) -> DataFrame:
-    return _largest_per_day(old.unionByName(new))
+def _newest_fact_rows(df: DataFrame) -> DataFrame:
+    """Per (employee_hk, work_date), the row rebuilt by the latest batch."""
+    return keep_first(df, ["employee_hk", "work_date"], [F.col("batch_id").desc()])
 
 
 def work_fact_upsert(
@@ -212,19 +213,29 @@ def work_fact_upsert(
     jobs: DataFrame | None,
     folder: str,
     checkpoint: str,
-) -> VersionedTable:
+    compact_every: int = COMPACT_EVERY,
+) -> ChangeSetTable:
     """Keep the work fact current from attendance and leave streams.
 
     Both streams are projected to employee-day rows and unioned. Each
-    micro-batch (1) folds its rows into a per (employee_id, day) table of
-    largest hours and leave, and (2) rebuilds the fact rows of the
-    (employee_hk, day) keys it touched from that table and the static
-    employees, job history and jobs, upserting them into the fact. Largest
-    values are order-free, so late rows simply update their day.
+    micro-batch (1) commits its largest hours and leave per (employee_id,
+    day) as a change set of the employee-day table, whose reads keep the
+    largest values (order-free, so late rows simply update their day), and
+    (2) rebuilds the fact rows of the (employee_hk, day) keys it touched
+    from that table and the static employees, job history and jobs, and
+    commits them as a change set of the fact, whose reads keep each key's
+    most recent rebuild. Both tables fold into bases every
+    ``compact_every`` batches.
     """
     spark = attendance.sparkSession
-    days_table = VersionedTable(f"{folder.rstrip('/')}/employee_days", _schema(spark, DAYS_DDL))
-    fact_table = VersionedTable(f"{folder.rstrip('/')}/fact_employee_work", _schema(spark, WORK_FACT_DDL))
+    base = folder.rstrip("/")
+    days_table = ChangeSetTable(f"{base}/employee_days", _schema(spark, DAYS_DDL), _largest_per_day)
+    fact_table = ChangeSetTable(
+        f"{base}/fact_employee_work",
+        _schema(spark, WORK_FACT_DDL + ", batch_id bigint"),
+        _newest_fact_rows,
+        output=WORK_FACT_COLUMNS,
+    )
     worked = attendance.select(
         "employee_id",
         F.to_date("work_date").alias("work_date"),
@@ -248,20 +259,19 @@ def work_fact_upsert(
         if batch_id in fact_table.committed_versions(s):
             return
         changed = _largest_per_day(batch)
-        upsert_batch(s, days_table, changed, ["employee_id", "work_date"], batch_id, combine=_max_combine)
-        days = days_table.read(s)
+        commit_change_set(s, days_table, changed, batch_id, compact_every)
         touched = (
             changed.join(keys, "employee_id", "left")
             .select(F.col("employee_hk").alias("__hk"), F.col("work_date").alias("__day"))
             .distinct()
         )
-        attended = days.where(F.col("attended") == 1).join(keys, "employee_id", "left")
+        attended = days_table.read(s).where(F.col("attended") == 1).join(keys, "employee_id", "left")
         cond = F.col("employee_hk").eqNullSafe(F.col("__hk")) & F.col("work_date").eqNullSafe(F.col("__day"))
         affected = attended.join(touched, cond, "left_semi").select(
             "employee_id", "work_date", "hours_worked", "leave_hours"
         )
-        rows = finish_work_fact(affected, employees, job_history, jobs)
-        upsert_batch(s, fact_table, rows, ["employee_hk", "work_date"], batch_id)
+        rows = finish_work_fact(affected, employees, job_history, jobs).withColumn("batch_id", F.lit(batch_id))
+        commit_change_set(s, fact_table, rows, batch_id, compact_every)
 
     run_until_done(worked.unionByName(away), on_batch, checkpoint)
     return fact_table

@@ -137,9 +137,16 @@ class ChangeSetTable(AppendTable):
     ignored, so a crash at any point loses nothing and counts nothing twice.
     """
 
-    def __init__(self, path: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        path: str,
+        schema: StructType,
+        fold: Callable[[DataFrame], DataFrame],
+        output: Sequence[str] | None = None,
+    ):
         super().__init__(path, schema)
         self.fold = fold
+        self.output = list(output) if output is not None else list(schema.names)
 
     def read(self, spark: SparkSession) -> DataFrame:
         bases = self._committed(spark, "base=")
@@ -147,14 +154,21 @@ class ChangeSetTable(AppendTable):
         paths = [f"{self.path}/base={base}"] if base is not None else []
         paths += [f"{self.path}/v={v}" for v in self.committed_versions(spark) if base is None or v > base]
         if not paths:
-            return spark.createDataFrame([], self.schema)
-        return self.fold(spark.read.schema(self.schema).parquet(*paths)).select(*self.schema.names)
+            return spark.createDataFrame([], self.schema).select(*self.output)
+        return self.fold(spark.read.schema(self.schema).parquet(*paths)).select(*self.output)
 
     def compact(self, spark: SparkSession, version: int) -> None:
         """Fold everything committed up to ``version`` into a base version."""
         if version in self._committed(spark, "base="):
             return
-        self.read(spark).write.mode("overwrite").parquet(f"{self.path}/base={version}")
+        bases = self._committed(spark, "base=")
+        base = bases[-1] if bases else None
+        paths = [f"{self.path}/base={base}"] if base is not None else []
+        paths += [f"{self.path}/v={v}" for v in self.committed_versions(spark) if (base is None or v > base) and v <= version]
+        if not paths:
+            return
+        folded = self.fold(spark.read.schema(self.schema).parquet(*paths)).select(*self.schema.names)
+        folded.write.mode("overwrite").parquet(f"{self.path}/base={version}")
 
 
 def commit_change_set(
