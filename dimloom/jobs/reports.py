@@ -54,6 +54,19 @@ def attendance_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return att.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
+def attendance_source_system_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clock-in rows and distinct employees per month and normalised source system.
+
+    The source system is trimmed of spaces and lower-cased (`BADGE` and
+    `badge` together); a NULL work date gives a NULL month. Rows count
+    repeated rows each time.
+    """
+    att = read(spark, source_dir, "attendance")
+    return att.groupBy(
+        month_start(F.to_date("work_date")).alias("month"), clean_trim_lower("source_system").alias("source_system")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("employee_id").alias("employees"))
+
+
 def work_fact_split_shift_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee-days with several clock-ins: hours the work fact keeps, the summed hours, and the difference.
 

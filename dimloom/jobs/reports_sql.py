@@ -127,3 +127,8 @@ per_day AS (
 SELECT employee_id, work_date, clock_ins, largest_hours, total_hours,
        CAST(total_hours - largest_hours AS DECIMAL(21,2)) AS dropped_hours
 FROM per_day WHERE clock_ins >= 2"""
+
+ATTENDANCE_SOURCE_SYSTEM_MIX_SQL = f"""SELECT CAST(date_trunc('month', CAST(work_date AS DATE)) AS DATE) AS month,
+       lower({trim_spaces('source_system')}) AS source_system, count(*) AS rows,
+       count(DISTINCT employee_id) AS employees
+FROM attendance GROUP BY 1, 2"""

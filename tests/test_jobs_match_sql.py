@@ -77,6 +77,10 @@ CASES = {
     "attendance_orphans": (reports.attendance_orphans, reports_sql.ATTENDANCE_ORPHANS_SQL),
     "attendance_repeated_rows": (reports.attendance_repeated_rows, reports_sql.ATTENDANCE_REPEATED_ROWS_SQL),
     "work_fact_split_shift_hours": (reports.work_fact_split_shift_hours, reports_sql.WORK_FACT_SPLIT_SHIFT_HOURS_SQL),
+    "attendance_source_system_mix": (
+        reports.attendance_source_system_mix,
+        reports_sql.ATTENDANCE_SOURCE_SYSTEM_MIX_SQL,
+    ),
     "job_history_unknown_jobs": (reports.job_history_unknown_jobs, reports_sql.JOB_HISTORY_UNKNOWN_JOBS_SQL),
     "job_history_overlaps": (reports.job_history_overlaps, reports_sql.JOB_HISTORY_OVERLAPS_SQL),
     "job_tenure_islands": (reports.job_tenure_islands, reports_sql.JOB_TENURE_ISLANDS_SQL),
