@@ -29,7 +29,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 def word_count(text: Column) -> Column:
     """Words in ``text``; NULL counts as empty."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+    return F.size(words_of(text)).cast("long")
 
 
 def shuffled(*columns: Column) -> Column:

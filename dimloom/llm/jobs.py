@@ -2,13 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm import length_buckets, line_windows, rule_ledger, source_mix
+from dimloom.llm import (
+    language_ppm,
+    length_buckets,
+    line_windows,
+    quality_gam,
+    rule_ledger,
+    shingle_join,
+    source_mix,
+    stream_dedup,
+    suffix_dedup,
+    token_counts,
+)
 from dimloom.llm.common import read_table, word_count
 
 
+def id_fold(folds: int) -> Column:
+    """Which of ``folds`` parts a document belongs to, for held-out tests."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame) -> quality_gam.AdditiveModel:
+    """The quality model, learned from labels outside the held-out fifth of the ids."""
+    return quality_gam.learn(docs, labels.where(id_fold(5) != 0), "quality")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quality score for every document, and whether it reaches 0.3."""
+    docs = read_table(spark, source_dir, "documents")
+    model = learn_quality(docs, read_table(spark, source_dir, "labels"))
+    return quality_gam.score_texts(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        F.coalesce(id_fold(5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def document_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = token_counts.count_tokens(read_table(spark, source_dir, "documents"), vocabulary)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the one that stays of all documents with its text."""
+    return stream_dedup.deduplicate(spark, f"{source_dir}/documents.parquet")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from two thirds of the ids."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = F.coalesce(id_fold(3) == 1, F.lit(False))
+    trees = language_ppm.learn_languages(docs.where(~held_out))
+    return language_ppm.identify(docs.select("doc_id", "text"), trees).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's measurements, failed-rule bits, and the verdict of the current policy."""
     ledger = rule_ledger.rule_ledger(read_table(spark, source_dir, "documents"))
@@ -32,3 +89,20 @@ def line_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the passages of three or more lines that an earlier document holds."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return line_windows.drop_repeated_lines(docs)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85% equal four-word shingles."""
+    return shingle_join.group_similar(read_table(spark, source_dir, "documents"), size=4, percent=85)
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    cut = suffix_dedup.drop_repeated_bytes(read_table(spark, source_dir, "documents"), depth=50)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
