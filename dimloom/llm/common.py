@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,3 +81,28 @@ def words_of(text: Column) -> Column:
     """The words of ``text`` as an array; empty for NULL and blank texts."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+
+def hash_bitmap(hashes: DataFrame, column: str, bits: int = 27) -> np.ndarray:
+    """A bitmap of ``2**bits`` slots with the slots of the given 64-bit hashes set.
+
+    Its size is fixed, so it can be broadcast whatever the number of hashes.
+    Hashes that :func:`in_bitmap` refuses are surely not among them; the few
+    others that pass by chance must be sorted out by later steps.
+    """
+    slot = F.shiftrightunsigned(column, 64 - bits) + 1
+    rows = (
+        hashes.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
+    for bucket, found in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist()):
+        bitmap[bucket - 1] = np.frombuffer(found, np.uint8)
+    return bitmap.reshape(-1)
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the 64-bit ``hashes`` fall in a set slot of :func:`hash_bitmap`."""
+    slot = hashes.view(np.uint64) >> np.uint64(64 - (len(bitmap).bit_length() + 2))
+    return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1

@@ -104,7 +104,8 @@ def learn_languages(docs: DataFrame, language: str = "lang", max_grams: int = 1_
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "k", "lang", "gram")
         .limit(max_grams)
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
     return freeze(rows) if len(rows) else None
 

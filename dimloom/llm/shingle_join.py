@@ -15,16 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.llm.common import stored
+from dimloom.llm.common import hash_bitmap, in_bitmap, stored
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15
 #: A fixed 64-bit value for each byte.
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PIECE = 1 << 20
+#: An n-gram too rare to have been counted ranks as if it occurred this often at most.
+_UNCOUNTED = 32
 _powers: list[np.ndarray] = []
 
 
@@ -85,14 +87,14 @@ def set_key(found: np.ndarray) -> int | None:
 
 
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """One pass over all texts: a row per document (its node and size) and rows of word counts."""
+    """One pass over all texts: a row per document (its node and size) and rows of word and n-gram counts."""
 
     def profiled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
 
         def counted() -> pd.DataFrame:
             words, times = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
-            # words seen once here stay at the rare end of the order
+            # what is seen once here stays at the rare end of the order
             return pd.DataFrame({"word": words[times > 1].view(np.int64), "n": times[times > 1]})
 
         for batch in batches:
@@ -102,10 +104,10 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                 found, _ = shingles(words, size)
                 nodes.append(set_key(found))
                 sizes.append(len(found))
-                held.append(words)
-                n += len(words)
+                held += [words, found]
+                n += len(words) + len(found)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "node": pd.array(nodes, "Int64"), "n": sizes, "word": None})
-            if n > 4_000_000:
+            if n > 8_000_000:
                 yield counted().reindex(columns=["doc_id", "node", "n", "word"])
                 held, n = [], 0
         yield counted().reindex(columns=["doc_id", "node", "n", "word"])
@@ -117,38 +119,73 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, common: pd.DataFrame) -> DataFrame:
-    """``token``, ``node``, ``n``: the n-grams among which two similar documents must share one.
+    """``node``, ``n``, ``tokens``: the n-grams among which two similar documents must share one.
 
-    Every document orders its n-grams alike, by the corpus count of their rarest
-    word and then by hash, so passages that many documents share come last.
+    Every document orders its n-grams alike, by their count in the corpus if
+    they are common, else by the count of their rarest word if that is small, and
+    then by hash. Passages that many documents share thus come last.
     """
     common = common.sort_values("word")
     known = docs.sparkSession.sparkContext.broadcast((common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 
     def prefixed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, times = known.value
+
+        def count(hashes: np.ndarray) -> np.ndarray:
+            if not len(keys):
+                return np.zeros(len(hashes), np.int64)
+            at = np.minimum(np.searchsorted(keys, hashes.view(np.int64)), len(keys) - 1)
+            return np.where(keys[at] == hashes.view(np.int64), times[at], 0)
+
         for batch in batches:
-            tokens, nodes, sizes, lengths = [], [], [], []
+            rows = []
             for text in batch["text"]:
                 words = word_hashes(text)
                 if not len(words):
                     continue
-                signed, counts = words.view(np.int64), np.zeros(len(words), np.int64)
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, signed), len(keys) - 1)
-                    counts = np.where(keys[at] == signed, times[at], 0)
-                found, rarest = shingles(words, size, counts)
+                found, rarest = shingles(words, size, count(words))
+                own = count(found)
+                rarest = np.where(own > 0, own, np.minimum(rarest, _UNCOUNTED))
                 length = len(found) - (percent * len(found) + 99) // 100 + 1
-                tokens.append(found[np.lexsort((found, rarest))[:length]].view(np.int64))
-                nodes.append(set_key(found))
-                sizes.append(len(found))
-                lengths.append(length)
-            if tokens:
-                yield pd.DataFrame(
-                    {"token": np.concatenate(tokens), "node": np.repeat(nodes, lengths), "n": np.repeat(sizes, lengths)}
-                )
+                rows.append((set_key(found), len(found), found[np.lexsort((found, rarest))[:length]].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["node", "n", "tokens"])
+
+    return stored(docs.select("text").mapInPandas(prefixed, "node long, n int, tokens array<long>"), "prefixes")
+
+
+def _shared_entries(prefixes: DataFrame) -> DataFrame:
+    """``token``, ``node``, ``n`` for the prefix n-grams that two or more different sets hold."""
+    exploded = prefixes.select("node", F.explode("tokens").alias("token"))
+    lists = exploded.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = prefixes.sparkSession.sparkContext.broadcast(hash_bitmap(lists, "token"))
+
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                tokens, lengths = np.concatenate(batch["tokens"].to_list()), batch["tokens"].map(len)
+                again = in_bitmap(shared.value, tokens)
+                rows = {c: np.repeat(batch[c].to_numpy(), lengths)[again] for c in ("node", "n")}
+                yield pd.DataFrame({"token": tokens[again], **rows})
+
+    return stored(prefixes.mapInPandas(chosen, "token long, node long, n int").distinct(), "entries")
 
-    return docs.select("text").mapInPandas(prefixed, "token long, node long, n int")
+
+def _sets(docs: DataFrame, size: int, ids: DataFrame) -> DataFrame:
+    """``node``, ``n``, ``grams``: the whole n-gram sets of the documents in ``ids``, one per node.
+
+    Within a pair, 32 bits of each n-gram's hash tell them apart.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_bitmap(ids.select(F.xxhash64("doc_id").alias("hash")), "hash"))
+
+    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"][in_bitmap(wanted.value, batch["hash"].to_numpy(np.int64))]
+            found = [shingles(word_hashes(text), size)[0] for text in texts]
+            rows = [(set_key(s), len(s), (s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in found if len(s)]
+            yield pd.DataFrame(rows, columns=["node", "n", "grams"])
+
+    hashed = docs.select(F.xxhash64("doc_id").alias("hash"), "text")
+    return stored(hashed.mapInPandas(gathered, "node long, n int, grams array<int>").dropDuplicates(["node"]), "sets")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -177,17 +214,61 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose n-gram sets reach the threshold."""
-    of = lambda name: sets.select(F.col("node").alias(name), F.col("grams").alias(f"grams_{name}"))
+
+    def of(name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("grams").alias(f"grams_{name}"))
+
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    both = F.size("grams_a") + F.size("grams_b") - shared
+    both = F.col("n_a") + F.col("n_b") - shared
     return pairs.join(of("b"), "b").join(of("a"), "a").where(100 * shared >= percent * both).select("a", "b")
 
 
-def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _block(entries: DataFrame, block: int) -> DataFrame:
+    """The first ``block`` documents in each n-gram's list."""
+    rank = F.row_number().over(Window.partitionBy("token").orderBy("node"))
+    return (
+        entries.withColumn("rank", rank)
+        .where(F.col("rank") <= block)
+        .select("token", F.col("node").alias("a"), F.col("n").alias("n_a"))
+    )
+
+
+def _without(entries: DataFrame, rows: DataFrame) -> DataFrame:
+    return entries.join(rows.select("token", F.col("a").alias("node")), ["token", "node"], "left_anti")
+
+
+def _met(entries: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Each block row against its whole list, where the sizes alone allow the threshold."""
+    sizes_fit = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
+    return entries.join(rows, "token").where((F.col("a") < F.col("node")) & sizes_fit).withColumnRenamed("node", "b")
 
 
-def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 32) -> DataFrame:
+def _reachable(entries: DataFrame, rows: DataFrame, percent: int, block: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of the first blocks whose overlap within the prefixes lets them reach the threshold.
+
+    What two sets share outside both prefixes is at most the rest of the larger
+    one; the prefixes must supply what is missing. Pairs from a list longer than
+    a block are not counted in full, so they all stay.
+    """
+    needed = F.ceil(percent * (F.col("n") + F.col("n_a")) / (100 + percent))
+    rest = F.ceil(percent * F.greatest("n", "n_a") / 100) - 1
+    return (
+        _met(entries, rows, percent)
+        .groupBy("a", "b", "n", "n_a")
+        .agg(F.count(F.lit(1)).alias("shared"), F.max("members").alias("members"))
+        .where((F.col("members") > block) | (F.col("shared") >= needed - rest))
+        .select("a", "b")
+    )
+
+
+def _apart(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The pairs whose documents aren't in one group yet."""
+    of = {name: grouped.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab"}
+    differ = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
+    return pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where(differ).select("a", "b")
+
+
+def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 8) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar n-gram sets.
 
     Two documents are linked if their distinct ``size``-word n-grams overlap in
@@ -202,39 +283,38 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     profiles = _profiles(docs, size)
     nodes = profiles.where("word is null").select("doc_id", "node", "n")
     counts = profiles.where("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
-    # the bound on what is broadcast: at most 2**20 words can be this frequent
+    # the bound on what is broadcast: at most 2**20 of them can be this frequent
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = counts.where(F.col("n") * (1 << 20) >= total).toPandas()
+    common = counts.where(F.col("n") * (1 << 20) >= total).toArrow().to_pandas()
 
-    entries = _prefixes(docs, size, percent, common)
-    lists = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    entries = stored(entries.join(lists.select("token", "low"), "token").distinct(), "prefixes")
+    entries = _shared_entries(_prefixes(docs, size, percent, common))
+    lists = entries.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    entries = entries.join(lists, "token")
+    rows = _block(entries, block)
+    pairs = stored(_reachable(entries, rows, percent, block), "pairs")
+    # the rest of the lists that are longer than one block
+    entries = stored(_without(entries.where(F.col("members") > block), rows), "entries")
 
-    wanted = entries.select("node").distinct().join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("__id"))
-    sets = stored(_sets(docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("__id"))), size), "sets")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(entries.select("node")).distinct()
+    sets = _sets(docs, size, involved.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
 
-    # first every document against the smallest of all it meets, which settles most groups
-    first = entries.where("low < node").groupBy(F.col("node").alias("b")).agg(F.min("low").alias("a"))
+    # one partner for each document settles most groups, so few of the other pairs need counting
+    first = pairs.groupBy("b").agg(F.min("a").alias("a"))
     links = stored(_similar(first, sets, percent), "links")
+    apart = _apart(pairs.join(first, ["a", "b"], "left_anti"), components(links))
+    links = stored(links.union(_similar(apart, sets, percent)), "links")
     while True:
         grouped = components(links)
-        current = entries.drop("low").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = current.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        entries = stored(current.join(apart.select("token"), "token", "left_semi"), "prefixes").withColumn("low", F.lit(None))
         if entries.isEmpty():
             break
-        # then a block of rows of each n-gram's list against the whole list
-        ranked = entries.withColumn("rank", F.row_number().over(Window.partitionBy("token").orderBy("node")))
-        rows = ranked.where(F.col("rank") <= block).select(
-            "token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a")
-        )
-        met = entries.join(rows, "token").where(
-            (F.col("a") < F.col("node")) & (F.col("component") != F.col("component_a")) & _sizes_fit(F.col("n"), F.col("n_a"), percent)
-        )
-        found = _similar(met.select("a", F.col("node").alias("b")).distinct(), sets, percent)
-        links = stored(links.union(found), "links")
-        done = rows.select("token", F.col("a").alias("node"))
-        entries = entries.drop("component").join(done, ["token", "node"], "left_anti")
+        current = entries.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = current.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        entries = stored(current.join(split, "token", "left_semi").drop("component"), "entries")
+        block *= 4
+        rows = _block(entries, block)
+        met = _met(entries, rows, percent).select("a", "b").distinct()
+        links = stored(links.union(_similar(_apart(met, grouped), sets, percent)), "links")
+        entries = stored(_without(entries, rows), "entries")
 
     members = nodes.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -261,11 +341,3 @@ def keep_one_of_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
         .select(*docs.columns)
     )
 
-
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingles(word_hashes(text), size)[0] for text in batch["text"]]
-            yield pd.DataFrame({"node": pd.array([set_key(s) for s in found], "Int64"), "grams": [s.view(np.int64) for s in found]})
-
-    return docs.select("text").mapInPandas(gathered, "node long, grams array<long>").dropDuplicates(["node"])

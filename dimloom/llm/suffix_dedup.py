@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.llm.common import hash_bitmap, in_bitmap, stored
+
 _GRAM = 16
 _PIECE_BITS = 20
 _LAST = np.iinfo(np.int64).max
@@ -58,6 +60,11 @@ def anchor_runs(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, n
     return np.concatenate(starts), np.concatenate(counts), np.concatenate(hashes)
 
 
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Bitmap slots of anchor hashes, which are minima and must be spread out again first."""
+    return (hashes * np.uint64(0x94D049BB133111EB) >> np.uint64(64 - bits)).astype(np.uint32)
+
+
 def repeated_anchors(docs: DataFrame, depth: int, filter_bits: int) -> np.ndarray:
     """A bitmap of ``2**filter_bits`` slots: set where anchors of two or more documents fall.
 
@@ -83,7 +90,7 @@ def repeated_anchors(docs: DataFrame, depth: int, filter_bits: int) -> np.ndarra
             for text in batch["text"]:
                 if text:
                     hashes = anchor_runs(np.frombuffer(text.encode(), np.uint8), depth)[2]
-                    held.append(np.unique((hashes >> np.uint64(64 - filter_bits)).astype(np.uint32)))
+                    held.append(np.unique(_slots(hashes, filter_bits)))
                     n += len(held[-1])
             if n > 8_000_000:
                 yield packed()
@@ -187,7 +194,7 @@ def repeated_spans(docs: DataFrame, depth: int, filter_bits: int) -> DataFrame:
             for doc, key, text in zip(batch["doc"], batch["text_key"], batch["text"]):
                 raw = text.encode()
                 starts, counts, hashes = anchor_runs(np.frombuffer(raw, np.uint8), depth)
-                slot = (hashes >> np.uint64(64 - filter_bits)).astype(np.int64)
+                slot = _slots(hashes, filter_bits).astype(np.int64)
                 again = (bitmap.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
                 ends = (starts + counts + depth - 1)[again].tolist()
                 starts = starts[again]
@@ -254,30 +261,53 @@ def drop_repeated_bytes(docs: DataFrame, depth: int = 50, filter_bits: int = 29)
     of removed ``low`` to ``high``, merged) and ``kept``, the bytes that remain.
     NULL and empty texts have no bytes. Other columns are not read.
     """
-    spans = (
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            unions = [merge_spans(np.stack(pair, axis=1)) for pair in zip(batch["low"], batch["high"])]
+            yield batch.assign(low=[u[:, 0] for u in unions], high=[u[:, 1] for u in unions])
+
+    spans = stored(
         repeated_spans(docs, depth, filter_bits)
-        .groupBy(F.col("doc").alias("__doc"), F.col("text_key").alias("__key"))
+        .groupBy("doc", "text_key")
         .agg(F.collect_list(F.struct("low", "high")).alias("found"))
-        .select("__doc", "__key", F.col("found.low").alias("lows"), F.col("found.high").alias("highs"))
+        .select("doc", "text_key", F.col("found.low").alias("low"), F.col("found.high").alias("high"))
+        .mapInPandas(merged, "doc long, text_key int, low array<int>, high array<int>"),
+        "spans",
     )
+    touched = docs.sparkSession.sparkContext.broadcast(
+        hash_bitmap(spans.select(F.xxhash64("doc", "text_key").alias("hash")), "hash")
+    )
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def chosen(wanted: bool):
+        def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch[in_bitmap(touched.value, batch["hash"].to_numpy(np.int64)) == wanted]
+
+        return choose
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, lows, highs in zip(batch["doc_id"], batch["text"], batch["lows"], batch["highs"]):
+            for text, low, high in zip(batch["text"], batch["low"], batch["high"]):
                 raw = (text or "").encode()
-                merged = np.empty((0, 2), int) if lows is None else merge_spans(np.stack([lows, highs], axis=1))
-                edges = [0, *merged.reshape(-1).tolist(), len(raw)]
+                gone = [] if low is None else np.stack([low, high], axis=1).tolist()
+                edges = [0, *(edge for span in gone for edge in span), len(raw)]
                 kept = b"".join(raw[i:j] for i, j in zip(edges[::2], edges[1::2]))
-                rows.append((len(raw), [{"low": a, "high": b} for a, b in merged.tolist()], kept))
-            yield pd.DataFrame(rows, columns=["n_bytes", "spans", "kept"]).assign(doc_id=batch["doc_id"].to_numpy())[
-                ["doc_id", "n_bytes", "spans", "kept"]
-            ]
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
+                rows.append((len(raw), [{"low": a, "high": b} for a, b in gone], kept))
+            found = pd.DataFrame(rows, columns=["n_bytes", "spans", "kept"])
+            found.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            yield found
+
+    keyed = docs.select("doc_id", "text", _order("doc_id").alias("doc"), F.hash("text").alias("text_key"))
+    hashed = keyed.withColumn("hash", F.xxhash64("doc", "text_key"))
+    schema = f"doc_id {kind}, text string, doc long, text_key int, hash long"
+    # only texts that may lose something are moved to where their spans are
+    whole = hashed.mapInPandas(chosen(False), schema).withColumns(dict.fromkeys(("low", "high"), F.lit(None).cast("array<int>")))
+    parted = hashed.mapInPandas(chosen(True), schema).join(spans, ["doc", "text_key"], "left")
+    columns = ["doc_id", "text", "low", "high"]
     return (
-        docs.select("doc_id", "text")
-        .join(spans, (_order("doc_id") == F.col("__doc")) & (F.hash("text") == F.col("__key")), "left")
-        .select("doc_id", "text", "lows", "highs")
+        whole.select(columns)
+        .union(parted.select(columns))
         .mapInPandas(cut, f"doc_id {kind}, n_bytes long, spans array<struct<low:long,high:long>>, kept binary")
     )

@@ -53,8 +53,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, common_words: int = 1 <<
     counted = stored(words.mapInPandas(pieces, "word binary, n long, pieces long"), "word-pieces")
     total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     is_common = F.col("n") * common_words >= total
-    common = counted.where(is_common).select("word", "pieces").toPandas()
-    known = spark.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), common["pieces"].tolist())))
+    common = counted.where(is_common).select("word", "pieces").toArrow()
+    known = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), common["pieces"].to_pylist())))
 
     def by_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
