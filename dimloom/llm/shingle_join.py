@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.llm.common import hash_bitmap, in_bitmap, stored
@@ -229,7 +229,7 @@ def _block(entries: DataFrame, block: int) -> DataFrame:
     return (
         entries.withColumn("rank", rank)
         .where(F.col("rank") <= block)
-        .select("token", F.col("node").alias("a"), F.col("n").alias("n_a"))
+        .select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), _group().alias("group_a"))
     )
 
 
@@ -238,34 +238,45 @@ def _without(entries: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _met(entries: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Each block row against its whole list, where the sizes alone allow the threshold."""
+    """Each block row against its whole list, where sizes allow the threshold and the two aren't in one group yet."""
     sizes_fit = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
-    return entries.join(rows, "token").where((F.col("a") < F.col("node")) & sizes_fit).withColumnRenamed("node", "b")
+    met = entries.withColumn("group", _group()).join(rows, "token")
+    return met.where((F.col("a") < F.col("node")) & (F.col("group") != F.col("group_a")) & sizes_fit).withColumnRenamed(
+        "node", "b"
+    )
 
 
-def _reachable(entries: DataFrame, rows: DataFrame, percent: int, block: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of the first blocks whose overlap within the prefixes lets them reach the threshold.
+def _reachable(met: DataFrame, percent: int, block: int | None = None) -> DataFrame:
+    """Pairs (``a``, ``b``) whose overlap within the prefixes lets them reach the threshold.
 
     What two sets share outside both prefixes is at most the rest of the larger
-    one; the prefixes must supply what is missing. Pairs from a list longer than
-    a block are not counted in full, so they all stay.
+    one; the prefixes must supply what is missing. With ``block``, pairs from
+    longer lists all stay, as they were not counted in full.
     """
     needed = F.ceil(percent * (F.col("n") + F.col("n_a")) / (100 + percent))
     rest = F.ceil(percent * F.greatest("n", "n_a") / 100) - 1
+    uncounted = F.lit(False) if block is None else F.col("members") > block
     return (
-        _met(entries, rows, percent)
-        .groupBy("a", "b", "n", "n_a")
+        met.groupBy("a", "b", "n", "n_a")
         .agg(F.count(F.lit(1)).alias("shared"), F.max("members").alias("members"))
-        .where((F.col("members") > block) | (F.col("shared") >= needed - rest))
+        .where(uncounted | (F.col("shared") >= needed - rest))
         .select("a", "b")
     )
 
 
-def _apart(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The pairs whose documents aren't in one group yet."""
-    of = {name: grouped.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab"}
-    differ = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-    return pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where(differ).select("a", "b")
+def _split_lists(entries: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Entries with their group so far, without the lists that lie in one group altogether."""
+    current = entries.drop("component").join(grouped, "node", "left")
+    split = current.groupBy("token").agg(F.min(_group()).alias("x"), F.max(_group()).alias("y")).where("x < y")
+    return current.join(split, "token", "left_semi")
+
+
+def _group() -> Column:
+    return F.coalesce("component", "node")
+
+
+def _both(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
 
 
 def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 8) -> DataFrame:
@@ -283,37 +294,38 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     profiles = _profiles(docs, size)
     nodes = profiles.where("word is null").select("doc_id", "node", "n")
     counts = profiles.where("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
-    # the bound on what is broadcast: at most 2**20 of them can be this frequent
+    # the bound on what is broadcast: at most 2**22 of them can be this frequent
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = counts.where(F.col("n") * (1 << 20) >= total).toArrow().to_pandas()
+    common = counts.where(F.col("n") * (1 << 22) >= total).toArrow().to_pandas()
 
     entries = _shared_entries(_prefixes(docs, size, percent, common))
     lists = entries.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    entries = entries.join(lists, "token")
+    entries = stored(entries.join(lists, "token").withColumn("component", F.lit(None).cast("long")), "entries")
+
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        return _sets(docs, size, chosen.distinct().join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+
+    # one partner for each document settles most groups, so few of the other pairs need looking at
+    met = _reachable(_met(entries, _block(entries, 1), percent), percent)
+    first = stored(met.groupBy("b").agg(F.min("a").alias("a")), "pairs")
+    links = stored(_similar(first, sets_of(_both(first)), percent), "links")
+
+    entries = stored(_split_lists(entries, components(links)), "entries")
     rows = _block(entries, block)
-    pairs = stored(_reachable(entries, rows, percent, block), "pairs")
+    pairs = stored(_reachable(_met(entries, rows, percent), percent, block), "pairs")
     # the rest of the lists that are longer than one block
     entries = stored(_without(entries.where(F.col("members") > block), rows), "entries")
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(entries.select("node")).distinct()
-    sets = _sets(docs, size, involved.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-
-    # one partner for each document settles most groups, so few of the other pairs need counting
-    first = pairs.groupBy("b").agg(F.min("a").alias("a"))
-    links = stored(_similar(first, sets, percent), "links")
-    apart = _apart(pairs.join(first, ["a", "b"], "left_anti"), components(links))
-    links = stored(links.union(_similar(apart, sets, percent)), "links")
+    sets = sets_of(_both(pairs).union(entries.select("node")))
+    links = stored(links.union(_similar(pairs, sets, percent)), "links")
     while True:
         grouped = components(links)
         if entries.isEmpty():
             break
-        current = entries.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = current.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        entries = stored(current.join(split, "token", "left_semi").drop("component"), "entries")
+        entries = stored(_split_lists(entries, grouped), "entries")
         block *= 4
         rows = _block(entries, block)
         met = _met(entries, rows, percent).select("a", "b").distinct()
-        links = stored(links.union(_similar(_apart(met, grouped), sets, percent)), "links")
+        links = stored(links.union(_similar(met, sets, percent)), "links")
         entries = stored(_without(entries, rows), "entries")
 
     members = nodes.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))

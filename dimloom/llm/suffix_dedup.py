@@ -92,7 +92,7 @@ def repeated_anchors(docs: DataFrame, depth: int, filter_bits: int) -> np.ndarra
                     hashes = anchor_runs(np.frombuffer(text.encode(), np.uint8), depth)[2]
                     held.append(np.unique(_slots(hashes, filter_bits)))
                     n += len(held[-1])
-            if n > 8_000_000:
+            if n > 2_000_000:
                 yield packed()
                 held, n = [np.empty(0, np.uint32)], 0
         yield packed()
@@ -188,28 +188,44 @@ def repeated_spans(docs: DataFrame, depth: int, filter_bits: int) -> DataFrame:
     """Byte spans covered by a ``depth``-byte string that starts in an earlier document: ``doc``, ``text_key``, ``low``, ``high``."""
     bitmap = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, depth, filter_bits))
 
+    def found_in(text: str, doc: int, key: int) -> tuple:
+        raw = text.encode()
+        starts, counts, hashes = anchor_runs(np.frombuffer(raw, np.uint8), depth)
+        slot = _slots(hashes, filter_bits).astype(np.int64)
+        again = (bitmap.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+        starts, ends = starts[again], (starts + counts + depth - 1)[again]
+        return (
+            hashes[again].view(np.int64),
+            [raw[i:j] for i, j in zip(starts.tolist(), ends.tolist())],
+            np.full(len(starts), doc),
+            np.full(len(starts), key),
+            starts,
+        )
+
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n = [], 0
+
+        def joined() -> pd.DataFrame:
+            anchor, piece, doc, key, start = zip(*held)
+            return pd.DataFrame(
+                {
+                    "anchor": np.concatenate(anchor),
+                    "piece": [p for found in piece for p in found],
+                    "doc": np.concatenate(doc),
+                    "text_key": np.concatenate(key),
+                    "start": np.concatenate(start),
+                }
+            )
+
         for batch in batches:
-            found = []
             for doc, key, text in zip(batch["doc"], batch["text_key"], batch["text"]):
-                raw = text.encode()
-                starts, counts, hashes = anchor_runs(np.frombuffer(raw, np.uint8), depth)
-                slot = _slots(hashes, filter_bits).astype(np.int64)
-                again = (bitmap.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
-                ends = (starts + counts + depth - 1)[again].tolist()
-                starts = starts[again]
-                found.append((hashes[again].view(np.int64), [raw[i:j] for i, j in zip(starts.tolist(), ends)], doc, key, starts))
-            if found:
-                times = [len(f[1]) for f in found]
-                yield pd.DataFrame(
-                    {
-                        "anchor": np.concatenate([f[0] for f in found]),
-                        "piece": [piece for f in found for piece in f[1]],
-                        "doc": np.repeat([f[2] for f in found], times),
-                        "text_key": np.repeat([f[3] for f in found], times),
-                        "start": np.concatenate([f[4] for f in found]),
-                    }
-                )
+                held.append(found_in(text, doc, key))
+                n += len(held[-1][1])
+                if n > 50_000:  # keeps a worker's memory small
+                    yield joined()
+                    held, n = [], 0
+        if held:
+            yield joined()
 
     def resolved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
