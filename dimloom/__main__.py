@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from dimloom.jobs.sources import DEFAULT_RUN_DATE, fact_key_filters, source_filters
+from dimloom.jobs.sources import fact_key_filters, source_filters
 from dimloom.plans.refresh import refresh_warehouse
 
 
@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--sources", default=None, help="folder of <name>.parquet sources (default: catalog)")
     refresh.add_argument("--database", required=True, help="target namespace")
     refresh.add_argument("--root", required=True, help="shared folder for the target tables' files")
-    refresh.add_argument("--run-date", default=DEFAULT_RUN_DATE.isoformat(), help="yyyy-MM-dd (trailing filters)")
+    refresh.add_argument("--run-date", default=dt.date.today().isoformat(), help="yyyy-MM-dd (trailing filters; default: today)")
     refresh.add_argument("--no-filters", action="store_true", help="read whole sources")
     args = parser.parse_args(argv)
 

@@ -18,15 +18,31 @@ _OUTCOME = "outcome"
 
 
 def split_by_rules(spark: SparkSession, df: DataFrame, rules, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``df`` tagged by ``rules`` under ``folder``; return (clean, quarantined) as stored."""
+    """Write ``df`` split by ``rules`` under ``folder``; return (clean, quarantined) as stored.
+
+    The clean files lie in ``clean_folder(folder)`` and hold exactly the columns
+    of ``df``, without helper columns named ``__...``.
+    """
     tagged = tag_first_failure(df, rules).withColumn(
         _OUTCOME, F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    tagged.write.mode("errorifexists").partitionBy(_OUTCOME).parquet(folder)
-    stored = spark.read.parquet(folder)
-    clean = stored.where(F.col(_OUTCOME) == "clean").drop(_OUTCOME, "reason")
-    quarantined = stored.where(F.col(_OUTCOME) == "quarantine").drop(_OUTCOME)
-    return clean, quarantined
+    columns = [c for c in df.columns if not c.startswith("__")]
+    written = tagged.select(*columns, _OUTCOME, F.coalesce("reason", F.lit("none")).alias("reason"))
+    written.write.mode("errorifexists").partitionBy(_OUTCOME, "reason").parquet(folder)
+    schema = df.select(*columns).schema
+    clean = spark.read.schema(schema).parquet(clean_folder(folder)) if written_clean(spark, folder) else None
+    quarantined = spark.read.schema(written.schema).parquet(folder).where(F.col(_OUTCOME) == "quarantine").drop(_OUTCOME)
+    return spark.createDataFrame([], schema) if clean is None else clean, quarantined
+
+
+def clean_folder(folder: str) -> str:
+    """Where :func:`split_by_rules` stores the rows that break no rule."""
+    return f"{folder}/{_OUTCOME}=clean/reason=none"
+
+
+def written_clean(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(clean_folder(folder))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def attendance_rules(known_flag: str = "__known"):

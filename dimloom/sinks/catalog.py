@@ -26,6 +26,40 @@ def new_location(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
 
 
+def _record_path(spark: SparkSession, root: str, table: str):
+    """The file under ``root`` that names the current folder of ``table``, and its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{folder_name(table)}/current.txt")
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def folder_name(table: str) -> str:
+    """The folder under the root that holds all versions of ``table``."""
+    return table.replace("`", "").replace(".", "_")
+
+
+def record_location(spark: SparkSession, root: str, table: str, location: str) -> None:
+    """Note under ``root`` which folder ``table`` reads from, so that a new catalog can find it."""
+    path, files = _record_path(spark, root, table)
+    out = files.create(path, True)
+    out.write(bytearray(location.encode()))
+    out.close()
+
+
+def recorded_location(spark: SparkSession, root: str, table: str) -> str | None:
+    """The folder last noted for ``table`` under ``root``, if any."""
+    path, files = _record_path(spark, root, table)
+    if not files.exists(path):
+        return None
+    return spark.read.text(path.toString(), wholetext=True).first()[0]
+
+
+def switch_table(spark: SparkSession, table: str, location: str, root: str) -> None:
+    """Make ``table`` read from ``location``, in this catalog and in later ones."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {table}")
+    record_location(spark, root, table, location)
+
+
 def create_target_tables(
     spark: SparkSession,
     database: str,
@@ -38,6 +72,9 @@ def create_target_tables(
     Parquet under ``root``, or complete ``CREATE TABLE IF NOT EXISTS`` text,
     run as given. Entries without one are skipped; an empty mapping only
     logs a warning.
+
+    A table that this catalog doesn't know but that has files under ``root``
+    from an earlier session is registered with those files and not created.
     """
     if not schemas:
         log.warning("no target tables to create")
@@ -55,8 +92,12 @@ def create_target_tables(
             created.append(name)
             continue
         cols = ", ".join(f"`{c}` {t}" for c, t in columns.items())
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet LOCATION '{new_location(root, name)}'")
-        created.append(name)
+        known = recorded_location(spark, root, full)
+        location = known or new_location(root, folder_name(full))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet LOCATION '{location}'")
+        if known is None:
+            record_location(spark, root, full, location)
+            created.append(name)
     return created
 
 

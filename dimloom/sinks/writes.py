@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.dedup import keep_first
-from dimloom.sinks.catalog import new_location
+from dimloom.sinks.catalog import folder_name, new_location, switch_table
 
 
 def _without_keys_of(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,13 +35,12 @@ def _without_keys_of(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 def replace_table(spark: SparkSession, table: str, df: DataFrame, root: str, rows_per_file: int | None = None) -> str:
     """Write ``df`` to a new folder under ``root`` and switch ``table`` to it; return the folder."""
     target_cols = spark.table(table).columns
-    location = new_location(root, table.replace("`", "").replace(".", "_"))
+    location = new_location(root, folder_name(table))
     writer = df.select(*target_cols).write.mode("errorifexists")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {table}")
+    switch_table(spark, table, location, root)
     return location
 
 
@@ -117,15 +116,14 @@ def upsert_table(
     joined, metric_cols, merged_cols = _merge(target, batch, keys)
     observation = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
     merged = joined.observe(observation, *metric_cols).select(*merged_cols)
-    location = new_location(root, table.replace("`", "").replace(".", "_"))
+    location = new_location(root, folder_name(table))
     merged.write.mode("errorifexists").parquet(location)
     metrics = {k: int(v) for k, v in observation.get.items()}
     metrics["rows_after"] = metrics["inserted"] + metrics["updated"] + metrics["unchanged_in_batch"] + metrics["untouched"]
     if metrics["inserted"] == 0 and metrics["updated"] == 0:
         _remove_own_folder(spark, location)
         return metrics
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {table}")
+    switch_table(spark, table, location, root)
     return metrics
 
 

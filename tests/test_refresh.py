@@ -3,7 +3,9 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from dimloom.jobs.quality import clean_folder, split_by_rules
 from dimloom.jobs.sources import fact_key_filters, source_filters
 from dimloom.plans.refresh import refresh_warehouse
 from dimloom.plans.warehouse import WAREHOUSE_SCHEMAS
@@ -56,3 +58,14 @@ def test_restart_after_a_failed_load_converges(spark):
     refresh_warehouse(spark, data_dir("sf0.001"), database, root)
     refresh_warehouse(spark, data_dir("sf0.001"), clean_db, clean_root)
     assert stored(spark, database) == stored(spark, clean_db)
+
+
+def test_clean_and_quarantined_rows_are_the_input(spark, tmp_path):
+    rows = [(1, 10.0), (2, None), (3, -1.0), (4, 8.0)]
+    df = spark.createDataFrame(rows, "id long, hours double").withColumn("__known", F.col("id"))
+    rules = [("null_hours", F.col("hours").isNull()), ("negative_hours", F.col("hours") < 0)]
+    folder = str(tmp_path / "split")
+    clean, quarantined = split_by_rules(spark, df, rules, folder)
+    assert spark.read.parquet(clean_folder(folder)).columns == ["id", "hours"]
+    assert sorted(map(tuple, clean.union(quarantined.drop("reason")).collect())) == rows
+    assert {r["id"]: r["reason"] for r in quarantined.collect()} == {2: "null_hours", 3: "negative_hours"}
