@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.common import hash_bitmap, in_bitmap, stored
+from dimloom.llm.common import hash_bitmap, in_bitmap, small_batches, stored
 
 _GRAM = 16
 _PIECE_BITS = 20
@@ -282,14 +282,15 @@ def drop_repeated_bytes(docs: DataFrame, depth: int = 50, filter_bits: int = 29)
             unions = [merge_spans(np.stack(pair, axis=1)) for pair in zip(batch["low"], batch["high"])]
             yield batch.assign(low=[u[:, 0] for u in unions], high=[u[:, 1] for u in unions])
 
-    spans = stored(
-        repeated_spans(docs, depth, filter_bits)
-        .groupBy("doc", "text_key")
-        .agg(F.collect_list(F.struct("low", "high")).alias("found"))
-        .select("doc", "text_key", F.col("found.low").alias("low"), F.col("found.high").alias("high"))
-        .mapInPandas(merged, "doc long, text_key int, low array<int>, high array<int>"),
-        "spans",
-    )
+    with small_batches(docs.sparkSession):
+        spans = stored(
+            repeated_spans(docs, depth, filter_bits)
+            .groupBy("doc", "text_key")
+            .agg(F.collect_list(F.struct("low", "high")).alias("found"))
+            .select("doc", "text_key", F.col("found.low").alias("low"), F.col("found.high").alias("high"))
+            .mapInPandas(merged, "doc long, text_key int, low array<int>, high array<int>"),
+            "spans",
+        )
     touched = docs.sparkSession.sparkContext.broadcast(
         hash_bitmap(spans.select(F.xxhash64("doc", "text_key").alias("hash")), "hash")
     )
@@ -303,7 +304,7 @@ def drop_repeated_bytes(docs: DataFrame, depth: int = 50, filter_bits: int = 29)
         return choose
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[i : i + 500] for whole in batches for i in range(0, len(whole), 500)):
             rows = []
             for text, low, high in zip(batch["text"], batch["low"], batch["high"]):
                 raw = (text or "").encode()
