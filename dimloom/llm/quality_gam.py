@@ -48,7 +48,10 @@ def features(text: str | None) -> tuple[float, ...]:
     lines = [line for line in raw.split(b"\n") if line.strip()]
     counts = Counter(words)
     windows = max(1, n - 2)
-    share = lambda chars: (size - len(raw.translate(None, chars))) / size
+
+    def share(chars: bytes) -> float:
+        return (size - len(raw.translate(None, chars))) / size
+
     return (
         float(np.log1p(n)),
         sum(map(len, words)) / n,
@@ -117,8 +120,7 @@ def _tree(gradient: np.ndarray, weight: np.ndarray, leaves: int) -> np.ndarray:
 
 def _table(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """As :func:`_tree` for two features: one cut on either axis, so up to four leaves."""
-    total = lambda x: np.pad(x.cumsum(0).cumsum(1), ((1, 0), (1, 0)))
-    g, w = total(gradient), total(weight)
+    g, w = (np.pad(x.cumsum(0).cumsum(1), ((1, 0), (1, 0))) for x in (gradient, weight))
     rows, columns = gradient.shape
     best, chosen = -1.0, None
     for i in range(1, rows):
@@ -148,14 +150,21 @@ def fit(
 ) -> AdditiveModel:
     """Boost the tables on logistic loss. With no rows or one class, every score is the smoothed base rate."""
     count = values.shape[1]
-    edges = lambda f, n: np.unique(np.quantile(values[:, f], np.linspace(0, 1, n + 1)[1:-1])) if len(values) else np.empty(0)
+
+    def edges(f: int, n: int) -> np.ndarray:
+        return np.unique(np.quantile(values[:, f], np.linspace(0, 1, n + 1)[1:-1])) if len(values) else np.empty(0)
+
     cuts, coarse = [edges(f, bins) for f in range(count)], [edges(f, 8) for f in range(count)]
     base = (labels.sum() + 1) / (len(labels) + 2)
     model = AdditiveModel(float(np.log(base / (1 - base))), cuts, [np.zeros(len(c) + 1) for c in cuts], coarse, {})
     if len(np.unique(labels)) < 2:
         return model
     total = np.full(len(labels), model.intercept)
-    slopes = lambda: ((labels - (p := 1 / (1 + np.exp(-total)))), p * (1 - p))
+
+    def slopes() -> tuple[np.ndarray, np.ndarray]:
+        p = 1 / (1 + np.exp(-total))
+        return labels - p, p * (1 - p)
+
     binned = [np.searchsorted(c, values[:, f], side="right") for f, c in enumerate(cuts)]
     for _ in range(rounds):
         for f, table in enumerate(model.tables):

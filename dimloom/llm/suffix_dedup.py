@@ -99,7 +99,10 @@ def repeated_anchors(docs: DataFrame, depth: int, filter_bits: int) -> np.ndarra
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bucket, seen = None, np.empty(0, np.uint8)
-        done = lambda: pd.DataFrame({"bucket": [bucket], "bits": [np.packbits(seen > 1).tobytes()]})
+
+        def done() -> pd.DataFrame:
+            return pd.DataFrame({"bucket": [bucket], "bits": [np.packbits(seen > 1).tobytes()]})
+
         for batch in batches:
             for at, once, blob in zip(batch["bucket"], batch["once"], batch["slots"]):
                 if at != bucket:

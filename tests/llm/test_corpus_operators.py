@@ -29,7 +29,10 @@ SCHEMA = "doc_id long, text string, lang string, source string, size string, len
 def made_up_texts():
     """Random words with copies, near copies, shared passages, blank and missing texts."""
     rng = random.Random(5)
-    some = lambda n: " ".join(rng.choice("ab cd éf Gh ij kl mn op qr st uv wx".split()) + rng.choice("abcxyz") for _ in range(n))
+
+    def some(n: int) -> str:
+        return " ".join(rng.choice("ab cd éf Gh ij kl mn op qr st uv wx".split()) + rng.choice("abcxyz") for _ in range(n))
+
     passage, base = some(30), some(80).split()
     texts = [None, "", " \n\t ", "one", "three short words", passage, "x" * 3000 + " " + some(40)]
     texts += [f"{some(20)}\n{passage}\n{some(5)}" for _ in range(6)]
