@@ -10,15 +10,15 @@ from dimloom.functions._col import ColumnOrName, as_col
 
 # A date is accepted only as yyyy-MM-dd at the start of the text, optionally
 # followed by a space or a 'T' and a time of day.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?( ?(Z|UTC|[+-][0-9]{2}(:?[0-9]{2})?))?)?$"
 
 
 def parse_date_text(c: ColumnOrName) -> Column:
     """Strict text-to-date: a valid calendar date yyyy-MM-dd, else NULL.
 
     ``2019-05-01 00:00:00`` and ``2019-05-01T08:00`` give 2019-05-01;
-    ``31/12/1985``, ``19851231``, ``1987-02-30``, ``tbd`` and empty text
-    give NULL. Never raises, whatever the ANSI setting.
+    ``31/12/1985``, ``19851231``, ``1987-02-30``, ``2019-05-01 tbd``, ``tbd``
+    and empty text give NULL. Never raises, whatever the ANSI setting.
     """
     text = as_col(c)
     return F.when(

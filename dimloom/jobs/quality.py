@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.jobs._io import read
-from dimloom.operators import broadcast_checked, tag_first_failure
+from dimloom.operators import join_salted, tag_first_failure
 from dimloom.session import run_folder
 
 _OUTCOME = "outcome"
@@ -61,8 +61,8 @@ def attendance_rules(known_flag: str = "__known"):
 def attendance_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined attendance rows with the first rule each breaks; clean rows stored apart."""
     att = read(spark, source_dir, "attendance")
-    known = read(spark, source_dir, "employees").select(F.col("employee_id").alias("__known")).distinct()
-    flagged = att.join(broadcast_checked(known), F.col("employee_id") == F.col("__known"), "left")
+    known = read(spark, source_dir, "employees").select("employee_id").distinct().withColumn("__known", F.lit(True))
+    flagged = join_salted(att, known, ["employee_id"], "left", hot_fraction=0.01).select(*att.columns, "__known")
     _, quarantined = split_by_rules(spark, flagged, attendance_rules(), run_folder(spark, "attendance_quarantine"))
     return quarantined.select("attendance_id", "employee_id", "work_date", "hours_worked", "loaded_at", "reason")
 

@@ -13,6 +13,8 @@ skewed and must not be shuffled at all.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,7 +130,8 @@ def join_salted(
     their own columns (repeatable on retry) and ``right`` is replicated once
     per salt. With ``hot_fraction`` only the keys holding more than that
     share of ``left``'s rows are salted and replicated; every other key
-    joins as usual, so the right side is not multiplied as a whole.
+    joins as usual, so the right side is not multiplied as a whole. Rows with
+    a NULL key match nothing, so they are always spread.
 
     The result has exactly the rows of the plain join for inner, left,
     semi and anti joins; right outer is run with the sides swapped and full
@@ -152,9 +155,10 @@ def join_salted(
     else:
         hot = hot_keys(left, on, hot_fraction).withColumn("__hot", F.lit(True))
         flagged_left = left.join(F.broadcast(hot), on, "left")
-        salted_left = flagged_left.withColumn(_SALT, F.when(F.col("__hot"), spread).otherwise(F.lit(0))).drop(
-            "__hot"
-        )
+        keyless = reduce(or_, [F.col(c).isNull() for c in on])
+        salted_left = flagged_left.withColumn(
+            _SALT, F.when(F.col("__hot") | keyless, spread).otherwise(F.lit(0))
+        ).drop("__hot")
         flagged_right = right.join(F.broadcast(hot), on, "left")
         replicated = flagged_right.withColumn(
             _SALT, F.explode(F.when(F.col("__hot"), all_salts).otherwise(F.array(F.lit(0))))

@@ -28,7 +28,7 @@ from dimloom.functions import (
 )
 from dimloom.operators.asof import attach_latest_in_effect, join_asof_latest
 from dimloom.operators.joins import join_hash_expression
-from dimloom.sources.tables import empty_source
+from dimloom.sources.tables import SOURCE_COLUMNS, empty_source, fill_missing_columns
 
 # Column names and types of the seven targets.
 WAREHOUSE_SCHEMAS: dict[str, dict[str, str]] = {
@@ -211,7 +211,12 @@ def attendance_days(attendance: DataFrame) -> DataFrame:
 
 
 def leave_days(leave_records: DataFrame) -> DataFrame:
-    """Leave reduced to the largest readable hours per (employee_id, day)."""
+    """Leave reduced to the largest readable hours per (employee_id, day).
+
+    Columns that the source lacks count as NULL: without ``leave_hours`` there
+    is no leave to add, and the fact is still built.
+    """
+    leave_records = fill_missing_columns(leave_records, SOURCE_COLUMNS["leave_records"])
     return (
         leave_records.select(
             "employee_id",

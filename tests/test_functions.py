@@ -24,6 +24,12 @@ def one_col(spark, values, ddl="v string"):
     return spark.createDataFrame([(v,) for v in values], ddl)
 
 
+def test_only_a_time_may_follow_a_date(spark):
+    values = ["2019-05-01 08:00", "2019-05-01T08:00:00.5Z", "2019-05-01 tbd", "2019-05-01 ", "2019-05-01T"]
+    days = [r.d for r in one_col(spark, values).select(parse_date_text("v").alias("d")).collect()]
+    assert [d is not None for d in days] == [True, True, False, False, False]
+
+
 def test_hash_key_of_id_text_and_null(spark):
     rows = one_col(spark, [1, None], "v bigint").select(hash_key("v").alias("h")).collect()
     assert rows[0].h == "6b86b273ff34fce19d6b804eff5a3f5747ada4eaa22f1d49c01e52ddb7875b4b"

@@ -55,6 +55,22 @@ def test_salted_join_equals_plain_join(spark, how, buckets):
     assert rows(hot_only.select(*plain.columns)) == rows(plain)
 
 
+def test_salted_join_spreads_rows_without_a_key(spark):
+    left = spark.range(400).select(F.when(F.col("id") < 20, F.col("id")).alias("k"), F.col("id").alias("i"))
+    right = spark.range(20).select(F.col("id").alias("k"), F.lit("v").alias("v"))
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in zip(names, ("-1", "false", "16")):
+            spark.conf.set(name, value)
+        joined = join_salted(left, right, ["k"], "left", hot_fraction=0.5)
+        parts = joined.where("k is null").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(parts) > 2 and sum(r["count"] for r in parts) == 380
+
+
 def test_hot_keys_are_bounded_by_fraction(spark):
     from dimloom.operators import hot_keys
 

@@ -24,3 +24,10 @@ def test_hash_grain_keeps_every_known_natural_row(spark):
     hashed = set(rows(plans.fact_employee_work(*args)))
     natural = plans.fact_employee_work(*args, grain="natural").where("employee_hk IS NOT NULL").drop("employee_id")
     assert set(rows(natural)) <= hashed
+
+
+def test_leave_without_hours_adds_no_leave(spark):
+    folder = data_dir("odd")
+    src = {n: read_source(spark, folder, n) for n in ("attendance", "employees", "leave_records")}
+    bare = plans.fact_employee_work(src["attendance"], src["employees"], src["leave_records"].drop("leave_hours"))
+    assert rows(bare) == rows(plans.fact_employee_work(src["attendance"], src["employees"]))
