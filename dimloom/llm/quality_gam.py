@@ -220,9 +220,9 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 20_000
         labelled.select("doc_id", "__label", measured("text").alias("__values"))
         .groupBy("doc_id")
         .agg(F.min(F.struct("__values", "__label")).alias("row"))
-        .orderBy("doc_id")
-        .select("row.*")
+        .select("doc_id", "row.*")
         .toPandas()
+        .sort_values("doc_id")
     )
     values = np.array(rows["__values"].tolist(), dtype=float).reshape(-1, len(FEATURES))
     return fit(values, rows["__label"].to_numpy(dtype=float))
