@@ -188,28 +188,35 @@ def _sets(docs: DataFrame, size: int, ids: DataFrame) -> DataFrame:
     return stored(hashed.mapInPandas(gathered, "node long, n int, grams array<int>").dropDuplicates(["node"]), "sets")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b`` only, which in turn hangs under nothing."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    loose = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("n"), F.max("up").alias("up"))
+    return loose.where("up = 1 and n > 1").agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the smallest node it reaches) for every node of ``edges`` (``a``, ``b``).
+    """``node`` and ``component`` (the smallest node it reaches) for the nodes of ``edges`` that reach a smaller one.
 
-    Alternates two steps that hang neighbours under the smallest node near them,
-    until nothing changes. Both are joins and grouped minima, so no node's
-    neighbours are ever gathered in one place.
+    ``edges`` has two columns of nodes. Alternates two steps that hang neighbours
+    under the smallest node near them, until all hang right under their
+    component. Both are joins and grouped minima, so no node's neighbours are
+    ever gathered in one place.
     """
-    edges, before = edges.select("a", "b"), None
-    while True:
-        both = edges.union(edges.select("b", "a")).where("a <> b")
+    one, other = edges.columns
+    edges = edges.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).where("a <> b")
+    while not _settled(edges):
+        both = edges.union(edges.select("b", "a"))
         least = both.groupBy(F.col("a").alias("u")).agg(F.least(F.min("b"), F.first("a")).alias("m"))
         large = both.join(least, F.col("a") == F.col("u")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
-        least = down.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
-        small = down.join(least, F.col("a") == F.col("u")).select("a", "b", "m")
+        least = large.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+        small = large.join(least, F.col("a") == F.col("u")).select("a", "b", "m")
         edges = stored(
             small.select("a", F.col("m").alias("b")).union(small.select("b", "m").where("b <> m")).distinct(), "groups"
         )
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -308,24 +315,21 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     # one partner for each document settles most groups, so few of the other pairs need looking at
     met = _reachable(_met(entries, _block(entries, 1), percent), percent)
     first = stored(met.groupBy("b").agg(F.min("a").alias("a")), "pairs")
-    links = stored(_similar(first, sets_of(_both(first)), percent), "links")
+    grouped = components(stored(_similar(first, sets_of(_both(first)), percent), "links"))
 
-    entries = stored(_split_lists(entries, components(links)), "entries")
+    entries = stored(_split_lists(entries, grouped), "entries")
     rows = _block(entries, block)
     pairs = stored(_reachable(_met(entries, rows, percent), percent, block), "pairs")
     # the rest of the lists that are longer than one block
     entries = stored(_without(entries.where(F.col("members") > block), rows), "entries")
     sets = sets_of(_both(pairs).union(entries.select("node")))
-    links = stored(links.union(_similar(pairs, sets, percent)), "links")
-    while True:
-        grouped = components(links)
-        if entries.isEmpty():
-            break
+    grouped = components(stored(_similar(pairs, sets, percent), "links").union(grouped))
+    while not entries.isEmpty():
         entries = stored(_split_lists(entries, grouped), "entries")
-        block *= 4
+        block *= 16
         rows = _block(entries, block)
         met = _met(entries, rows, percent).select("a", "b").distinct()
-        links = stored(links.union(_similar(met, sets, percent)), "links")
+        grouped = components(stored(_similar(met, sets, percent), "links").union(grouped))
         entries = stored(_without(entries, rows), "entries")
 
     members = nodes.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
