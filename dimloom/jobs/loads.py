@@ -15,6 +15,7 @@ from dimloom import plans
 from dimloom.functions import wall_clock
 from dimloom.jobs._io import read
 from dimloom.jobs.sources import DEFAULT_RUN_DATE, fact_key_filters, source_filters
+from dimloom.operators.audit import overwritten_values
 from dimloom.plans.refresh import refresh_warehouse
 from dimloom.plans.warehouse import TARGET_KEYS, WAREHOUSE_SCHEMAS
 from dimloom.session import run_database, run_folder
@@ -22,6 +23,7 @@ from dimloom.sinks import append_new_keys, append_table, create_target_tables, e
 from dimloom.sinks.writes import merge_metrics
 
 EMPLOYEE_CHANGE_CUTOFF = dt.datetime(2024, 3, 1)
+OVERWRITE_CUTS = (dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 1))
 LOAD_CUTOFF = dt.datetime(2024, 4, 1)
 
 
@@ -40,14 +42,19 @@ def employee_snapshots(spark: SparkSession, source_dir: str, cutoff: dt.datetime
     contact = read(spark, source_dir, "employee_contact")
     before = F.col("updated_at") < wall_clock(cutoff)
     target = plans.dim_employee(employees, personal.where(before), contact.where(before))
-    changed = (
-        personal.where(~before)
-        .select("employee_id")
-        .unionByName(contact.where(~before).select("employee_id"))
-        .distinct()
-    )
-    batch = plans.dim_employee(employees, personal, contact).join(changed, "employee_id", "left_semi")
-    return target, batch
+    return target, employee_batch(employees, personal, contact, cutoff)
+
+
+def employee_batch(
+    employees: DataFrame, personal: DataFrame, contact: DataFrame, since: dt.datetime, until: dt.datetime | None = None
+) -> DataFrame:
+    """The dimension rows, as of ``until``, of the employees with details or a contact updated from ``since`` on."""
+    if until is not None:
+        seen = F.col("updated_at") < wall_clock(until)
+        personal, contact = personal.where(seen), contact.where(seen)
+    updated = personal.select("employee_id", "updated_at").unionByName(contact.select("employee_id", "updated_at"))
+    changed = updated.where(F.col("updated_at") >= wall_clock(since)).select("employee_id").distinct()
+    return plans.dim_employee(employees, personal, contact).join(changed, "employee_id", "left_semi")
 
 
 def dim_employee_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,6 +68,36 @@ def dim_employee_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def dim_employee_overwrites(
+    spark: SparkSession, source_dir: str, cuts: tuple[dt.datetime, ...] = OVERWRITE_CUTS
+) -> DataFrame:
+    """What Type 1 upserts of the employee dimension overwrote: old and new value per load, employee and column.
+
+    The dimension is stored as of the first cut; each cut then loads the
+    employees updated until the next one. Values are written to an audit table
+    before the load overwrites them, so a replayed load adds nothing.
+    """
+    database, root = _namespace(spark, "dim_employee_overwrites")
+    audit_columns = {"load_cut": "date", "employee_hk": "string"} | dict.fromkeys(
+        ("column_name", "old_value", "new_value"), "string"
+    )
+    create_target_tables(
+        spark, database, {"dim_employee": WAREHOUSE_SCHEMAS["dim_employee"], "overwrites": audit_columns}, root
+    )
+    table, audit = qualified(database, "dim_employee"), qualified(database, "overwrites")
+    employees, personal, contact = (
+        read(spark, source_dir, name) for name in ("employees", "employee_personal", "employee_contact")
+    )
+    first, _ = employee_snapshots(spark, source_dir, cuts[0])
+    upsert_table(spark, table, first, TARGET_KEYS["dim_employee"], root)
+    for since, until in zip(cuts, [*cuts[1:], None]):
+        batch = employee_batch(employees, personal, contact, since, until)
+        changes = overwritten_values(spark.table(table), batch, "employee_hk")
+        append_table(spark, audit, changes.withColumn("load_cut", F.lit(since.date())))
+        upsert_table(spark, table, batch, TARGET_KEYS["dim_employee"], root)
+    return spark.table(audit)
+
+
 def dim_employee_merge_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys inserted, updated, unchanged and untouched by the employee upsert."""
     target, batch = employee_snapshots(spark, source_dir)

@@ -19,6 +19,35 @@ DIM_EMPLOYEE_UPSERT_SQL = f"""WITH {_EMPLOYEE_SNAPSHOTS}
 SELECT * FROM old_dim_employee WHERE employee_hk NOT IN (SELECT employee_hk FROM batch)
 UNION ALL SELECT * FROM batch"""
 
+
+def _changed_values(cut: str, stored: str, batch: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT DATE '{cut}' AS load_cut, employee_hk, '{c}' AS column_name,
+       CAST(o.{c} AS VARCHAR) AS old_value, CAST(n.{c} AS VARCHAR) AS new_value
+FROM {stored} o JOIN {batch} n USING (employee_hk) WHERE o.{c} IS DISTINCT FROM n.{c}"""
+        for c in ("first_name", "last_name", "gender", "birth_date", "email")
+    )
+
+
+DIM_EMPLOYEE_OVERWRITES_SQL = f"""WITH
+updated AS (SELECT employee_id, updated_at FROM employee_personal
+            UNION ALL SELECT employee_id, updated_at FROM employee_contact),
+per_march AS (SELECT * FROM employee_personal WHERE updated_at < TIMESTAMP '2024-03-01'),
+con_march AS (SELECT * FROM employee_contact WHERE updated_at < TIMESTAMP '2024-03-01'),
+per_may AS (SELECT * FROM employee_personal WHERE updated_at < TIMESTAMP '2024-05-01'),
+con_may AS (SELECT * FROM employee_contact WHERE updated_at < TIMESTAMP '2024-05-01'),
+{dim_employee_cte('per_march', 'con_march', 'march_')},
+{dim_employee_cte('per_may', 'con_may', 'may_')},
+{dim_employee_cte(p='last_')},
+first_batch AS (SELECT * FROM may_dim_employee WHERE employee_id IN (
+  SELECT employee_id FROM updated WHERE updated_at >= TIMESTAMP '2024-03-01' AND updated_at < TIMESTAMP '2024-05-01')),
+second_batch AS (SELECT * FROM last_dim_employee WHERE employee_id IN (
+  SELECT employee_id FROM updated WHERE updated_at >= TIMESTAMP '2024-05-01')),
+loaded AS (SELECT * FROM march_dim_employee WHERE employee_hk NOT IN (SELECT employee_hk FROM first_batch)
+           UNION ALL SELECT * FROM first_batch)
+{_changed_values('2024-03-01', 'march_dim_employee', 'first_batch')}
+UNION ALL {_changed_values('2024-05-01', 'loaded', 'second_batch')}"""
+
 DIM_EMPLOYEE_MERGE_METRICS_SQL = f"""WITH {_EMPLOYEE_SNAPSHOTS},
 j AS (
   SELECT t.employee_hk AS t_key, b.employee_hk AS b_key,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimloom import plans
@@ -14,7 +16,7 @@ from dimloom.functions import (
     parse_decimal_text,
 )
 from dimloom.jobs._io import read
-from dimloom.jobs.joins import org_keys
+from dimloom.jobs.joins import department_keys, org_keys
 from dimloom.jobs.warehouse import fact_employee_work
 from dimloom.operators import interval_islands, overlapping_pairs
 
@@ -182,6 +184,50 @@ def headcount_by_department_location(spark: SparkSession, source_dir: str) -> Da
     )
 
 
+def workforce_monthly_snapshot(
+    spark: SparkSession, source_dir: str, last_month: dt.date = dt.date(2024, 6, 1)
+) -> DataFrame:
+    """Headcount at month end, hires and leavers per month and department, for turnover reporting.
+
+    Employees without a hire date, or who left before it, are left out. Hires
+    and leavers are counted per month first; headcounts are their running
+    difference, carried over months without changes. Months in which all three
+    are 0 have no row.
+    """
+    departments = read(spark, source_dir, "departments")
+    staff = department_keys(read(spark, source_dir, "employees"), departments).where(
+        "hire_date is not null and (termination_date is null or termination_date >= hire_date)"
+    )
+    moves = F.array(
+        F.struct(month_start("hire_date").alias("start"), F.lit(1).alias("hired"), F.lit(0).alias("left")),
+        F.struct(month_start("termination_date").alias("start"), F.lit(0).alias("hired"), F.lit(1).alias("left")),
+    )
+    monthly = (
+        staff.select("department_hk", F.inline(moves))
+        .where(F.col("start") <= F.lit(last_month))
+        .groupBy("department_hk", "start")
+        .agg(F.sum("hired").alias("hires"), F.sum("left").alias("leavers"))
+    )
+    in_order = Window.partitionBy("department_hk").orderBy("start")
+    last = F.coalesce(F.add_months(F.lead("start").over(in_order), -1), F.lit(last_month))
+    carried = monthly.withColumns(
+        {"headcount": F.sum(F.col("hires") - F.col("leavers")).over(in_order), "last": last}
+    ).withColumn("month", F.explode(F.expr("sequence(start, last, interval 1 month)")))
+    moved = F.col("month") == F.col("start")
+    return (
+        carried.where(moved | (F.col("headcount") > 0))
+        .join(plans.dim_department(departments), "department_hk", "left")
+        .select(
+            "month",
+            "department_hk",
+            "department_name",
+            "headcount",
+            F.when(moved, F.col("hires")).otherwise(0).alias("hires"),
+            F.when(moved, F.col("leavers")).otherwise(0).alias("leavers"),
+        )
+    )
+
+
 def employee_monthly_work_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days attended, hours, leave and distinct jobs per employee and month."""
     fact = fact_employee_work(spark, source_dir)

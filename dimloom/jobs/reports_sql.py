@@ -97,6 +97,26 @@ c AS (
 SELECT c.department_hk, c.location_hk, dd.department_name, dl.city, c.employees, c.active
 FROM c LEFT JOIN dd ON dd.department_hk = c.department_hk LEFT JOIN dl ON dl.location_hk = c.location_hk"""
 
+WORKFORCE_MONTHLY_SNAPSHOT_SQL = f"""WITH
+e AS (
+  SELECT {hk('d.department_id')} AS department_hk, hire_date, termination_date
+  FROM employees e LEFT JOIN (SELECT DISTINCT department_id FROM departments) d ON d.department_id = e.department_id
+  WHERE hire_date IS NOT NULL AND (termination_date IS NULL OR termination_date >= hire_date)),
+dd AS (SELECT {hk('department_id')} AS department_hk, max({trim_spaces('department_name')}) AS department_name
+       FROM departments GROUP BY department_id),
+months AS (
+  SELECT CAST(m AS DATE) AS month, CAST(m + INTERVAL 1 MONTH AS DATE) AS next
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(hire_date)), TIMESTAMP '2024-06-01', INTERVAL 1 MONTH)) AS m
+        FROM e)),
+c AS (
+  SELECT month, department_hk,
+         count(*) FILTER (WHERE hire_date < next AND (termination_date IS NULL OR termination_date >= next)) AS headcount,
+         count(*) FILTER (WHERE hire_date >= month AND hire_date < next) AS hires,
+         count(*) FILTER (WHERE termination_date >= month AND termination_date < next) AS leavers
+  FROM months CROSS JOIN e GROUP BY 1, 2)
+SELECT month, c.department_hk, department_name, headcount, hires, leavers
+FROM c LEFT JOIN dd ON dd.department_hk = c.department_hk WHERE headcount + hires + leavers > 0"""
+
 EMPLOYEE_MONTHLY_WORK_SUMMARY_SQL = f"""WITH {work_fact_cte()}
 SELECT employee_hk, CAST(date_trunc('month', work_date) AS DATE) AS month, count(*) AS days,
        CAST(sum(hours_worked) AS DECIMAL(20,2)) AS hours_worked, CAST(sum(leave_hours) AS DECIMAL(20,2)) AS leave_hours,

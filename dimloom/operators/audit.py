@@ -24,3 +24,24 @@ def audit_row_counts(tables: Mapping[str, DataFrame], name_col: str = "table_nam
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def overwritten_values(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """What an upsert of ``batch`` will overwrite: ``key``, ``column_name``, ``old_value``, ``new_value``.
+
+    One row per stored key and column whose value differs, NULLs being equal to
+    each other. Values are text. Keys that are new to ``stored`` give no rows.
+    """
+    values = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col(f"old.{name}").cast("string").alias("old_value"),
+                F.col(f"new.{name}").cast("string").alias("new_value"),
+            )
+            for name in stored.columns
+            if name != key
+        ]
+    )
+    both = stored.alias("old").join(batch.alias("new"), key)
+    return both.select(key, F.inline(values)).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
