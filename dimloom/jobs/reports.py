@@ -19,6 +19,7 @@ from dimloom.jobs._io import read
 from dimloom.jobs.joins import department_keys, org_keys
 from dimloom.jobs.warehouse import fact_employee_work
 from dimloom.operators import interval_islands, overlapping_pairs
+from dimloom.plans.warehouse import attendance_days
 
 TRAILING_REFRESH_DAYS = 35
 
@@ -256,6 +257,53 @@ def payroll_totals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 DISTINCT_RSD = 0.01
 
 
+def labour_cost_by_department_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross pay, hours worked by those paid, and cost per hour, per month, department and currency.
+
+    Pay and attendance are each reduced to one row per employee and month (and
+    currency) before they meet, so a busy account is no hot key in the join and
+    nobody's hours count twice in a group.
+    """
+    departments = read(spark, source_dir, "departments")
+    paid = (
+        plans.payroll_latest(read(spark, source_dir, "payroll_transactions"))
+        .groupBy("employee_id", month_start("pay_period_end").alias("month"), "currency")
+        .agg(F.sum("gross_pay").alias("gross_pay"))
+    )
+    worked = (
+        attendance_days(read(spark, source_dir, "attendance"))
+        .groupBy("employee_id", month_start("work_date").alias("month"))
+        .agg(F.sum("hours_worked").alias("hours_worked"))
+    )
+    staff = (
+        department_keys(read(spark, source_dir, "employees"), departments)
+        .groupBy("employee_id")
+        .agg(F.max("department_hk").alias("department_hk"))
+    )
+    hours = F.col("hours_worked").cast("double")
+    return (
+        paid.join(worked, ["employee_id", "month"], "left")
+        .join(staff, "employee_id", "left")
+        .groupBy("month", "department_hk", "currency")
+        .agg(
+            F.count_distinct("employee_id").alias("employees"),
+            F.sum("gross_pay").cast("decimal(22,2)").alias("gross_pay"),
+            F.sum("hours_worked").cast("decimal(20,2)").alias("hours_worked"),
+        )
+        .join(plans.dim_department(departments), "department_hk", "left")
+        .select(
+            "month",
+            "department_hk",
+            "currency",
+            "department_name",
+            "employees",
+            "gross_pay",
+            "hours_worked",
+            F.when(hours != 0, F.col("gross_pay").cast("double") / hours).alias("cost_per_hour"),
+        )
+    )
+
+
 def approx_distinct_employees_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact rows and approximate distinct employees per attended day (mergeable sketch)."""
     att = read(spark, source_dir, "attendance").select(F.to_date("work_date").alias("day"), "employee_id")

@@ -1,6 +1,15 @@
 """DuckDB SQL for the report jobs, over views named as the raw sources."""
 
-from dimloom.jobs.sql_fragments import hk, initcap, iso_date, plain_decimal, round_double, trim_spaces, work_fact_cte
+from dimloom.jobs.sql_fragments import (
+    hk,
+    initcap,
+    iso_date,
+    payroll_latest_cte,
+    plain_decimal,
+    round_double,
+    trim_spaces,
+    work_fact_cte,
+)
 
 ATTENDANCE_LATE_ARRIVALS_SQL = """SELECT * FROM (
   SELECT attendance_id, employee_id, work_date, loaded_at,
@@ -123,19 +132,38 @@ SELECT employee_hk, CAST(date_trunc('month', work_date) AS DATE) AS month, count
        count(DISTINCT job_hk) AS jobs
 FROM fact GROUP BY 1, 2"""
 
-PAYROLL_TOTALS_BY_MONTH_SQL = """WITH {ctes}
+PAYROLL_TOTALS_BY_MONTH_SQL = f"""WITH {payroll_latest_cte()}
 SELECT pay_period_end, currency, count(*) AS lines, CAST(sum(gross_pay) AS DECIMAL(22,2)) AS gross_pay,
        CAST(sum(tax_amount) AS DECIMAL(22,2)) AS tax_amount, CAST(sum(net_pay) AS DECIMAL(22,2)) AS net_pay
 FROM payroll_latest GROUP BY 1, 2"""
 
-
-def _payroll_totals() -> str:
-    from dimloom.jobs.sql_fragments import payroll_latest_cte
-
-    return PAYROLL_TOTALS_BY_MONTH_SQL.format(ctes=payroll_latest_cte())
-
-
-PAYROLL_TOTALS_BY_MONTH_SQL = _payroll_totals()
+LABOUR_COST_BY_DEPARTMENT_MONTH_SQL = f"""WITH {payroll_latest_cte()},
+staff AS (
+  SELECT e.employee_id, max({hk('d.department_id')}) AS department_hk
+  FROM employees e LEFT JOIN departments d ON d.department_id = e.department_id GROUP BY 1),
+dd AS (SELECT {hk('department_id')} AS department_hk, max({trim_spaces('department_name')}) AS department_name
+       FROM departments GROUP BY department_id),
+lines AS (
+  SELECT CAST(date_trunc('month', p.pay_period_end) AS DATE) AS month, s.department_hk, p.currency, p.employee_id, p.gross_pay
+  FROM payroll_latest p LEFT JOIN staff s ON s.employee_id = p.employee_id),
+days AS (
+  SELECT employee_id, CAST(work_date AS DATE) AS day, max({round_double('hours_worked')}) AS hours
+  FROM attendance GROUP BY 1, 2),
+pay AS (
+  SELECT month, department_hk, currency, count(DISTINCT employee_id) AS employees, sum(gross_pay) AS gross_pay
+  FROM lines GROUP BY 1, 2, 3),
+work AS (
+  SELECT l.month, l.department_hk, l.currency, sum(hours) AS hours
+  FROM (SELECT DISTINCT month, department_hk, currency, employee_id FROM lines) l
+  JOIN days d ON d.employee_id = l.employee_id AND date_trunc('month', d.day) = l.month
+  GROUP BY 1, 2, 3)
+SELECT p.month, p.department_hk, p.currency, dd.department_name, p.employees,
+       CAST(p.gross_pay AS DECIMAL(22,2)) AS gross_pay, CAST(w.hours AS DECIMAL(20,2)) AS hours_worked,
+       CASE WHEN w.hours <> 0 THEN CAST(p.gross_pay AS DOUBLE) / CAST(w.hours AS DOUBLE) END AS cost_per_hour
+FROM pay p
+LEFT JOIN work w ON w.month = p.month AND w.department_hk IS NOT DISTINCT FROM p.department_hk
+                AND w.currency IS NOT DISTINCT FROM p.currency
+LEFT JOIN dd ON dd.department_hk = p.department_hk"""
 
 WORK_FACT_SPLIT_SHIFT_HOURS_SQL = f"""WITH records AS (
   SELECT DISTINCT attendance_id, employee_id, work_date, hours_worked, source_system FROM attendance),

@@ -25,6 +25,10 @@ from dimloom.jobs import (
 from oracle import assert_same_rows, data_dir
 
 CASES = {
+    "labour_cost_by_department_month": (
+        reports.labour_cost_by_department_month,
+        reports_sql.LABOUR_COST_BY_DEPARTMENT_MONTH_SQL,
+    ),
     "workforce_monthly_snapshot": (reports.workforce_monthly_snapshot, reports_sql.WORKFORCE_MONTHLY_SNAPSHOT_SQL),
     "dim_employee_overwrites": (loads.dim_employee_overwrites, loads_sql.DIM_EMPLOYEE_OVERWRITES_SQL),
     "fact_employee_work": (warehouse.fact_employee_work, warehouse_sql.FACT_EMPLOYEE_WORK_SQL),
