@@ -9,8 +9,6 @@ from dimloom.llm.common import running_total, shuffled, slices_for, stored, word
 
 #: Fractional part of the golden ratio: its multiples fill [0, 1) evenly at every length.
 GOLDEN = 0.6180339887498949
-#: Cells that cut [0, 1), so that a slot finds its source by an equality join.
-CELLS = 4096
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -39,43 +37,41 @@ def share_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     return levelled.withColumn("target", F.least(cap, F.coalesce(level * F.col("weight"), cap))).drop("__level", "__open")
 
 
-def schedule(sources: DataFrame, block: int, slots: int, most: int) -> DataFrame:
-    """The training order: ``slot``, its ``source`` and which ``block`` of that source it takes.
+def schedule(sources: DataFrame, block: int) -> DataFrame:
+    """The training order: each slot's ``place`` in [0, 1), its ``source``, and the ``block`` of it that it takes.
 
-    Slot ``i`` stands at the fractional part of ``i`` golden ratios. The targets
-    cut [0, 1) into one interval per source, so every stretch of the schedule
-    holds the sources near their shares. A source's slots take its blocks in
-    turn, starting over after the last; a slot that would take a block more than
-    ``most`` times stays empty.
+    A source's slots take its blocks in turn, starting over after the last, until
+    they hold its target to the word: ``words`` says how many words from the
+    block's start on the slot takes, which is less than the block only in the
+    last slot. The slots of a source lie evenly in [0, 1), and sources are
+    shifted against each other by golden ratios, so every stretch of the
+    schedule holds the sources near their shares.
     """
-    everything = Window.partitionBy(F.lit(1))
-    upto = everything.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    high = F.sum("target").over(upto) / F.sum("target").over(everything)
-    intervals = (
-        sources.where("target > 0")
-        .withColumn("__high", high)
-        .withColumn("__low", F.coalesce(F.lag("__high").over(everything.orderBy("__high")), F.lit(0.0)))
+    number = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.col("source").asc_nulls_last()))
+    blocks, rest = F.ceil(F.col("source_size") / block), F.col("__words") % F.col("source_size")
+    rounds = F.floor(F.col("__words") / F.col("source_size"))
+    slots = (
+        sources.withColumn("__shift", number * GOLDEN % 1.0)
+        .withColumn("__words", F.round("target").cast("long"))
+        .where("__words > 0")
         .select(
             "source",
-            "__low",
-            "__high",
-            F.ceil(F.col("source_size") / block).alias("__blocks"),
-            F.explode(F.sequence(F.floor(F.col("__low") * CELLS), F.floor(F.col("__high") * CELLS))).alias("__cell"),
+            "__shift",
+            blocks.alias("__blocks"),
+            rounds.alias("__rounds"),
+            rest.alias("__rest"),
+            (rounds * blocks + F.ceil(rest / block)).alias("__slots"),
         )
+        .withColumn("__slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__slots") - 1)))
     )
-    points = sources.sparkSession.range(slots).select(
-        F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1.0).alias("__point")
-    )
-    placed = (
-        points.withColumn("__cell", F.floor(F.col("__point") * CELLS))
-        .join(intervals, "__cell")
-        .where("__point >= __low and __point < __high")
-        .withColumn("__slice", F.floor(F.col("slot") / slices_for(slots)))
-        .select("slot", "source", "__blocks", "__slice")
-    )
-    ranked = running_total(placed, ["source"], "__slice", ["slot"], F.lit(1), "__rank")
-    return ranked.where(F.col("__rank") < F.col("__blocks") * most).select(
-        "slot", "source", (F.col("__rank") % F.col("__blocks")).alias("block")
+    number_in_source = F.col("__slot") % F.col("__blocks")
+    missing = F.col("__rest") - number_in_source * block
+    in_last_round = F.col("__slot") >= F.col("__rounds") * F.col("__blocks")
+    return slots.select(
+        ((F.col("__slot") + F.col("__shift")) / F.col("__slots")).alias("place"),
+        "source",
+        number_in_source.alias("block"),
+        F.when(in_last_round, F.least(missing, F.lit(block))).otherwise(F.lit(block)).cast("long").alias("words"),
     )
 
 
@@ -90,7 +86,8 @@ def mix_sources(
 
     Each source's documents are laid end to end in a fixed shuffled order and cut
     into blocks of equal words; :func:`schedule` says which blocks the mix takes,
-    and how often. Sizes are words.
+    and how often. Blocks are sized for about ``max_slots`` slots, but each source
+    meets its own target to the word whatever the block size. Sizes are words.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size``,
     ``source_size``, ``target`` (of its source) and ``taken``, the words the mix
@@ -113,8 +110,8 @@ def mix_sources(
     )
     sources = stored(sources, "mix-targets")
     taken_blocks = (
-        schedule(sources, block, int(words * share) // block, most)
-        .groupBy("source", "block")
+        schedule(sources, block)
+        .groupBy("source", "block", "words")
         .agg(F.count(F.lit(1)).alias("__times"))
         .withColumnRenamed("source", "__source")
     )
@@ -134,13 +131,13 @@ def mix_sources(
         end.alias("__end"),
         F.explode(F.sequence(F.floor(F.col("__start") / block), F.floor((end - 1) / block))).alias("__block"),
     )
-    overlap = F.least(F.col("__end"), (F.col("__block") + 1) * block) - F.greatest(
+    overlap = F.least(F.col("__end"), F.col("__block") * block + F.col("words")) - F.greatest(
         F.col("__start"), F.col("__block") * block
     )
     taken = (
         pieces.join(taken_blocks, (F.col("__block") == F.col("block")) & F.col("source").eqNullSafe(F.col("__source")))
         .groupBy("__row")
-        .agg(F.sum(overlap * F.col("__times")).alias("taken"))
+        .agg(F.sum(F.greatest(overlap, F.lit(0)) * F.col("__times")).alias("taken"))
     )
     known = sources.select(F.col("source").alias("__source"), "source_size", "target")
     return (

@@ -126,6 +126,24 @@ def test_mix_meets_targets(docs, rows, empty):
     assert source_mix.mix_sources(empty).count() == 0 and source_mix.apply_mix(docs).columns == docs.columns
 
 
+def test_mix_meets_small_targets_with_large_blocks(spark):
+    texts = [(i, "w " * 50, "large") for i in range(200)] + [(1000 + i, "w " * 5, "small") for i in range(7)]
+    docs = spark.createDataFrame([*texts, (2000, "w " * 333, None)], "doc_id long, text string, source string")
+    for slots in (4, 50, 1 << 18):
+        mixed = source_mix.mix_sources(docs, max_slots=slots)
+        found = mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+        assert len(found) == 3
+        assert all(abs(r["taken"] - r["target"]) <= 0.5 for r in found)
+
+
+def test_every_stretch_of_the_schedule_is_mixed(spark):
+    sources = spark.createDataFrame([("a", 900, 1200.0), ("b", 500, 300.0)], "source string, source_size long, target double")
+    slots = source_mix.schedule(sources, 10).orderBy("place").collect()
+    assert sum(r["words"] for r in slots) == 1500
+    for i in range(0, len(slots) - 50, 7):
+        assert abs(sum(r["source"] == "b" for r in slots[i : i + 50]) - 10) <= 1
+
+
 def test_bucket_boundaries_are_optimal():
     longest, counts = np.array([1, 3, 4, 9, 10, 30]), np.array([5, 2, 9, 1, 4, 2])
 
