@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.llm.common import stored
+
 #: Bytes in the longest context. A gram is a context and the byte after it.
 ORDER = 3
 
@@ -77,13 +79,14 @@ def _rows(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarra
     return np.where((keys[at] == wanted)[:, None], values[at], 0)
 
 
-def learn_languages(docs: DataFrame, language: str = "lang", max_grams: int = 1_000_000) -> ContextTrees | None:
+def learn_languages(docs: DataFrame, language: str = "lang", rarest: int = 1 << 20) -> ContextTrees | None:
     """Count grams over every text with a language and freeze them as context trees.
 
-    All texts are read and counted on the executors. The model keeps the
-    ``max_grams`` most frequent grams over all languages and orders, which
-    bounds its size; a pruned gram is coded through a shorter context. None if
-    no row has both a text and a language.
+    All texts are read and counted on the executors. The model keeps the grams
+    that make up at least one in ``rarest`` of their own language's, so at most
+    that many per order and language; a pruned gram is coded through a shorter
+    context. How much text other languages have doesn't matter, and no language
+    is ever lost. None if no row has both a text and a language.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,7 +96,9 @@ def learn_languages(docs: DataFrame, language: str = "lang", max_grams: int = 1_
                 yield pd.DataFrame({"lang": name, "gram": found.astype(np.int64), "n": n})
 
     known = docs.select(F.col(language).alias("lang"), "text").where("lang is not null and length(text) > 0")
-    longest = known.mapInPandas(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    found = known.mapInPandas(counted, "lang string, gram long, n long")
+    longest = stored(found.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
+    sizes = longest.groupBy("lang").agg(F.sum("n").alias("size"))
     # a gram of a lower order is the end of longer ones, so its count is their sum
     orders = F.explode(
         F.array(*[F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")) for k in range(ORDER + 1)])
@@ -102,8 +107,9 @@ def learn_languages(docs: DataFrame, language: str = "lang", max_grams: int = 1_
         longest.select("lang", "n", orders.alias("o"))
         .groupBy("lang", "o.k", "o.gram")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "k", "lang", "gram")
-        .limit(max_grams)
+        .join(sizes, "lang")
+        .where(F.col("n") * rarest >= F.col("size"))
+        .drop("size")
         .toArrow()
         .to_pandas()
     )

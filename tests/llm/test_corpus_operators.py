@@ -204,6 +204,19 @@ def test_similar_groups_match_brute_force(docs, rows, empty):
     assert shingle_join.group_similar(empty).count() == 0
 
 
+def test_small_language_stays_known_beside_a_large_one(spark):
+    # made-up text: random letters give the large language over a million different grams, each seen at least twice
+    rng = random.Random(3)
+    noise = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=100_000)) for _ in range(12)]
+    small = "мала мова має мало слів"
+    docs = spark.createDataFrame([*[(t, "large") for t in noise * 2], (small, "small")], "text string, lang string")
+    trees = language_ppm.learn_languages(docs)
+    alone = language_ppm.learn_languages(docs.where("lang = 'small'"))
+    assert trees.languages == ["large", "small"]
+    assert trees.score(small)[1] == pytest.approx(alone.score(small)[0])
+    assert language_ppm.identify(docs.where("lang = 'small'"), trees).first()["lang_pred"] == "small"
+
+
 def test_languages_and_quality_on_held_out_rows(spark, empty):
     data = os.environ["TEST_DATA_DIR"] + "/sf0.01"
     docs, labels = (spark.read.parquet(f"{data}/{t}.parquet") for t in ("documents", "labels"))
