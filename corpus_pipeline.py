@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm import length_buckets, line_windows, quality_gam, shingle_join, source_mix
+from dimloom.llm import line_windows, quality_gam, shingle_join, source_mix
 from dimloom.llm.common import read_table, stored, word_count
-from dimloom.llm.jobs import learn_quality
+from dimloom.llm.jobs import learn_quality, pack_documents
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents with their length bucket and training batch; lengths are words."""
-    return length_buckets.pack(docs, word_count(F.col("text")))
+    """Documents with their length bucket and training batch; lengths are tokens."""
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -19,7 +19,7 @@ from dimloom.llm import (
     suffix_dedup,
     token_counts,
 )
-from dimloom.llm.common import read_table, word_count
+from dimloom.llm.common import read_table, stored
 
 
 def id_fold(folds: int) -> Column:
@@ -44,10 +44,14 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def vocabulary_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer that token counts and token budgets refer to."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counted = token_counts.count_tokens(read_table(spark, source_dir, "documents"), vocabulary)
+    counted = token_counts.count_tokens(read_table(spark, source_dir, "documents"), vocabulary_file(tokenizer_dir))
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
 
 
@@ -79,10 +83,23 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_mix.mix_sources(read_table(spark, source_dir, "documents"))
 
 
-def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The length bucket and training batch of every document; lengths are words."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", word_count(F.col("text")).alias("__words"))
-    return length_buckets.pack(docs, F.col("__words")).drop("__words")
+def packed_batches(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The length bucket and training batch of every document; lengths are tokens."""
+    counted = token_counts.count_tokens(read_table(spark, source_dir, "documents"), vocabulary_file(tokenizer_dir))
+    lengths = stored(counted.select("doc_id", "n_tokens"), "token-lengths")
+    return length_buckets.pack(lengths, F.col("n_tokens")).drop("n_tokens")
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with the length bucket and training batch of every row; lengths are tokens."""
+    # ids may repeat, so rows are numbered, and stored to keep their numbers
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    texts = numbered.select(F.col("__row").alias("doc_id"), "text")
+    counted = token_counts.count_tokens(texts, vocabulary_file(tokenizer_dir))
+    tokens = counted.select(F.col("doc_id").alias("__row"), "n_tokens")
+    lengths = stored(numbered.select("__row", "doc_id").join(tokens, "__row"), "token-lengths")
+    batches = length_buckets.pack(lengths, F.col("n_tokens")).drop("doc_id", "n_tokens")
+    return numbered.drop(*batches.drop("__row").columns).join(batches, "__row").drop("__row")
 
 
 def line_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:

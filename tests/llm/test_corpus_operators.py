@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimloom.llm import (
+    jobs,
     language_ppm,
     length_buckets,
     line_windows,
@@ -165,6 +166,18 @@ def test_batches_hold_every_row_within_budget(docs, rows, empty):
     assert length_buckets.pack(empty, F.length("text")).count() == 0
 
 
+def test_batch_lengths_are_tokens(spark, docs, rows, tmp_path):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    expected = sorted((str(r[0]), len(tokenizer.encode(r[1] or "", add_special_tokens=False))) for r in rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = jobs.pack_documents(docs)
+    assert sorted(packed.columns) == sorted({*docs.columns, "length", "bucket", "padded_length", "batch"})
+    for found in (packed, jobs.packed_batches(spark, str(tmp_path))):
+        assert sorted((str(r["doc_id"]), r["length"]) for r in found.collect()) == expected
+
+
 def test_repeated_lines_go_once_seen(spark, empty):
     texts = {1: "a\nb\nc\nd", 2: "x\nb\nc\n\nd\ny", 3: "b\nc", 4: None, 5: "p\nq\nr\np\nq\nr"}
     docs = spark.createDataFrame([*texts.items(), (5, texts[5])], "doc_id long, text string")
