@@ -48,7 +48,12 @@ def remember_texts(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """
     # as a pattern, the path may also be a single file
     parent, _, name = path.rstrip("/").rpartition("/")
-    arriving = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{parent}/{{{name}}}")
+    arriving = (
+        spark.readStream.schema(spark.read.parquet(path).schema)
+        # by default, new files with times a week before the newest one seen are passed over
+        .option("maxFileAge", "100000d")
+        .parquet(f"{parent}/{{{name}}}")
+    )
     entries = _located(arriving).groupBy("digest").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("group_size"))
     changes = f"{folder}/changes"
 

@@ -114,6 +114,19 @@ def test_streamed_duplicates_stay_known_between_calls(spark, docs, rows, tmp_pat
         assert (row["keep_id"], row["group_size"]) == (min((i for i in ids if i is not None), default=None), len(ids))
 
 
+def test_new_files_with_old_times_are_not_passed_over(spark, tmp_path):
+    path, state = tmp_path / "docs.parquet", str(tmp_path / "state")
+    spark.createDataFrame([(2, "known")], "doc_id long, text string").write.parquet(str(path))
+    stream_dedup.deduplicate(spark, str(path), state).count()
+    before = set(path.glob("*.parquet"))
+    late = spark.createDataFrame([(1, "known"), (3, "new")], "doc_id long, text string")
+    late.coalesce(1).write.mode("append").parquet(str(path))
+    for file in set(path.glob("*.parquet")) - before:
+        os.utime(file, (86_400, 86_400))
+    found = stream_dedup.deduplicate(spark, str(path), state).select("doc_id", "keep_id", "group_size").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
+
+
 def test_mix_meets_targets(docs, rows, empty):
     found = source_mix.mix_sources(docs).collect()
     assert sorted(r["size"] for r in found) == sorted(len(words(r[1])) for r in rows)
