@@ -60,6 +60,28 @@ def anchor_runs(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, n
     return np.concatenate(starts), np.concatenate(counts), np.concatenate(hashes)
 
 
+def join_repeats(data: np.ndarray, runs: tuple[np.ndarray, np.ndarray, np.ndarray], depth: int) -> tuple[np.ndarray, ...]:
+    """:func:`anchor_runs` with each stretch of neighbouring runs of equal bytes as one: start, strings, hash, last start.
+
+    In padding, every few bytes begin another run with the same bytes. The runs
+    of a stretch overlap, as a run has fewer strings than a string has bytes.
+    """
+    starts, counts, hashes = runs
+    same = np.zeros(len(starts), bool)  # as the run before it
+    alike = (hashes[1:] == hashes[:-1]) & (counts[1:] == counts[:-1])
+    edges = np.flatnonzero(np.diff(np.r_[False, alike, False]))
+    for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        # runs begin to end have one hash and one number of strings
+        step, low = int(counts[begin]), int(starts[begin])
+        high = int(starts[end]) + step + depth - 1
+        differing = np.r_[0, np.cumsum(data[low : high - step] != data[low + step : high])]
+        at = starts[begin:end] - low
+        same[begin + 1 : end + 1] = differing[at + step + depth - 1] == differing[at]
+    first = np.flatnonzero(~same)
+    last = np.r_[first[1:], len(starts)][: len(first)] - 1
+    return starts[first], counts[first], hashes[first], starts[last]
+
+
 def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Bitmap slots of anchor hashes, which are minima and must be spread out again first."""
     return (hashes * np.uint64(0x94D049BB133111EB) >> np.uint64(64 - bits)).astype(np.uint32)
@@ -149,51 +171,61 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, dept
     return left, first
 
 
+def _spans(rows: pd.DataFrame, low: np.ndarray, high: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"doc": rows["doc"].to_numpy(), "text_key": rows["text_key"].to_numpy(), "low": low, "high": high})
+
+
 def _resolve(rows: pd.DataFrame, depth: int) -> pd.DataFrame:
-    """The spans that go, for whole anchors: rows sorted by anchor, piece of text and document."""
+    """The spans that go from the first document of each piece, for whole anchors: rows sorted by anchor and piece.
+
+    Pieces of the same anchor may share some of their strings.
+    """
     anchor, doc, pieces = rows["anchor"].to_numpy(), rows["doc"].to_numpy(), rows["piece"].to_numpy()
     new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
     new = new_anchor | np.r_[True, pieces[1:] != pieces[:-1]]
     which, first = np.cumsum(new) - 1, np.flatnonzero(new)
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    start = rows["start"].to_numpy()
-    # a piece that an earlier document has as a whole
-    whole = doc > doc[first][which]
-    spans = [(np.flatnonzero(whole), start[whole], start[whole] + lengths[whole])]
-    # other pieces of the same anchor may still share some of their strings
     groups = np.cumsum(new_anchor)[first]
     mixed = np.bincount(groups)[groups] > 1
-    if mixed.any():
-        chosen = first[mixed]
-        data = np.frombuffer(b"".join(pieces[chosen]), np.uint8)
-        strings = lengths[chosen] - depth + 1
-        owner = np.repeat(np.arange(len(chosen)), strings)
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-        begins = np.cumsum(lengths[chosen]) - lengths[chosen]
-        left, heads = equal_strings(data, begins[owner] + within, groups[mixed][owner], depth)
-        if len(left):
-            docs = doc[chosen][owner[left]]
-            least = np.repeat(np.minimum.reduceat(docs, heads), np.diff(np.r_[heads, len(left)]))
-            gone = np.sort(left[least < docs])
-            if len(gone):
-                runs = np.r_[True, (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0)]
-                low, high = gone[runs], gone[np.r_[np.flatnonzero(runs)[1:] - 1, len(gone) - 1]]
-                # every row of the piece's first document holds the piece; usually that is one row
-                by_piece = pd.DataFrame({"which": which[chosen][owner[low]], "low": within[low], "high": within[high] + depth})
-                own = pd.DataFrame({"which": which[~whole], "row": np.flatnonzero(~whole)}).merge(by_piece, on="which")
-                row = own["row"].to_numpy()
-                spans.append((row, start[row] + own["low"].to_numpy(), start[row] + own["high"].to_numpy()))
-    row, low, high = (np.concatenate(x) for x in zip(*spans))
-    return pd.DataFrame({"doc": doc[row], "text_key": rows["text_key"].to_numpy()[row], "low": low, "high": high})
+    nothing = _spans(rows[:0], np.empty(0, np.int64), np.empty(0, np.int64))
+    if not mixed.any():
+        return nothing
+    chosen = first[mixed]
+    lengths = np.fromiter(map(len, pieces[chosen]), np.int64, len(chosen))
+    data = np.frombuffer(b"".join(pieces[chosen]), np.uint8)
+    strings = lengths - depth + 1
+    owner = np.repeat(np.arange(len(chosen)), strings)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
+    begins = np.cumsum(lengths) - lengths
+    left, heads = equal_strings(data, begins[owner] + within, groups[mixed][owner], depth)
+    if not len(left):
+        return nothing
+    docs = doc[chosen][owner[left]]
+    least = np.repeat(np.minimum.reduceat(docs, heads), np.diff(np.r_[heads, len(left)]))
+    gone = np.sort(left[least < docs])
+    if not len(gone):
+        return nothing
+    runs = np.r_[True, (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0)]
+    low, high = gone[runs], gone[np.r_[np.flatnonzero(runs)[1:] - 1, len(gone) - 1]]
+    # the document may hold the piece in several places
+    by_piece = pd.DataFrame({"which": which[chosen][owner[low]], "low": within[low], "high": within[high] + depth})
+    own = pd.DataFrame({"which": which, "row": np.arange(len(rows))}).merge(by_piece, on="which")
+    found = rows.iloc[own["row"].to_numpy()]
+    return _spans(found, found["start"].to_numpy() + own["low"].to_numpy(), found["last"].to_numpy() + own["high"].to_numpy())
 
 
 def repeated_spans(docs: DataFrame, depth: int, filter_bits: int) -> DataFrame:
-    """Byte spans covered by a ``depth``-byte string that starts in an earlier document: ``doc``, ``text_key``, ``low``, ``high``."""
+    """Byte spans covered by a ``depth``-byte string that starts in an earlier document: ``doc``, ``text_key``, ``low``, ``high``.
+
+    A piece that the same task has already met in an earlier document goes as a
+    whole, so of a passage with any number of copies only a few are moved to
+    where its anchor is resolved. Such rows have an empty piece and their span.
+    """
     bitmap = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, depth, filter_bits))
 
     def found_in(text: str, doc: int, key: int) -> tuple:
         raw = text.encode()
-        starts, counts, hashes = anchor_runs(np.frombuffer(raw, np.uint8), depth)
+        data = np.frombuffer(raw, np.uint8)
+        starts, counts, hashes, last = join_repeats(data, anchor_runs(data, depth), depth)
         slot = _slots(hashes, filter_bits).astype(np.int64)
         again = (bitmap.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
         starts, ends = starts[again], (starts + counts + depth - 1)[again]
@@ -203,22 +235,34 @@ def repeated_spans(docs: DataFrame, depth: int, filter_bits: int) -> DataFrame:
             np.full(len(starts), doc),
             np.full(len(starts), key),
             starts,
+            last[again],
         )
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
+        earliest: dict[bytes, int] = {}  # of pieces met more than once
 
         def joined() -> pd.DataFrame:
-            anchor, piece, doc, key, start = zip(*held)
-            return pd.DataFrame(
-                {
-                    "anchor": np.concatenate(anchor),
-                    "piece": [p for found in piece for p in found],
-                    "doc": np.concatenate(doc),
-                    "text_key": np.concatenate(key),
-                    "start": np.concatenate(start),
-                }
-            )
+            anchor, piece, doc, key, start, last = (np.concatenate(x) if i != 1 else x for i, x in enumerate(zip(*held)))
+            piece = [p for found in piece for p in found]
+            if len(earliest) > 100_000:
+                earliest.clear()
+            _, at, times = np.unique(anchor, return_inverse=True, return_counts=True)
+            met: dict[bytes, int] = {}
+            for i in np.flatnonzero(times[at] > 1).tolist():
+                p, d = piece[i], int(doc[i])
+                if p in met:
+                    earliest[p] = min(met[p], d, earliest.get(p, _LAST))
+                    met[p] = earliest[p]
+                else:
+                    met[p] = d
+            gone = doc > np.fromiter((earliest.get(p, _LAST) for p in piece), np.int64, len(piece))
+            for i in np.flatnonzero(gone).tolist():
+                last[i] += len(piece[i])
+                piece[i] = b""
+            # settled rows may go anywhere
+            anchor = np.where(gone, doc * 0x9E3779B1 + start, anchor)
+            return pd.DataFrame({"anchor": anchor, "piece": piece, "doc": doc, "text_key": key, "start": start, "last": last})
 
         for batch in batches:
             for doc, key, text in zip(batch["doc"], batch["text_key"], batch["text"]):
@@ -232,7 +276,24 @@ def repeated_spans(docs: DataFrame, depth: int, filter_bits: int) -> DataFrame:
 
     def resolved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
+        piece, earliest = b"", _LAST  # the last one so far
         for batch in batches:
+            settled = (batch["piece"].str.len() == 0).to_numpy(bool)
+            if settled.any():
+                yield _spans(batch[settled], batch["start"].to_numpy()[settled], batch["last"].to_numpy()[settled])
+                batch = batch[~settled]
+            if not len(batch):
+                continue
+            # copies in later documents go as a whole and are not held
+            pieces, doc = batch["piece"].to_numpy(), batch["doc"].to_numpy()
+            new = np.r_[pieces[0] != piece, pieces[1:] != pieces[:-1]]
+            first = np.r_[earliest, doc[new]][np.cumsum(new)]
+            piece, earliest = pieces[-1], first[-1]
+            copies = doc > first
+            if copies.any():
+                gone = batch[copies]
+                yield _spans(gone, gone["start"].to_numpy(), gone["last"].to_numpy() + gone["piece"].str.len().to_numpy(np.int64))
+                batch = batch[~copies]
             if not len(batch):
                 continue
             anchor = batch["anchor"].to_numpy()
@@ -249,7 +310,7 @@ def repeated_spans(docs: DataFrame, depth: int, filter_bits: int) -> DataFrame:
     return (
         docs.select(_order("doc_id").alias("doc"), F.hash("text").alias("text_key"), "text")
         .where(F.octet_length("text") >= depth)
-        .mapInPandas(pieces, "anchor long, piece binary, doc long, text_key int, start int")
+        .mapInPandas(pieces, "anchor long, piece binary, doc long, text_key int, start int, last int")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "piece", "doc")
         .mapInPandas(resolved, "doc long, text_key int, low int, high int")

@@ -212,6 +212,27 @@ def test_repeated_bytes_match_brute_force(docs, rows, empty):
     assert suffix_dedup.drop_repeated_bytes(empty, filter_bits=18).count() == 0
 
 
+def test_padding_and_common_passages_stay_small(spark):
+    # made-up padding, of one byte and of several, between made-up words
+    rng = random.Random(9)
+    passage = "".join(rng.choices("abcdefgh ", k=300))
+    texts = [f"{i}{passage}{'-=' * (i * 7 % 90)}{i * i}{' ' * (40 + i * 13 % 200)}{passage[i:90 + i]}{'abc' * (i % 50)}" for i in range(120)]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        own = [text[i : i + 50] for i in range(len(text) - 49)]
+        gone = {i + k for i, w in enumerate(own) if w in seen for k in range(50)}
+        seen.update(own)
+        expected[doc_id] = "".join(c for i, c in enumerate(text) if i not in gone).encode()
+    for given in (docs.repartition(3), docs.repartition(40)):
+        found = suffix_dedup.drop_repeated_bytes(given, filter_bits=18).collect()
+        assert {r["doc_id"]: bytes(r["kept"]) for r in found} == expected
+
+    data = np.frombuffer(b"start" + b" " * 100_000 + b"end", np.uint8)
+    assert len(suffix_dedup.join_repeats(data, suffix_dedup.anchor_runs(data, 50), 50)[0]) < 100
+
+
 def test_similar_groups_match_brute_force(docs, rows, empty):
     def grams(text):
         w = words("".join(c.lower() if c.isascii() else c for c in text or ""))
