@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.llm import (
+    collocations,
     language_ppm,
     length_buckets,
     line_windows,
@@ -18,6 +19,7 @@ from dimloom.llm import (
     stream_dedup,
     suffix_dedup,
     token_counts,
+    url_filter,
 )
 from dimloom.llm.common import read_table, stored
 
@@ -123,3 +125,25 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+#: Host, path and verdict of each rule of the crawl.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, source_dir: str, rules: DataFrame | None = None) -> DataFrame:
+    """Whether each page may be used, by the rule for its URL or else by those for its aliases."""
+    if rules is None:
+        rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, source_dir, "pages"), rules).drop("url")
+
+
+def top_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations.mine_phrases(read_table(spark, source_dir, "documents"))

@@ -18,49 +18,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.llm.common import hash_bitmap, in_bitmap, stored
+from dimloom.llm.common import hash_bitmap, in_bitmap, shared, small_batches, stored
+from dimloom.llm.groups import components
+from dimloom.llm.text_hashes import followed, hashed_words, mixed
 
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_BASE = 0x9E3779B97F4A7C15
-#: A fixed 64-bit value for each byte.
-_BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
-_PIECE = 1 << 20
 #: An n-gram too rare to have been counted ranks as if it occurred this often at most.
 _UNCOUNTED = 32
-_powers: list[np.ndarray] = []
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit numbers (a bijection)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _power_tables(size: int) -> list[np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, at least ``size`` of each."""
-    if not _powers or len(_powers[0]) < size:
-        bases = (_BASE, pow(_BASE, -1, 1 << 64))
-        _powers[:] = [np.cumprod(np.r_[np.uint64(1), np.full(max(size, _PIECE), b, np.uint64)]) for b in bases]
-    return _powers
+#: Hashes that a worker holds before it counts them.
+_HELD = 1 << 21
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each word of ``text``, with A-Z in lower case."""
-    raw, found, start = (text or "").encode().lower(), [], 0
-    while start < len(raw):
-        end = start + _PIECE
-        while end < len(raw) and not _SPACE[raw[end]]:
-            end += 1
-        data = np.frombuffer(raw[start:end], np.uint8)
-        space = _SPACE[data]
-        first = np.flatnonzero(~space & np.r_[True, space[:-1]])
-        if len(first):
-            power, inverse = _power_tables(len(data))
-            values = np.where(space, np.uint64(0), _BYTES[data]) * power[: len(data)]
-            found.append(_mixed(np.add.reduceat(values, first) * inverse[first]))
-        start = end
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    return hashed_words((text or "").encode().lower())[0]
 
 
 def shingles(words: np.ndarray, size: int, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -75,7 +45,7 @@ def shingles(words: np.ndarray, size: int, counts: np.ndarray | None = None) ->
     total = np.full(at, width, np.uint64)
     rarest = None if counts is None else counts[:at]
     for i in range(width):
-        total = _mixed(total * np.uint64(_BASE) + words[i : i + at])
+        total = followed(total, words[i : i + at])
         rarest = None if counts is None else np.minimum(rarest, counts[i : i + at])
     found, first = np.unique(total, return_index=True)
     return found, None if counts is None else rarest[first]
@@ -83,7 +53,10 @@ def shingles(words: np.ndarray, size: int, counts: np.ndarray | None = None) ->
 
 def set_key(found: np.ndarray) -> int | None:
     """One number for a set of n-grams: documents with equal sets are one node."""
-    return int(_mixed(np.array([_mixed(found ^ np.uint64(_BASE)).sum() + np.uint64(len(found))]))[0].view(np.int64)) if len(found) else None
+    if not len(found):
+        return None
+    total = followed(np.zeros(len(found), np.uint64), found).sum() + np.uint64(len(found))
+    return int(mixed(np.array([total]))[0].view(np.int64))
 
 
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
@@ -107,15 +80,15 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                 held += [words, found]
                 n += len(words) + len(found)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "node": pd.array(nodes, "Int64"), "n": sizes, "word": None})
-            if n > 8_000_000:
+            if n > _HELD:
                 yield counted().reindex(columns=["doc_id", "node", "n", "word"])
                 held, n = [], 0
         yield counted().reindex(columns=["doc_id", "node", "n", "word"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return stored(
-        docs.select("doc_id", "text").mapInPandas(profiled, f"doc_id {kind}, node long, n long, word long"), "profiles"
-    )
+    found = docs.select("doc_id", "text").mapInPandas(profiled, f"doc_id {kind}, node long, n long, word long")
+    with small_batches(docs.sparkSession):
+        return stored(found, "profiles")
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, common: pd.DataFrame) -> DataFrame:
@@ -126,7 +99,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: pd.DataFrame) ->
     then by hash. Passages that many documents share thus come last.
     """
     common = common.sort_values("word")
-    known = docs.sparkSession.sparkContext.broadcast((common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+    spark = docs.sparkSession
 
     def prefixed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, times = known.value
@@ -150,73 +123,42 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: pd.DataFrame) ->
                 rows.append((set_key(found), len(found), found[np.lexsort((found, rarest))[:length]].view(np.int64)))
             yield pd.DataFrame(rows, columns=["node", "n", "tokens"])
 
-    return stored(docs.select("text").mapInPandas(prefixed, "node long, n int, tokens array<long>"), "prefixes")
+    with small_batches(spark), shared(spark, (common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64))) as known:
+        return stored(docs.select("text").mapInPandas(prefixed, "node long, n int, tokens array<long>"), "prefixes")
 
 
 def _shared_entries(prefixes: DataFrame) -> DataFrame:
     """``token``, ``node``, ``n`` for the prefix n-grams that two or more different sets hold."""
     exploded = prefixes.select("node", F.explode("tokens").alias("token"))
     lists = exploded.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = prefixes.sparkSession.sparkContext.broadcast(hash_bitmap(lists, "token"))
 
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 tokens, lengths = np.concatenate(batch["tokens"].to_list()), batch["tokens"].map(len)
-                again = in_bitmap(shared.value, tokens)
+                again = in_bitmap(repeated.value, tokens)
                 rows = {c: np.repeat(batch[c].to_numpy(), lengths)[again] for c in ("node", "n")}
                 yield pd.DataFrame({"token": tokens[again], **rows})
 
-    return stored(prefixes.mapInPandas(chosen, "token long, node long, n int").distinct(), "entries")
+    with shared(prefixes.sparkSession, hash_bitmap(lists, "token")) as repeated:
+        return stored(prefixes.mapInPandas(chosen, "token long, node long, n int").distinct(), "entries")
 
 
 def _sets(docs: DataFrame, size: int, ids: DataFrame) -> DataFrame:
-    """``node``, ``n``, ``grams``: the whole n-gram sets of the documents in ``ids``, one per node.
-
-    Within a pair, 32 bits of each n-gram's hash tell them apart.
-    """
-    wanted = docs.sparkSession.sparkContext.broadcast(hash_bitmap(ids.select(F.xxhash64("doc_id").alias("hash")), "hash"))
+    """``node``, ``n``, ``grams``: the whole n-gram sets of the documents in ``ids``, one per node."""
+    spark = docs.sparkSession
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"][in_bitmap(wanted.value, batch["hash"].to_numpy(np.int64))]
             found = [shingles(word_hashes(text), size)[0] for text in texts]
-            rows = [(set_key(s), len(s), (s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in found if len(s)]
+            rows = [(set_key(s), len(s), s.view(np.int64)) for s in found if len(s)]
             yield pd.DataFrame(rows, columns=["node", "n", "grams"])
 
     hashed = docs.select(F.xxhash64("doc_id").alias("hash"), "text")
-    return stored(hashed.mapInPandas(gathered, "node long, n int, grams array<int>").dropDuplicates(["node"]), "sets")
-
-
-def _settled(edges: DataFrame) -> bool:
-    """Whether every ``a`` has one ``b`` only, which in turn hangs under nothing."""
-    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
-        edges.select("b", F.lit(0), F.lit(1))
-    )
-    loose = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("n"), F.max("up").alias("up"))
-    return loose.where("up = 1 and n > 1").agg(F.count(F.lit(1))).first()[0] == 0
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the smallest node it reaches) for the nodes of ``edges`` that reach a smaller one.
-
-    ``edges`` has two columns of nodes. Alternates two steps that hang neighbours
-    under the smallest node near them, until all hang right under their
-    component. Both are joins and grouped minima, so no node's neighbours are
-    ever gathered in one place.
-    """
-    one, other = edges.columns
-    edges = edges.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).where("a <> b")
-    while not _settled(edges):
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy(F.col("a").alias("u")).agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.join(least, F.col("a") == F.col("u")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = large.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
-        small = large.join(least, F.col("a") == F.col("u")).select("a", "b", "m")
-        edges = stored(
-            small.select("a", F.col("m").alias("b")).union(small.select("b", "m").where("b <> m")).distinct(), "groups"
-        )
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    wanted_ids = hash_bitmap(ids.select(F.xxhash64("doc_id").alias("hash")), "hash")
+    with small_batches(spark), shared(spark, wanted_ids) as wanted:
+        return stored(hashed.mapInPandas(gathered, "node long, n int, grams array<long>").dropDuplicates(["node"]), "sets")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
