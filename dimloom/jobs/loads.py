@@ -16,11 +16,13 @@ from dimloom.functions import wall_clock
 from dimloom.jobs._io import read
 from dimloom.jobs.sources import DEFAULT_RUN_DATE, fact_key_filters, source_filters
 from dimloom.operators.audit import overwritten_values
-from dimloom.plans.refresh import refresh_warehouse
-from dimloom.plans.warehouse import TARGET_KEYS, WAREHOUSE_SCHEMAS
+from dimloom.plans import model
+from dimloom.plans.refresh import load_targets, provision, refresh_warehouse
+from dimloom.plans.warehouse import DIMENSIONS, FACTS, TARGET_KEYS, WAREHOUSE_SCHEMAS
 from dimloom.session import run_database, run_folder
 from dimloom.sinks import append_new_keys, append_table, create_target_tables, ensure_database, qualified, upsert_table
 from dimloom.sinks.writes import merge_metrics
+from dimloom.sources import read_sources
 
 EMPLOYEE_CHANGE_CUTOFF = dt.datetime(2024, 3, 1)
 OVERWRITE_CUTS = (dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 1))
@@ -183,10 +185,19 @@ def warehouse_load_metrics(spark: SparkSession, source_dir: str, cutoff: dt.date
 
 
 def build_from_model(spark: SparkSession, source_dir: str, target: str = "fact_payroll") -> DataFrame:
-    """Build a warehouse target from the shipped column-mapping model."""
-    from dimloom.plans.model import build_from_model as build, read_model
+    """Build one warehouse target from the shipped column-mapping model."""
+    mappings = model.read_model()
+    names = {row.source_table for row in mappings if row.target_table == target}
+    return model.build_from_model(mappings, {name: read(spark, source_dir, name) for name in names}, target)
 
-    model = read_model(spark)
-    source_names = {r.source_table for r in model.where(F.col("target_table") == target).select("source_table").collect()}
-    sources = {name: read(spark, source_dir, name) for name in source_names}
-    return build(model, sources, target)
+
+def warehouse_from_model(
+    spark: SparkSession, source_dir: str, mappings: list[model.ColumnMapping] | None = None
+) -> DataFrame:
+    """Build and store all seven targets from the column mappings alone; returns the stored work fact."""
+    root, database = run_folder(spark, "warehouse_from_model"), run_database("warehouse_from_model")
+    provision(spark, database, root)
+    built = model.build_warehouse(mappings or model.read_model(), read_sources(spark, source_dir))
+    dims, facts = ({n: df for n, df in built.items() if n in names} for names in (DIMENSIONS, FACTS))
+    load_targets(spark, database, root, dims, facts)
+    return spark.table(qualified(database, "fact_employee_work"))

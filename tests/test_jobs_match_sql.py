@@ -115,6 +115,7 @@ CASES = {
         loads_sql.WAREHOUSE_INCREMENTAL_REFRESH_SQL,
     ),
     "build_from_model": (loads.build_from_model, warehouse_sql.FACT_PAYROLL_SQL),
+    "warehouse_from_model": (loads.warehouse_from_model, warehouse_sql.FACT_EMPLOYEE_WORK_SQL),
     "warehouse_load_metrics": (loads.warehouse_load_metrics, loads_sql.WAREHOUSE_LOAD_METRICS_SQL),
 }
 

@@ -1,11 +1,13 @@
 """Source readers, the schema check and the model-driven builder."""
 
+from graphlib import CycleError
+
 import pytest
 from pyspark.sql import functions as F
 
 from dimloom import plans
 from dimloom.jobs import sources as source_jobs
-from dimloom.plans.model import build_from_model, read_model
+from dimloom.plans.model import ColumnMapping, build_from_model, build_order, build_warehouse, model_from_table, read_model
 from dimloom.session import run_folder
 from dimloom.sources import check_sources, read_csv_header, read_source, read_sources, trailing_days
 from oracle import data_dir
@@ -56,20 +58,58 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize(
-    "target,builder,source",
-    [
-        ("dim_department", plans.dim_department, "departments"),
-        ("dim_job", plans.dim_job, "jobs"),
-        ("dim_location", plans.dim_location, "office_locations"),
-        ("fact_payroll", plans.fact_payroll, "payroll_transactions"),
-    ],
-)
-def test_model_reproduces_hand_written_builders(spark, target, builder, source):
-    folder = data_dir("odd")
-    src = read_source(spark, folder, source)
-    built = build_from_model(read_model(spark), {source: src}, target)
-    assert rows(built) == rows(builder(src))
+@pytest.fixture(scope="module")
+def built_by_hand(spark):
+    sources = read_sources(spark, data_dir("odd"))
+    return sources, plans.build_dimensions(sources) | plans.build_facts(sources)
+
+
+@pytest.mark.parametrize("target", list(plans.WAREHOUSE_SCHEMAS))
+def test_model_reproduces_hand_written_builders(built_by_hand, target):
+    sources, by_hand = built_by_hand
+    shuffled = sorted(read_model(), key=lambda m: m.target_column[::-1])
+    built = build_from_model(shuffled, sources, target)
+    assert dict(built.dtypes) == plans.WAREHOUSE_SCHEMAS[target]
+    assert rows(built) == rows(by_hand[target].select(*built.columns))
+
+
+def test_targets_are_built_after_those_they_look_up():
+    order = build_order(reversed(read_model()))
+    assert set(order) == set(plans.WAREHOUSE_SCHEMAS)
+    assert order.index("fact_employee_work") > max(order.index("dim_employee"), order.index("dim_job"))
+    circle = [ColumnMapping("a", "k", "s", "x", "hash_lookup", "string", lookup="b")]
+    with pytest.raises(ValueError, match="lacks"):
+        build_order(circle)
+    with pytest.raises(CycleError):
+        build_order([*circle, ColumnMapping("b", "k", "s", "x", "hash_lookup", "string", lookup="a")])
+
+
+def test_a_changed_mapping_changes_the_built_target(spark):
+    head = "target_table,target_column,source_table,source_column,rule,data_type,is_key,position,match,lookup,pick"
+    mappings = [
+        ("badge", "name", "people", "name", "{}", "string", "true", "1", None, None, None),
+        ("badge", "desk", "desks", "desk", "copy", "int", "false", "2", "id", None, None),
+    ]
+    people = spark.createDataFrame([(1, " Ann "), (1, " Ann "), (2, "Bo")], "id int, name string")
+    desks = spark.createDataFrame([(1, 4), (1, 7), (3, 1), (None, 9)], "id int, desk int")
+
+    def built(rule):
+        table = [tuple(v and v.format(rule) for v in row) for row in mappings]
+        model = model_from_table(spark.createDataFrame(table, ", ".join(f"{c} string" for c in head.split(","))))
+        return rows(build_warehouse(model, {"people": people, "desks": desks})["badge"])
+
+    assert built("trim") == [("Ann", 7), ("Bo", None)]
+    assert built("upper") == [(" ANN ", 7), ("BO", None)]
+    with pytest.raises(ValueError, match="unknown rule"):
+        built("no_such_rule")
+
+
+def test_targets_without_their_driving_source_are_left_out(spark):
+    sources = read_sources(spark, data_dir("sf0.001"), ["employees", "attendance", "jobs"])
+    built = build_warehouse(read_model(), sources)
+    assert set(built) == {"dim_employee", "dim_job", "dim_date", "fact_employee_work"}
+    by_hand = plans.fact_employee_work(sources["attendance"], sources["employees"], jobs=sources["jobs"])
+    assert rows(built["fact_employee_work"]) == rows(by_hand)
 
 
 def test_stand_ins_and_projections(spark):
