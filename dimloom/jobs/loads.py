@@ -131,26 +131,30 @@ def fact_payroll_append_plain(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.table(table)
 
 
+def _counts(audit: DataFrame) -> DataFrame:
+    """Rows of each source read and each target loaded."""
+    return audit.where(F.col("status").isin("read", "incomplete", "loaded")).select("table_name", "row_count")
+
+
 def warehouse_full_refresh(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The nightly job into empty targets: rows per filtered source and per stored target."""
     root = run_folder(spark, "warehouse")
-    return refresh_warehouse(
+    audit = refresh_warehouse(
         spark,
         source_dir,
         run_database("warehouse"),
         root,
         filters=source_filters(run_date),
         fact_key_filters=fact_key_filters(run_date),
-    ).select("table_name", "row_count")
+    )
+    return _counts(audit)
 
 
 def warehouse_refresh_degraded(spark: SparkSession, source_dir: str) -> DataFrame:
     """The refresh when only employees, personal, contact and attendance exist."""
     root = run_folder(spark, "warehouse_degraded")
     present = ("employees", "employee_personal", "employee_contact", "attendance")
-    return refresh_warehouse(
-        spark, source_dir, run_database("warehouse_degraded"), root, source_names=present
-    ).select("table_name", "row_count")
+    return _counts(refresh_warehouse(spark, source_dir, run_database("warehouse_degraded"), root, source_names=present))
 
 
 def incremental_filters(cutoff: dt.datetime = LOAD_CUTOFF) -> dict:
@@ -164,7 +168,7 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, cutoff:
     root = run_folder(spark, "warehouse_incremental")
     database = run_database("warehouse_incremental")
     refresh_warehouse(spark, source_dir, database, root, filters=incremental_filters(cutoff), report_sources=False)
-    return refresh_warehouse(spark, source_dir, database, root, report_sources=False).select("table_name", "row_count")
+    return _counts(refresh_warehouse(spark, source_dir, database, root, report_sources=False))
 
 
 def warehouse_load_metrics(spark: SparkSession, source_dir: str, cutoff: dt.datetime = LOAD_CUTOFF) -> DataFrame:

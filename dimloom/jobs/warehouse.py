@@ -80,6 +80,12 @@ def dim_employee_missing_personal(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+def dim_employee_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each employee's details and email, with the time it was valid."""
+    names = ("employees", "employee_personal", "employee_contact")
+    return plans.dim_employee_history(*[_read(spark, source_dir, name) for name in names])
+
+
 def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Department dimension: hash key and trimmed name."""
     return plans.dim_department(_read(spark, source_dir, "departments"))

@@ -7,6 +7,7 @@ from dimloom.plans.warehouse import (
     dim_date,
     dim_department,
     dim_employee,
+    dim_employee_history,
     dim_job,
     dim_location,
     employee_keys,
@@ -24,6 +25,7 @@ __all__ = [
     "dim_date",
     "dim_department",
     "dim_employee",
+    "dim_employee_history",
     "dim_job",
     "dim_location",
     "employee_keys",

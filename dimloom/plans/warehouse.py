@@ -27,6 +27,7 @@ from dimloom.functions import (
     parse_decimal_text,
 )
 from dimloom.operators.asof import attach_latest_in_effect, join_asof_latest
+from dimloom.operators.history import merge_changes
 from dimloom.operators.joins import join_hash_expression
 from dimloom.sources.tables import SOURCE_COLUMNS, empty_source, fill_missing_columns
 
@@ -72,6 +73,17 @@ TARGET_KEYS: dict[str, tuple[str, ...]] = {
     "fact_payroll": ("payroll_fact_hk",),
 }
 
+# The source whose rows each target is made of; without it, or without a column of it, the target can't be built.
+TARGET_SOURCES: dict[str, str] = {
+    "dim_employee": "employees",
+    "dim_department": "departments",
+    "dim_job": "jobs",
+    "dim_location": "office_locations",
+    "dim_date": "attendance",
+    "fact_employee_work": "attendance",
+    "fact_payroll": "payroll_transactions",
+}
+
 DIMENSIONS = ("dim_employee", "dim_department", "dim_job", "dim_location", "dim_date")
 FACTS = ("fact_employee_work", "fact_payroll")
 
@@ -127,6 +139,32 @@ def dim_employee(
     )
 
 
+def dim_employee_history(employees: DataFrame, personal: DataFrame, contact: DataFrame) -> DataFrame:
+    """The employee dimension with history (Type 2): a row per version, with the time it was valid.
+
+    Values are cleansed as in :func:`dim_employee`. A version holds the latest
+    personal details and the latest email so far and ends, exclusively, where
+    the next one starts. Employees without any such row have one version of
+    NULLs; rows of ids unknown to ``employees`` are dropped.
+    """
+    details = personal.select(
+        "employee_id",
+        "updated_at",
+        clean_trim("first_name").alias("first_name"),
+        clean_trim("last_name").alias("last_name"),
+        clean_upper("gender").alias("gender"),
+        _date_of(personal, "birth_date").alias("birth_date"),
+    )
+    emails = contact.select("employee_id", "updated_at", clean_lower("email").alias("email"))
+    streams = {"details": (details, ["first_name", "last_name", "gender", "birth_date"]), "address": (emails, ["email"])}
+    versions = merge_changes(streams, "employee_id", "updated_at")
+    return employee_keys(employees).join(versions, "employee_id", "left").select(
+        "employee_hk",
+        F.col("employee_id").cast("bigint").alias("employee_id"),
+        *["first_name", "last_name", "gender", "birth_date", "email", "valid_from", "valid_to"],
+    )
+
+
 def _lookup_dimension(df: DataFrame, key: str, value, hk_name: str, value_name: str) -> DataFrame:
     """Hash key and one cleansed value per natural key: the greatest, NULLs last."""
     return (

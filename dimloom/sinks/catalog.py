@@ -1,4 +1,7 @@
-"""Target namespace and tables in the session catalog, stored as Parquet."""
+"""Target namespace and tables in a catalog of the session, stored as Parquet.
+
+A database may be named with its catalog, as in ``spark_catalog.hr``.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +13,64 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+#: Folders of table versions that this process has made.
+_made_here: set[str] = set()
+
+
+def split_name(name: str) -> list[str]:
+    """The parts of a name: catalog (if given), database and table."""
+    return name.replace("`", "").split(".")
+
 
 def qualified(database: str, table: str) -> str:
-    return f"`{database}`.`{table}`"
+    return ".".join(f"`{part}`" for part in [*split_name(database), table])
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.tableExists(".".join(split_name(table)))
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the target namespace if it does not exist."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    name = ".".join(f"`{part}`" for part in split_name(database))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+
+
+def forget_database(spark: SparkSession, database: str) -> None:
+    """Remove a database and its tables from the catalog; the files under their own folders stay.
+
+    A later session finds them again through :func:`create_target_tables`.
+    """
+    name = ".".join(f"`{part}`" for part in split_name(database))
+    for row in spark.sql(f"SHOW TABLES IN {name}").collect():
+        if not row.isTemporary:
+            spark.sql(f"DROP TABLE {qualified(database, row.tableName)}")
+    spark.sql(f"DROP DATABASE {name}")
 
 
 def new_location(root: str, table: str) -> str:
     """A fresh folder for a new version of ``table``'s files."""
-    return f"{root.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
+    location = f"{root.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
+    _made_here.add(location)
+    return location
+
+
+def remove_superseded(spark: SparkSession, table: str, root: str) -> list[str]:
+    """Delete the older versions of ``table``'s files that this process made; return those that others made."""
+    base = f"{root.rstrip('/')}/{folder_name(table)}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(base)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    current, left = table_location(spark, table).rstrip("/").rsplit("/", 1)[-1], []
+    for status in files.listStatus(path):
+        name = status.getPath().getName()
+        if not name.startswith("v-") or name == current:
+            continue
+        if f"{base}/{name}" in _made_here:
+            files.delete(status.getPath(), True)
+        else:
+            left.append(f"{base}/{name}")
+    return left
 
 
 def _record_path(spark: SparkSession, root: str, table: str):
@@ -38,11 +85,21 @@ def folder_name(table: str) -> str:
 
 
 def record_location(spark: SparkSession, root: str, table: str, location: str) -> None:
-    """Note under ``root`` which folder ``table`` reads from, so that a new catalog can find it."""
+    """Note under ``root`` which folder ``table`` reads from, so that a new catalog can find it.
+
+    The note is written beside the old one and takes its place in one step, so a
+    run that stops here leaves either of them whole.
+    """
     path, files = _record_path(spark, root, table)
-    out = files.create(path, True)
+    fresh = path.suffix(f".{uuid.uuid4().hex[:8]}")
+    out = files.create(fresh, True)
     out.write(bytearray(location.encode()))
     out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(path.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(files.makeQualified(fresh), files.makeQualified(path), overwrite)
 
 
 def recorded_location(spark: SparkSession, root: str, table: str) -> str | None:
@@ -85,7 +142,7 @@ def create_target_tables(
             log.info("no definition for %s; skipped", name)
             continue
         full = qualified(database, name)
-        if spark.catalog.tableExists(f"{database}.{name}"):
+        if table_exists(spark, full):
             continue
         if isinstance(columns, str):
             spark.sql(columns)

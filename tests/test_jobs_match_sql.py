@@ -19,6 +19,8 @@ from dimloom.jobs import (
     reports_sql,
     sources,
     sources_sql,
+    upkeep,
+    upkeep_sql,
     warehouse,
     warehouse_sql,
 )
@@ -115,6 +117,11 @@ CASES = {
         loads_sql.WAREHOUSE_INCREMENTAL_REFRESH_SQL,
     ),
     "build_from_model": (loads.build_from_model, warehouse_sql.FACT_PAYROLL_SQL),
+    "dim_employee_history": (warehouse.dim_employee_history, upkeep_sql.DIM_EMPLOYEE_HISTORY_SQL),
+    "dim_employee_erasure": (upkeep.dim_employee_erasure, upkeep_sql.DIM_EMPLOYEE_ERASURE_SQL),
+    "warehouse_monthly_runs": (upkeep.warehouse_monthly_runs, upkeep_sql.WAREHOUSE_MONTHLY_RUNS_SQL),
+    "work_fact_backfill": (upkeep.work_fact_backfill, upkeep_sql.WORK_FACT_BACKFILL_SQL),
+    "work_fact_drift": (upkeep.work_fact_drift, upkeep_sql.WORK_FACT_DRIFT_SQL),
     "warehouse_from_model": (loads.warehouse_from_model, warehouse_sql.FACT_EMPLOYEE_WORK_SQL),
     "warehouse_load_metrics": (loads.warehouse_load_metrics, loads_sql.WAREHOUSE_LOAD_METRICS_SQL),
 }

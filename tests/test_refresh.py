@@ -45,6 +45,20 @@ def test_missing_employees_fails_before_writing(spark):
     assert not spark.catalog.databaseExists(database)
 
 
+def test_attendance_without_its_dates_stops_only_its_targets(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    for name in ("employees", "jobs"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(str(tmp_path / name))
+    spark.read.parquet(f"{folder}/attendance.parquet").drop("work_date").write.parquet(str(tmp_path / "attendance"))
+    root, database = run_folder(spark, "refresh-test"), f"refresh_{uuid.uuid4().hex[:8]}"
+    # the nightly filter asks for the very column that is missing
+    audit = refresh_warehouse(spark, str(tmp_path), database, root, filters=source_filters()).collect()
+    found = {r.table_name: (r.status, r.cause) for r in audit}
+    assert found["attendance"] == ("incomplete", "work_date") and found["leave_records"] == ("absent", None)
+    assert found["dim_date"] == found["fact_employee_work"] == ("kept", "attendance")
+    assert found["dim_employee"] == found["dim_job"] == ("loaded", None)
+
+
 def test_restart_after_a_failed_load_converges(spark):
     root, database = run_folder(spark, "refresh-test"), f"refresh_{uuid.uuid4().hex[:8]}"
     clean_root, clean_db = run_folder(spark, "refresh-test"), f"refresh_{uuid.uuid4().hex[:8]}"
