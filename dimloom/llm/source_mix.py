@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.llm.common import running_total, shuffled, slices_for, stored, word_count
@@ -37,42 +37,76 @@ def share_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     return levelled.withColumn("target", F.least(cap, F.coalesce(level * F.col("weight"), cap))).drop("__level", "__open")
 
 
-def schedule(sources: DataFrame, block: int) -> DataFrame:
-    """The training order: each slot's ``place`` in [0, 1), its ``source``, and the ``block`` of it that it takes.
-
-    A source's slots take its blocks in turn, starting over after the last, until
-    they hold its target to the word: ``words`` says how many words from the
-    block's start on the slot takes, which is less than the block only in the
-    last slot. The slots of a source lie evenly in [0, 1), and sources are
-    shifted against each other by golden ratios, so every stretch of the
-    schedule holds the sources near their shares.
+def _golden(number: Column) -> Column:
+    """The ``number``-th point of the golden-ratio sequence in [0, 1)."""
+    return number * F.lit(GOLDEN) % 1.0
+
+
+def source_blocks(sources: DataFrame, block: int) -> DataFrame:
+    """The blocks of each source: ``turn`` in which slots take them, and their words in a ``full`` and the ``last`` round.
+
+    Blocks take turns in the order of their golden points, so whatever part of a
+    source the last round still needs is spread evenly over it. Its last block is
+    cut to the words still missing.
     """
-    number = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.col("source").asc_nulls_last()))
-    blocks, rest = F.ceil(F.col("source_size") / block), F.col("__words") % F.col("source_size")
-    rounds = F.floor(F.col("__words") / F.col("source_size"))
-    slots = (
-        sources.withColumn("__shift", number * GOLDEN % 1.0)
-        .withColumn("__words", F.round("target").cast("long"))
-        .where("__words > 0")
+    words = F.round("target").cast("long")
+    size = F.least(F.lit(block), F.col("source_size") - F.col("block") * block)
+    order = Window.partitionBy("source").orderBy("point", "block")
+    missing = F.col("rest") - F.coalesce(F.sum("full").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        sources.where((F.col("source_size") > 0) & (words > 0))
         .select(
             "source",
-            "__shift",
-            blocks.alias("__blocks"),
-            rounds.alias("__rounds"),
-            rest.alias("__rest"),
-            (rounds * blocks + F.ceil(rest / block)).alias("__slots"),
+            "source_size",
+            F.floor(words / F.col("source_size")).alias("rounds"),
+            (words % F.col("source_size")).alias("rest"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("source_size") / block) - 1)).alias("block"),
         )
-        .withColumn("__slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__slots") - 1)))
+        .withColumn("full", size)
+        .withColumn("point", _golden(F.col("block")))
+        .withColumn("turn", F.row_number().over(order) - 1)
+        .withColumn("last", F.greatest(F.lit(0), F.least("full", missing)))
+        .select("source", "rounds", "block", "turn", "full", "last")
     )
-    number_in_source = F.col("__slot") % F.col("__blocks")
-    missing = F.col("__rest") - number_in_source * block
-    in_last_round = F.col("__slot") >= F.col("__rounds") * F.col("__blocks")
-    return slots.select(
-        ((F.col("__slot") + F.col("__shift")) / F.col("__slots")).alias("place"),
-        "source",
-        number_in_source.alias("block"),
-        F.when(in_last_round, F.least(missing, F.lit(block))).otherwise(F.lit(block)).cast("long").alias("words"),
+
+
+def schedule(sources: DataFrame, block: int) -> DataFrame:
+    """The training order: each slot's ``place``, its ``source``, and the ``block`` of it that it takes.
+
+    Point after point of the golden-ratio sequence falls into one of the shares
+    that the sources hold of [0, 1), which says whose turn it is; every stretch of
+    the schedule thus holds the sources near their shares. A source's slots are
+    ranked and take its blocks in turn, starting over after the last, until they
+    hold its target to the word: ``words`` says how many words from the block's
+    start on the slot takes. Gaps between the points are less than twice their
+    mean, so twice as many points as slots give every source all of its slots.
+    """
+    blocks = source_blocks(sources, block)
+    needed = blocks.groupBy("source").agg(
+        F.count(F.lit(1)).alias("blocks"),
+        (F.max("rounds") * F.count(F.lit(1)) + F.count_if(F.col("last") > 0)).alias("slots"),
+    )
+    everything = Window.partitionBy(F.lit(1))
+    before = everything.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("slots").over(before), F.lit(0)) / F.sum("slots").over(everything)
+    shares = needed.select(start.alias("at"), F.lit(-1).cast("long").alias("place"), F.struct("source", "blocks", "slots").alias("own"))
+    total = needed.agg(F.sum("slots").alias("slots")).where("slots > 0")
+    points = total.select(F.explode(F.sequence(F.lit(0).cast("long"), 2 * F.col("slots") - 1)).alias("place"))
+    points = points.select(_golden(F.col("place")).alias("at"), "place", F.lit(None).alias("own"))
+    # the share that a point falls into is the last one that starts at or before it
+    fallen = F.last("own", ignorenulls=True).over(everything.orderBy("at", "place"))
+    slots = (
+        shares.union(points)
+        .withColumn("own", fallen)
+        .where("place >= 0")
+        .select("place", "own.*")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("place")) - 1)
+        .where(F.col("rank") < F.col("slots"))
+        .select("place", F.col("source").alias("__source"), "blocks", "rank")
     )
+    taken = (F.col("rank") % F.col("blocks") == F.col("turn")) & F.col("__source").eqNullSafe(F.col("source"))
+    words = F.when(F.col("rank") < F.col("rounds") * F.col("blocks"), F.col("full")).otherwise(F.col("last"))
+    return slots.join(blocks, taken).select("place", "source", "block", words.cast("long").alias("words"))
 
 
 def mix_sources(

@@ -158,6 +158,34 @@ def test_every_stretch_of_the_schedule_is_mixed(spark):
         assert abs(sum(r["source"] == "b" for r in slots[i : i + 50]) - 10) <= 1
 
 
+def test_schedule_follows_golden_points_through_the_shares(spark):
+    sizes, goals, block = {"a": 95, "b": 40, None: 7}, {"a": 130, "b": 80, None: 3}, 10
+    rows = [(s, sizes[s], float(goals[s])) for s in sizes]
+    sources = spark.createDataFrame(rows, "source string, source_size long, target double")
+
+    def point(i):
+        return i * source_mix.GOLDEN % 1.0
+
+    slots = {}
+    for s in sizes:
+        blocks = sorted(range(-(-sizes[s] // block)), key=point)
+        slots[s], missing = [], goals[s]
+        while missing:
+            b = blocks[len(slots[s]) % len(blocks)]
+            slots[s].append((s, b, min(block, sizes[s] - b * block, missing)))
+            missing -= slots[s][-1][2]
+    total, expected, used = sum(map(len, slots.values())), [], dict.fromkeys(slots, 0)
+    for i in range(2 * total):
+        start = 0
+        for s in slots:
+            if start / total <= point(i) < (start + len(slots[s])) / total and used[s] < len(slots[s]):
+                expected.append((i, *slots[s][used[s]]))
+                used[s] += 1
+            start += len(slots[s])
+    assert [tuple(r) for r in source_mix.schedule(sources, block).orderBy("place").collect()] == expected
+    assert len(expected) == total
+
+
 def test_bucket_boundaries_are_optimal():
     longest, counts = np.array([1, 3, 4, 9, 10, 30]), np.array([5, 2, 9, 1, 4, 2])
 
