@@ -13,7 +13,7 @@ def repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     Only lines with a word count; a window is ``window`` such lines in a row,
     compared without white space at either end. Of equal windows, the first by
-    (``doc_id``, position) stays; every other one marks all its lines.
+    (``doc_id``, position) stays, NULL ids coming last; every other one marks all its lines.
     """
     lines = F.transform(
         F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"))
@@ -38,7 +38,7 @@ def repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     spread = docs.select("doc_id", F.xxhash64("text").alias("__text_key"), F.explode(windows).alias("__w")).select(
         "doc_id", "__text_key", F.col("__w.key").alias("key"), F.col("__w.at").alias("at")
     )
-    place = F.struct(F.col("doc_id"), F.col("__text_key"), F.get("at", F.lit(0)).alias("at"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("__text_key"), F.get("at", F.lit(0)).alias("at"))
     repeated = (
         spread.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n")
     )
@@ -64,21 +64,23 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     marks = repeated_lines(docs, window).select(
         F.col("doc_id").alias("__id"), F.col("__text_key").alias("__key"), "positions"
     )
-    joined = docs.join(marks, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__key")), "left")
-    lines = F.split("text", "\n")
+    # as one value, the input's columns can't clash with those of the join
+    whole = docs.select(F.struct("*").alias("__doc"))
+    same = F.col("__doc.doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("__doc.text") == F.col("__key"))
+    text, positions = F.col("__doc.text"), F.col("positions")
+    lines = F.split(text, "\n")
     kept = let(
         lines,
         lambda found: F.array_join(
-            F.transform(
-                F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("positions")), lambda i: F.get(found, i)
-            ),
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(found) - 1), positions), lambda i: F.get(found, i)),
             "\n",
         ),
     )
     counted = F.coalesce(F.size(F.filter(lines, lambda line: line.rlike(WORD))), F.lit(0))
-    return (
-        joined.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(counted))
-        .withColumn("n_removed", F.when(F.col("positions").isNull(), 0).otherwise(F.size("positions")))
-        .withColumn("text", F.when(F.col("positions").isNull(), F.col("text")).otherwise(kept))
-        .drop("__id", "__key", "positions")
-    )
+    found = {
+        "text": F.when(positions.isNull(), text).otherwise(kept),
+        "n_lines": F.when(text.isNull(), 0).otherwise(counted),
+        "n_removed": F.when(positions.isNull(), 0).otherwise(F.size(positions)),
+    }
+    columns = dict.fromkeys([*docs.columns, *found])
+    return whole.join(marks, same, "left").select(*[found.get(c, F.col(f"__doc.`{c}`")).alias(c) for c in columns])

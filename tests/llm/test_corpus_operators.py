@@ -227,6 +227,25 @@ def test_repeated_lines_go_once_seen(spark, empty):
     assert line_windows.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_match_brute_force(spark):
+    rng = random.Random(6)
+    texts = ["\n".join(rng.choice(["a", "b ", "c", "", " "]) for _ in range(rng.randrange(12))) for _ in range(60)]
+    rows = [(i if i else None, text, "clash", "clash") for i, text in enumerate(texts)]
+    seen, expected = set(), {}
+    for doc_id, text, *_ in [*rows[1:], rows[0]]:  # the row without an id comes last
+        lines = text.split("\n")
+        at = [i for i, line in enumerate(lines) if WORD.search(line)]
+        gone = set()
+        for w in (at[i : i + 3] for i in range(len(at) - 2)):
+            key = tuple(lines[i].strip() for i in w)
+            gone |= set(w) if key in seen else set()
+            seen.add(key)
+        expected[doc_id] = ("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone), "clash", "clash")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, positions string, __id string").repartition(3)
+    found = line_windows.drop_repeated_lines(docs).select("doc_id", "text", "n_removed", "positions", "__id")
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected
+
+
 def test_repeated_bytes_match_brute_force(docs, rows, empty):
     expected, seen = [], set()
     for doc_id, text, *_ in sorted({r[:2] for r in rows}, key=lambda r: (r[0] is None, r[0])):
