@@ -31,6 +31,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def kept_during(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """:func:`stored` rows for the jobs that run inside the block; their files are removed after it."""
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    path = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def word_count(text: Column) -> Column:
     """Words in ``text``; NULL counts as empty."""
     return F.size(words_of(text)).cast("long")

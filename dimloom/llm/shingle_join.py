@@ -12,13 +12,14 @@ discarded before its overlap is counted.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.llm.common import hash_bitmap, in_bitmap, shared, small_batches, stored
+from dimloom.llm.common import hash_bitmap, in_bitmap, kept_during, shared, small_batches, stored
 from dimloom.llm.groups import components
 from dimloom.llm.text_hashes import followed, hashed_words, mixed
 
@@ -91,7 +92,8 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
         return stored(found, "profiles")
 
 
-def _prefixes(docs: DataFrame, size: int, percent: int, common: pd.DataFrame) -> DataFrame:
+@contextmanager
+def _prefixes(docs: DataFrame, size: int, percent: int, common: pd.DataFrame) -> Iterator[DataFrame]:
     """``node``, ``n``, ``tokens``: the n-grams among which two similar documents must share one.
 
     Every document orders its n-grams alike, by their count in the corpus if
@@ -124,7 +126,9 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: pd.DataFrame) ->
             yield pd.DataFrame(rows, columns=["node", "n", "tokens"])
 
     with small_batches(spark), shared(spark, (common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64))) as known:
-        return stored(docs.select("text").mapInPandas(prefixed, "node long, n int, tokens array<long>"), "prefixes")
+        found = docs.select("text").mapInPandas(prefixed, "node long, n int, tokens array<long>")
+        with kept_during(found, "prefixes") as prefixes:
+            yield prefixes
 
 
 def _shared_entries(prefixes: DataFrame) -> DataFrame:
@@ -144,7 +148,8 @@ def _shared_entries(prefixes: DataFrame) -> DataFrame:
         return stored(prefixes.mapInPandas(chosen, "token long, node long, n int").distinct(), "entries")
 
 
-def _sets(docs: DataFrame, size: int, ids: DataFrame) -> DataFrame:
+@contextmanager
+def _sets(docs: DataFrame, size: int, ids: DataFrame) -> Iterator[DataFrame]:
     """``node``, ``n``, ``grams``: the whole n-gram sets of the documents in ``ids``, one per node."""
     spark = docs.sparkSession
 
@@ -158,7 +163,8 @@ def _sets(docs: DataFrame, size: int, ids: DataFrame) -> DataFrame:
     hashed = docs.select(F.xxhash64("doc_id").alias("hash"), "text")
     wanted_ids = hash_bitmap(ids.select(F.xxhash64("doc_id").alias("hash")), "hash")
     with small_batches(spark), shared(spark, wanted_ids) as wanted:
-        return stored(hashed.mapInPandas(gathered, "node long, n int, grams array<long>").dropDuplicates(["node"]), "sets")
+        # not stored: both joins of a comparison then share the one shuffle that drops repeated nodes
+        yield hashed.mapInPandas(gathered, "node long, n int, grams array<long>").dropDuplicates(["node"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -247,31 +253,32 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common = counts.where(F.col("n") * (1 << 22) >= total).toArrow().to_pandas()
 
-    entries = _shared_entries(_prefixes(docs, size, percent, common))
+    with _prefixes(docs, size, percent, common) as prefixes:
+        entries = _shared_entries(prefixes)
     lists = entries.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     entries = stored(entries.join(lists, "token").withColumn("component", F.lit(None).cast("long")), "entries")
 
-    def sets_of(chosen: DataFrame) -> DataFrame:
-        return _sets(docs, size, chosen.distinct().join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    def links(pairs: DataFrame) -> DataFrame:
+        ids = _both(pairs).distinct().join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        with _sets(docs, size, ids) as sets:
+            return stored(_similar(pairs, sets, percent), "links")
 
     # one partner for each document settles most groups, so few of the other pairs need looking at
     met = _reachable(_met(entries, _block(entries, 1), percent), percent)
-    first = stored(met.groupBy("b").agg(F.min("a").alias("a")), "pairs")
-    grouped = components(stored(_similar(first, sets_of(_both(first)), percent), "links"))
+    grouped = components(links(stored(met.groupBy("b").agg(F.min("a").alias("a")), "pairs")))
 
     entries = stored(_split_lists(entries, grouped), "entries")
     rows = _block(entries, block)
     pairs = stored(_reachable(_met(entries, rows, percent), percent, block), "pairs")
     # the rest of the lists that are longer than one block
     entries = stored(_without(entries.where(F.col("members") > block), rows), "entries")
-    sets = sets_of(_both(pairs).union(entries.select("node")))
-    grouped = components(stored(_similar(pairs, sets, percent), "links").union(grouped))
+    grouped = components(links(pairs).union(grouped))
     while not entries.isEmpty():
         entries = stored(_split_lists(entries, grouped), "entries")
         block *= 16
         rows = _block(entries, block)
-        met = _met(entries, rows, percent).select("a", "b").distinct()
-        grouped = components(stored(_similar(met, sets, percent), "links").union(grouped))
+        pairs = stored(_met(entries, rows, percent).select("a", "b").distinct(), "pairs")
+        grouped = components(links(pairs).union(grouped))
         entries = stored(_without(entries, rows), "entries")
 
     members = nodes.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))

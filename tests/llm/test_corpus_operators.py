@@ -227,6 +227,18 @@ def test_repeated_lines_go_once_seen(spark, empty):
     assert line_windows.drop_repeated_lines(empty).count() == 0
 
 
+def test_long_texts_link_exactly_at_the_threshold(spark):
+    # made-up words, all different: 36,754 of 43,240 n-grams are shared, which is 85 % exactly
+    shared = [f"w{i}" for i in range(36_757)]
+    near = [" ".join([*shared, *(f"{side}{i}" for i in range(3243 + more))]) for side, more in (("a", 0), ("b", 0), ("c", 5))]
+    docs = spark.createDataFrame(list(enumerate(near)), "doc_id long, text string")
+    sets = [set(zip(*[text.split()[i:] for i in range(4)])) for text in near]
+    linked = [100 * len(sets[0] & s) >= 85 * len(sets[0] | s) for s in sets]
+    assert linked == [True, True, False]
+    found = shingle_join.group_similar(docs, size=4, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {0: 0, 1: 0, 2: 2}
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(6)
     texts = ["\n".join(rng.choice(["a", "b ", "c", "", " "]) for _ in range(rng.randrange(12))) for _ in range(60)]
