@@ -18,7 +18,7 @@ if TYPE_CHECKING:
 
 _MARKS = b".,;:!?"
 #: Distinct pre-tokens that a worker counts before it passes them on, and rows that it passes on at once.
-_HELD, _ROWS = 300_000, 50_000
+_HELD, _ROWS = 150_000, 20_000
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -51,9 +51,11 @@ def pre_tokens(word: bytes, split_marks: bool) -> tuple[bytes, ...]:
 
 def piece_counts(tokenizer: Tokenizer, words: list[str], together: int = 256) -> np.ndarray:
     """The number of tokens of each word, tokenising many at once and telling them apart by where tokens begin."""
-    groups = [words[i : i + together] for i in range(0, len(words), together)]
     counts = [np.empty(0, np.int64)]
-    for group, encoded in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+    for i in range(0, len(words), together):
+        group = words[i : i + together]
+        # one at a time: a batch would start threads, each with memory of its own
+        encoded = tokenizer.encode(" ".join(group), add_special_tokens=False)
         starts = np.cumsum([0, *[len(word) + 1 for word in group[:-1]]])
         begins = np.fromiter((begin for begin, _ in encoded.offsets), np.int64)
         counts.append(np.bincount(np.searchsorted(starts, begins, "right") - 1, minlength=len(group)))
