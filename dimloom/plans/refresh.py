@@ -189,5 +189,5 @@ def refresh_warehouse(
     return (
         spark.read.parquet(audit_dir)
         .where(F.col("run_id") == run_id)
-        .select("table_name", "status", "cause", "row_count", "inserted", "updated", "unchanged")
+        .select("table_name", "row_count", "inserted", "updated", "unchanged", "status", "cause")
     )
