@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +18,19 @@ from dimloom.operators.difference import table_difference
 from dimloom.plans.refresh import EMPLOYEE_IDS, load_targets, provision, refresh_warehouse
 from dimloom.plans.warehouse import TARGET_KEYS, WAREHOUSE_SCHEMAS
 from dimloom.session import run_database, run_folder
-from dimloom.sinks import append_new_keys, qualified
-from dimloom.sinks.catalog import forget_database
+from dimloom.sinks import append_new_keys, compact_table, file_sizes, qualified
+from dimloom.sinks.catalog import forget_database, remove_superseded
 from dimloom.sinks.erasure import erase
 from dimloom.sinks.periods import read_months, replace_period, write_months
 
+log = logging.getLogger(__name__)
+
 #: The fifth of each month from February to July 2024.
 RUN_DATES = tuple(dt.date(2024, month, 5) for month in range(2, 8))
 WORK_FACT = WAREHOUSE_SCHEMAS["fact_employee_work"]
 WORK_GRAIN = TARGET_KEYS["fact_employee_work"]
+#: Targets whose files are laid out by a column that reads filter on.
+CLUSTERED_BY = {"fact_employee_work": "work_date"}
 
 
 def filters_on(run_date: dt.date) -> dict:
@@ -43,6 +49,14 @@ def warehouse_monthly_runs(
     warehouse. It finds the stored tables again by the notes kept beside their
     files, and adds to them.
     """
+    root, _ = _run_monthly(spark, source_dir, run_dates, catalog)
+    return spark.read.parquet(f"{root}/load_audit").select(
+        F.col("run_id").cast("date").alias("run_date"), "table_name", F.col("row_count").alias("rows_stored")
+    )
+
+
+def _run_monthly(spark: SparkSession, source_dir: str, run_dates: Sequence[dt.date], catalog: str) -> tuple[str, str]:
+    """The folder and database of a warehouse after a refresh on each of ``run_dates``."""
     root, database = run_folder(spark, "warehouse_monthly"), f"{catalog}.{run_database('warehouse_monthly')}"
     for run_date in run_dates:
         session = spark.newSession()
@@ -57,9 +71,32 @@ def warehouse_monthly_runs(
             run_id=run_date.isoformat(),
         )
         forget_database(session, database)
-    return spark.read.parquet(f"{root}/load_audit").select(
-        F.col("run_id").cast("date").alias("run_date"), "table_name", F.col("row_count").alias("rows_stored")
-    )
+    return root, database
+
+
+def maintain_warehouse(spark: SparkSession, database: str, root: str, rows_per_file: int) -> DataFrame:
+    """Rewrite every target into few files, the work fact by date, and remove the copies that loads have replaced.
+
+    No row changes. A copy that another process wrote may still be read there; it
+    stays, and the log names it. Returns each target's rows and files.
+    """
+    sizes = []
+    for name in WAREHOUSE_SCHEMAS:
+        table = qualified(database, name)
+        compact_table(spark, table, root, rows_per_file, CLUSTERED_BY.get(name))
+        for folder in remove_superseded(spark, table, root):
+            log.warning("%s: %s is superseded, but another process wrote it", name, folder)
+        sizes.append(file_sizes(spark, table).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, sizes)
+
+
+def warehouse_maintenance(
+    spark: SparkSession, source_dir: str, rows_per_file: int = 100_000, run_dates: Sequence[dt.date] = RUN_DATES
+) -> DataFrame:
+    """Rows and files of each target once a warehouse loaded over several months was tidied up."""
+    root, database = _run_monthly(spark, source_dir, run_dates, "spark_catalog")
+    provision(spark, database, root)
+    return maintain_warehouse(spark, database, root, rows_per_file)
 
 
 def work_fact_backfill(

@@ -5,6 +5,7 @@ from dimloom.sinks.writes import (
     append_new_keys,
     append_table,
     compact_table,
+    file_sizes,
     merge_metrics,
     replace_table,
     upsert_table,
@@ -18,6 +19,7 @@ __all__ = [
     "append_new_keys",
     "append_table",
     "compact_table",
+    "file_sizes",
     "merge_metrics",
     "replace_table",
     "upsert_table",

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.dedup import keep_first
-from dimloom.sinks.catalog import folder_name, new_location, switch_table
+from dimloom.sinks.catalog import folder_name, new_location, switch_table, table_location
 
 
 def _without_keys_of(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -169,17 +169,40 @@ def append_new_keys(
     return {"appended": appended, "skipped": int(offered.get["n"]) - appended}
 
 
-def compact_table(spark: SparkSession, table: str, root: str, rows_per_file: int = 1_000_000) -> str:
-    """Rewrite ``table`` into evenly sized files of at most ``rows_per_file`` rows.
+def compact_table(
+    spark: SparkSession, table: str, root: str, rows_per_file: int = 1_000_000, cluster_by: str | None = None
+) -> str:
+    """Rewrite ``table`` into files of at most ``rows_per_file`` rows, at most twice as many as its rows need.
 
-    The row count comes from Parquet footers; rows are spread round-robin
-    over ``ceil(rows / rows_per_file)`` tasks, and ``maxRecordsPerFile``
-    caps every file. The rows are unchanged; the table switches to the new
-    files in one catalog statement.
+    The row count comes from Parquet footers. Rows are spread round-robin over
+    ``ceil(rows / rows_per_file)`` tasks, and ``maxRecordsPerFile`` caps every
+    file. The rows are unchanged; the table switches to the new files in one
+    catalog statement.
+
+    With ``cluster_by`` the files follow each other by that column, NULLs first,
+    so a read of trailing days skips all files but the newest. Two files share at
+    most one value. A hash of the row breaks ties between ranges, so that a value
+    with very many rows fills several tasks.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be positive")
     current = spark.table(table)
-    n = current.count()
-    tasks = max(1, math.ceil(n / rows_per_file))
-    return replace_table(spark, table, current.repartition(tasks), root, rows_per_file=rows_per_file)
+    tasks = max(1, math.ceil(current.count() / rows_per_file))
+    if cluster_by is None:
+        dealt = current.repartition(tasks)
+    else:
+        tie = F.xxhash64(*current.columns)
+        dealt = current.repartitionByRange(tasks, F.col(cluster_by), tie).sortWithinPartitions(cluster_by)
+    return replace_table(spark, table, dealt, root, rows_per_file=rows_per_file)
+
+
+def file_sizes(spark: SparkSession, table: str) -> DataFrame:
+    """One row for ``table``: ``row_count``, ``file_count`` and ``largest_file``, the most rows in one file."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_location(spark, table))
+    rows = spark.table(table).groupBy("_metadata.file_path").agg(F.count(F.lit(1)).alias("n"))
+    totals = rows.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), F.coalesce(F.max("n"), F.lit(0)).alias("largest_file")
+    )
+    # both sides are a single row of totals
+    counted = files.agg(F.count("path").alias("file_count"))
+    return totals.join(counted, F.lit(True)).select("row_count", "file_count", "largest_file")

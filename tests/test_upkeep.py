@@ -7,10 +7,22 @@ from pathlib import Path
 
 import pytest
 
+from dimloom.jobs.upkeep import maintain_warehouse
 from dimloom.operators.difference import apply_difference, table_difference
 from dimloom.operators.history import merge_changes
+from dimloom.plans.refresh import refresh_warehouse
+from dimloom.plans.warehouse import WAREHOUSE_SCHEMAS
 from dimloom.session import run_folder
-from dimloom.sinks import create_target_tables, ensure_database, qualified, upsert_table
+from dimloom.sinks import (
+    append_table,
+    compact_table,
+    create_target_tables,
+    ensure_database,
+    file_sizes,
+    qualified,
+    table_location,
+    upsert_table,
+)
 from dimloom.sinks.catalog import forget_database, table_exists
 from dimloom.sinks.erasure import erase, without_erased
 from dimloom.sinks.periods import MONTH, read_months, replace_period, write_months
@@ -139,3 +151,40 @@ def test_only_folders_of_this_process_are_removed(spark, people, monkeypatch):
     monkeypatch.setattr("dimloom.sinks.catalog._made_here", set())
     left = erase(spark, table, spark.createDataFrame([(1,)], "id int"), "id", ["id"], root)
     assert len(left) == 2 and all(Path(folder).exists() for folder in left)
+
+
+def test_upkeep_changes_no_row_and_orders_the_fact_by_date(spark, test_data_dir):
+    root, database = run_folder(spark, "upkeep-test"), f"upkeep_test_{uuid.uuid4().hex[:8]}"
+    refresh_warehouse(spark, f"{test_data_dir}/odd", database, root, report_sources=False)
+    before = {name: rows(spark.table(qualified(database, name))) for name in WAREHOUSE_SCHEMAS}
+    for _ in range(2):
+        sizes = {r.table_name: r for r in maintain_warehouse(spark, database, root, 300).collect()}
+        assert {name: rows(spark.table(qualified(database, name))) for name in WAREHOUSE_SCHEMAS} == before
+    for name, stored in before.items():
+        assert sizes[name].row_count == len(stored)
+        assert sizes[name].largest_file <= 300
+        assert sizes[name].file_count <= max(1, 2 * -(-len(stored) // 300))
+        versions = Path(table_location(spark, qualified(database, name)).removeprefix("file:")).parent
+        assert len(list(versions.glob("v-*"))) == 1
+    fact = spark.table(qualified(database, "fact_employee_work")).select("_metadata.file_path", "work_date")
+    days = {}
+    for path, day in fact.collect():
+        days.setdefault(path, []).append(day or dt.date.min)
+    spans = sorted((min(d), max(d)) for d in days.values())
+    assert len(spans) > 3
+    assert all(last <= first for (_, last), (first, _) in zip(spans, spans[1:]))
+
+
+def test_a_value_with_most_rows_fills_several_files(spark):
+    root, database = run_folder(spark, "cluster-test"), f"cluster_test_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database, f"{root}/{database}.db")
+    create_target_tables(spark, database, {"t": {"k": "bigint", "v": "bigint"}, "empty": {"k": "bigint"}}, root)
+    table = qualified(database, "t")
+    append_table(spark, table, spark.range(2000).selectExpr("if(id % 4 = 0, id, 7) as k", "id as v").repartition(9))
+    compact_table(spark, table, root, 200, "k")
+    dealt = spark.table(table).where("k = 7").select("_metadata.file_path").distinct()
+    assert dealt.count() >= 7
+    assert file_sizes(spark, table).first().largest_file <= 200
+    compact_table(spark, qualified(database, "empty"), root, 200, "k")
+    empty = file_sizes(spark, qualified(database, "empty")).first()
+    assert (empty.row_count, empty.largest_file) == (0, 0) and empty.file_count <= 1
