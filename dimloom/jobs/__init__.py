@@ -7,7 +7,8 @@ Jobs that store tables write them under the session's shared folder
 
 Modules by area: ``warehouse`` (dimensions and facts), ``loads`` (stored
 targets and whole refreshes), ``sources`` (increments and checks),
-``cleansing``, ``joins``, ``reports`` and ``quality``. Each has an
+``cleansing``, ``joins``, ``reports``, ``quality``, ``working_time`` (rest,
+presence, pay against work) and ``upkeep`` (a stored warehouse over months). Each has an
 ``*_sql`` sibling that states the jobs' results as DuckDB SQL over the same
 Parquet files, which the tests compare with the Spark results;
 ``sql_fragments`` holds the column rules in SQL form.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from dimloom.jobs._io import read
 from dimloom.operators import audit_row_counts
 from dimloom.sources import HR_SOURCES, check_sources, read_source, read_sources, trailing_days
+from dimloom.sources.profile import profile_columns
 
 DEFAULT_RUN_DATE = dt.date(2024, 7, 5)
 ATTENDANCE_LOOKBACK_DAYS = 35
@@ -58,3 +60,12 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which needed columns each source has, and their types; fails without employees."""
     sources = {name: read_source(spark, source_dir, name) for name in HR_SOURCES}
     return check_sources(spark, sources)
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls, distinct values, ranges and the commonest value's rows for every column of every source."""
+    profiles = [
+        profile_columns(read_source(spark, source_dir, name)).select(F.lit(name).alias("source_name"), "*")
+        for name in HR_SOURCES
+    ]
+    return reduce(DataFrame.unionByName, profiles)

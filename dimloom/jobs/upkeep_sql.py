@@ -36,6 +36,9 @@ WHERE a.loaded_at < TIMESTAMP '{run}' AND a.work_date >= DATE '{run}' - 35"""
 
 WAREHOUSE_MONTHLY_RUNS_SQL = " UNION ALL ".join(_stored_after(day) for day in _RUNS)
 
+#: Where every target fits into one file.
+WAREHOUSE_MAINTENANCE_SQL = f"SELECT table_name, n, 1, n FROM ({_stored_after(_RUNS[-1])})"
+
 WORK_FACT_BACKFILL_SQL = f"""WITH
 att_old AS (SELECT * FROM attendance WHERE loaded_at < TIMESTAMP '2024-04-01'),
 lv_old AS (SELECT * FROM leave_records WHERE loaded_at < TIMESTAMP '2024-04-01'),

@@ -23,10 +23,18 @@ from dimloom.jobs import (
     upkeep_sql,
     warehouse,
     warehouse_sql,
+    working_time,
+    working_time_sql,
 )
 from oracle import assert_same_rows, data_dir
 
 CASES = {
+    "working_time_breaches": (working_time.working_time_breaches, working_time_sql.WORKING_TIME_BREACHES_SQL),
+    "peak_presence_by_location": (working_time.peak_presence_by_location, working_time_sql.PEAK_PRESENCE_BY_LOCATION_SQL),
+    "payroll_attendance_reconciliation": (
+        working_time.payroll_attendance_reconciliation,
+        working_time_sql.PAYROLL_ATTENDANCE_RECONCILIATION_SQL,
+    ),
     "labour_cost_by_department_month": (
         reports.labour_cost_by_department_month,
         reports_sql.LABOUR_COST_BY_DEPARTMENT_MONTH_SQL,
@@ -120,6 +128,7 @@ CASES = {
     "dim_employee_history": (warehouse.dim_employee_history, upkeep_sql.DIM_EMPLOYEE_HISTORY_SQL),
     "dim_employee_erasure": (upkeep.dim_employee_erasure, upkeep_sql.DIM_EMPLOYEE_ERASURE_SQL),
     "warehouse_monthly_runs": (upkeep.warehouse_monthly_runs, upkeep_sql.WAREHOUSE_MONTHLY_RUNS_SQL),
+    "warehouse_maintenance": (upkeep.warehouse_maintenance, upkeep_sql.WAREHOUSE_MAINTENANCE_SQL),
     "work_fact_backfill": (upkeep.work_fact_backfill, upkeep_sql.WORK_FACT_BACKFILL_SQL),
     "work_fact_drift": (upkeep.work_fact_drift, upkeep_sql.WORK_FACT_DRIFT_SQL),
     "warehouse_from_model": (loads.warehouse_from_model, warehouse_sql.FACT_EMPLOYEE_WORK_SQL),
