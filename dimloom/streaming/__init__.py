@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as source rows land."""
 
-from dimloom.streaming.tables import AppendTable, ChangeSetTable, VersionedTable
 from dimloom.streaming.jobs import (
     attendance_daily_hours,
     attendance_dedup_append,
@@ -10,9 +9,6 @@ from dimloom.streaming.jobs import (
 )
 
 __all__ = [
-    "AppendTable",
-    "ChangeSetTable",
-    "VersionedTable",
     "attendance_daily_hours",
     "attendance_dedup_append",
     "leave_latest_upsert",

@@ -2,207 +2,160 @@
 
 Each job takes a streaming DataFrame (usually ``spark.readStream`` over the
 folder where a source lands its files), a table folder and a checkpoint
-folder, and runs until the rows available now are processed
-(``availableNow``). Progress lives in the checkpoint: starting the job
-again resumes after the last committed micro-batch. No watermark is set,
-because a row counts however late it lands.
+folder, processes the rows available now and returns the table. Progress
+lives in the checkpoint: starting the job again resumes after the last
+finished micro-batch. No watermark is set, because a row counts however late
+it lands.
+
+A micro-batch is reduced and written as plain Parquet under its own number,
+``batch=<id>``. If a stopped stream repeats its last batch, the batch replaces
+what it wrote before, so no row counts twice. Reading the table groups the
+batches' rows by key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dimloom.functions import cast_decimal, parse_decimal_text
-from dimloom.plans.warehouse import employee_keys, finish_work_fact, payroll_latest
-from dimloom.operators.dedup import keep_first
-from dimloom.streaming.tables import (
-    AppendTable,
-    ChangeSetTable,
-    append_new_records,
-    commit_change_set,
-)
-
-
-# Change sets are folded into a base version every this many micro-batches.
-COMPACT_EVERY = 8
+from dimloom.plans.warehouse import finish_work_fact, payroll_latest
 
+Reduce = Callable[[DataFrame], DataFrame]
 
-def _schema(spark: SparkSession, ddl: str) -> StructType:
-    return spark.createDataFrame([], ddl).schema
 
-
-def run_until_done(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+def run_until_done(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Run ``on_batch`` over every micro-batch available now, then stop."""
     query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
 
-# ------------------------------------------------------------ daily attendance totals
+def _keep_reduced(stream: DataFrame, path: str, checkpoint: str, schema: str, reduce: Reduce, combine: Reduce) -> DataFrame:
+    """Store each micro-batch as ``reduce`` leaves it; the table is ``combine`` over all batches."""
+    spark = stream.sparkSession
+    # a table without rows, for sources that have landed nothing yet
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch=-1")
 
-DAILY_HOURS_DDL = "employee_id bigint, day date, rows bigint, max_hours double, total_hours double"
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
+    run_until_done(stream, on_batch, checkpoint)
+    return combine(spark.read.schema(schema).parquet(path))
 
-def _add_totals(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("employee_id", "day").agg(
-        F.sum("rows").alias("rows"), F.max("max_hours").alias("max_hours"), F.sum("total_hours").alias("total_hours")
-    )
 
+# ------------------------------------------------------------ attendance
+
+DAILY_HOURS = "employee_id bigint, day date, rows bigint, max_hours double, total_hours double"
 
-def attendance_daily_hours(
-    attendance: DataFrame, table_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
-) -> ChangeSetTable:
-    """Running per employee-day totals: rows, largest and summed hours.
 
-    Each micro-batch commits its own totals per (employee_id, day) as a
-    change set; reading adds the change sets up (sums and maxima are
-    order-free), and every ``compact_every`` batches they are folded into a
-    base. A replayed batch id is never committed twice, so no row is
-    counted twice.
+def attendance_daily_hours(attendance: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Running totals per employee and day: rows, largest and summed hours.
+
+    NULL employees and days form groups of their own. Copies of a row count
+    each time they land.
     """
-    spark = attendance.sparkSession
-    table = ChangeSetTable(table_path, _schema(spark, DAILY_HOURS_DDL), _add_totals)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("employee_id", F.to_date("work_date").alias("day")).agg(
+    def totals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("employee_id", F.to_date("work_date").alias("day")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.max("hours_worked").alias("max_hours"),
             F.sum("hours_worked").alias("total_hours"),
         )
-        commit_change_set(batch.sparkSession, table, totals, batch_id, compact_every)
 
-    run_until_done(attendance, on_batch, checkpoint)
-    return table
+    def added_up(batches: DataFrame) -> DataFrame:
+        return batches.groupBy("employee_id", "day").agg(
+            F.sum("rows").alias("rows"), F.max("max_hours").alias("max_hours"), F.sum("total_hours").alias("total_hours")
+        )
 
+    return _keep_reduced(attendance, path, checkpoint, DAILY_HOURS, totals, added_up)
 
-# ------------------------------------------------------------ attendance landing, once
 
-ATTENDANCE_DDL = (
+ATTENDANCE = (
     "attendance_id bigint, employee_id bigint, work_date timestamp_ntz, hours_worked double, "
     "source_system string, loaded_at timestamp_ntz"
 )
-RECORD_KEY = ["attendance_id", "employee_id", "work_date", "hours_worked", "source_system"]
 
 
-def attendance_dedup_append(attendance: DataFrame, table_path: str, checkpoint: str) -> AppendTable:
-    """Append each distinct attendance record once, with its earliest ``loaded_at``.
+def attendance_dedup_append(attendance: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Each distinct attendance record once, with its earliest ``loaded_at``.
 
-    Exact copies and later re-deliveries (same values, later ``loaded_at``)
-    are dropped: each micro-batch keeps the earliest copy of each record and
-    appends only records the sink does not hold yet.
+    Exact copies and re-deliveries (same values, another ``loaded_at``) are one
+    record, in whatever order they land. Stored batches are only appended to.
     """
-    spark = attendance.sparkSession
-    table = AppendTable(table_path, _schema(spark, ATTENDANCE_DDL))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*RECORD_KEY).agg(F.min("loaded_at").alias("loaded_at"))
-        append_new_records(batch.sparkSession, table, first, RECORD_KEY, batch_id)
+    def earliest(rows: DataFrame) -> DataFrame:
+        record = ["attendance_id", "employee_id", "work_date", "hours_worked", "source_system"]
+        return rows.groupBy(*record).agg(F.min("loaded_at").alias("loaded_at"))
 
-    run_until_done(attendance, on_batch, checkpoint)
-    return table
+    return _keep_reduced(attendance, path, checkpoint, ATTENDANCE, earliest, earliest)
 
 
 # ------------------------------------------------------------ latest version per id
 
-
-def _greatest(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    """One row per key: the greatest by ``value_cols`` in order, NULLs last."""
-    best = df.groupBy(key).agg(F.max(F.struct(*value_cols)).alias("__m"))
-    return best.select(key, *[F.col(f"__m.{c}").alias(c) for c in value_cols])
-
-
-LEAVE_DDL = (
+LEAVE = (
     "leave_id bigint, employee_id bigint, work_date date, leave_hours string, leave_type string, "
     "status string, note string, loaded_at timestamp_ntz"
 )
-LEAVE_ORDER = ["loaded_at", "employee_id", "work_date", "leave_hours", "leave_type", "status", "note"]
 
 
-def leave_latest_upsert(
-    leave_records: DataFrame, table_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
-) -> ChangeSetTable:
-    """Keep the latest version of each leave record, upserted on ``leave_id``.
+def leave_latest_upsert(leave_records: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """The latest version of each leave record.
 
     The latest ``loaded_at`` wins; ties go to the greatest values, NULLs
-    last. Each micro-batch commits its own winners per id; reading keeps
-    the winner across change sets by the same rule, so the result does not
-    depend on arrival order or replays.
+    last, so the order in which versions land doesn't matter.
     """
-    spark = leave_records.sparkSession
-
-    def fold(changes: DataFrame) -> DataFrame:
-        return _greatest(changes, "leave_id", LEAVE_ORDER)
-
-    table = ChangeSetTable(table_path, _schema(spark, LEAVE_DDL), fold)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        commit_change_set(batch.sparkSession, table, fold(batch), batch_id, compact_every)
+    def latest(rows: DataFrame) -> DataFrame:
+        order = ["loaded_at", "employee_id", "work_date", "leave_hours", "leave_type", "status", "note"]
+        best = rows.groupBy("leave_id").agg(F.max(F.struct(*order)).alias("best"))
+        return best.select("leave_id", *[f"best.{name}" for name in [*order[1:], "loaded_at"]])
 
-    run_until_done(leave_records, on_batch, checkpoint)
-    return table
+    return _keep_reduced(leave_records, path, checkpoint, LEAVE, latest, latest)
 
 
-PAYROLL_DDL = (
+PAYROLL = (
     "payroll_id bigint, employee_id bigint, pay_period_end date, gross_pay decimal(12,2), "
     "tax_amount decimal(12,2), net_pay decimal(12,2), currency string, loaded_at timestamp_ntz"
 )
 
 
-def payroll_corrections_upsert(
-    payroll: DataFrame, table_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
-) -> ChangeSetTable:
-    """Apply payroll lines and later corrections to a table keyed by ``payroll_id``.
-
-    Each batch is reduced with the same rule as the batch job (latest
-    ``loaded_at``, then greatest gross and tax) and committed as a change
-    set; reading applies the rule across change sets, so the table equals
-    the batch result at every point.
-    """
-    spark = payroll.sparkSession
-
-    def fold(changes: DataFrame) -> DataFrame:
-        return payroll_latest(changes.drop("net_pay"))
-
-    table = ChangeSetTable(table_path, _schema(spark, PAYROLL_DDL), fold)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        commit_change_set(batch.sparkSession, table, payroll_latest(batch), batch_id, compact_every)
-
-    run_until_done(payroll, on_batch, checkpoint)
-    return table
+def payroll_corrections_upsert(payroll: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Payroll lines with their corrections applied, by the rule of the batch job (``payroll_latest``)."""
+    return _keep_reduced(payroll, path, checkpoint, PAYROLL, payroll_latest, payroll_latest)
 
 
 # ------------------------------------------------------------ work fact
 
-DAYS_DDL = "employee_id bigint, work_date date, hours_worked decimal(10,2), leave_hours decimal(10,2), attended int"
-WORK_FACT_DDL = (
-    "work_date date, employee_hk string, job_hk string, hours_worked decimal(10,2), leave_hours decimal(10,2)"
+EMPLOYEE_DAYS = (
+    "employee_id bigint, work_date date, hours_worked decimal(10,2), leave_hours decimal(10,2), attended int, "
+    "month string, batch bigint"
+)
+WORK_FACT = (
+    "work_date date, employee_hk string, job_hk string, hours_worked decimal(10,2), leave_hours decimal(10,2), month string"
 )
-WORK_FACT_COLUMNS = ["work_date", "employee_hk", "job_hk", "hours_worked", "leave_hours"]
 
 
-def _largest_per_day(df: DataFrame) -> DataFrame:
-    return df.groupBy("employee_id", "work_date").agg(
-        F.max("hours_worked").alias("hours_worked"),
-        F.max("leave_hours").alias("leave_hours"),
-        F.max("attended").alias("attended"),
+def _largest_per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("employee_id", "work_date").agg(
+        *[F.max(name).alias(name) for name in ("hours_worked", "leave_hours", "attended")]
     )
 
 
-def _newest_fact_rows(df: DataFrame) -> DataFrame:
-    """Per (employee_hk, work_date), the row rebuilt by the latest batch."""
-    return keep_first(df, ["employee_hk", "work_date"], [F.col("batch_id").desc()])
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.coalesce(F.date_format("work_date", "yyyy-MM"), F.lit("none")))
+
+
+def _replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``rows``, replacing only the partitions that they fall into."""
+    writer = rows.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(path)
 
 
 def work_fact_upsert(
@@ -213,65 +166,41 @@ def work_fact_upsert(
     jobs: DataFrame | None,
     folder: str,
     checkpoint: str,
-    compact_every: int = COMPACT_EVERY,
-) -> ChangeSetTable:
-    """Keep the work fact current from attendance and leave streams.
-
-    Both streams are projected to employee-day rows and unioned. Each
-    micro-batch (1) commits its largest hours and leave per (employee_id,
-    day) as a change set of the employee-day table, whose reads keep the
-    largest values (order-free, so late rows simply update their day), and
-    (2) rebuilds the fact rows of the (employee_hk, day) keys it touched
-    from that table and the static employees, job history and jobs, and
-    commits them as a change set of the fact, whose reads keep each key's
-    most recent rebuild. Both tables fold into bases every
-    ``compact_every`` batches.
+) -> DataFrame:
+    """Keep the work fact current from attendance and leave as they land.
+
+    Each micro-batch stores its largest hours and leave per employee and day,
+    then rebuilds the fact for the months that it touches, from all that has
+    landed for them. Months it doesn't touch are neither read nor written.
     """
     spark = attendance.sparkSession
-    base = folder.rstrip("/")
-    days_table = ChangeSetTable(f"{base}/employee_days", _schema(spark, DAYS_DDL), _largest_per_day)
-    fact_table = ChangeSetTable(
-        f"{base}/fact_employee_work",
-        _schema(spark, WORK_FACT_DDL + ", batch_id bigint"),
-        _newest_fact_rows,
-        output=WORK_FACT_COLUMNS,
-    )
+    days_path, fact_path = f"{folder}/employee_days", f"{folder}/fact_employee_work"
+    none = F.lit(None).cast("decimal(10,2)")
     worked = attendance.select(
         "employee_id",
         F.to_date("work_date").alias("work_date"),
         cast_decimal("hours_worked", 10, 2).alias("hours_worked"),
-        F.lit(None).cast("decimal(10,2)").alias("leave_hours"),
+        none.alias("leave_hours"),
         F.lit(1).alias("attended"),
     )
-    away = (
-        leave_records.select(
-            "employee_id",
-            F.col("work_date").cast("date").alias("work_date"),
-            F.lit(None).cast("decimal(10,2)").alias("hours_worked"),
-            parse_decimal_text("leave_hours", 10, 2).alias("leave_hours"),
-            F.lit(0).alias("attended"),
-        ).where(F.col("employee_id").isNotNull() & F.col("work_date").isNotNull())
-    )
-    keys = employee_keys(employees)
+    away = leave_records.select(
+        "employee_id",
+        F.col("work_date").cast("date").alias("work_date"),
+        none.alias("hours_worked"),
+        parse_decimal_text("leave_hours", 10, 2).alias("leave_hours"),
+        F.lit(0).alias("attended"),
+    ).where("employee_id is not null and work_date is not null")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if batch_id in fact_table.committed_versions(s):
-            return
-        changed = _largest_per_day(batch)
-        commit_change_set(s, days_table, changed, batch_id, compact_every)
-        touched = (
-            changed.join(keys, "employee_id", "left")
-            .select(F.col("employee_hk").alias("__hk"), F.col("work_date").alias("__day"))
-            .distinct()
-        )
-        attended = days_table.read(s).where(F.col("attended") == 1).join(keys, "employee_id", "left")
-        cond = F.col("employee_hk").eqNullSafe(F.col("__hk")) & F.col("work_date").eqNullSafe(F.col("__day"))
-        affected = attended.join(touched, cond, "left_semi").select(
-            "employee_id", "work_date", "hours_worked", "leave_hours"
-        )
-        rows = finish_work_fact(affected, employees, job_history, jobs).withColumn("batch_id", F.lit(batch_id))
-        commit_change_set(s, fact_table, rows, batch_id, compact_every)
-
+        landed = _with_month(_largest_per_day(batch)).withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
+        _replace_partitions(landed, days_path, "month", "batch")
+        touched = [f"{days_path}/month={row.month}" for row in landed.select("month").distinct().collect()]
+        landed.unpersist()
+        if touched:
+            reader = batch.sparkSession.read.schema(EMPLOYEE_DAYS).option("basePath", days_path)
+            days = _largest_per_day(reader.parquet(*touched)).where("attended = 1").drop("attended")
+            _replace_partitions(_with_month(finish_work_fact(days, employees, job_history, jobs)), fact_path, "month")
+
+    spark.createDataFrame([], WORK_FACT).drop("month").write.mode("overwrite").parquet(f"{fact_path}/month=empty")
     run_until_done(worked.unionByName(away), on_batch, checkpoint)
-    return fact_table
+    return spark.read.schema(WORK_FACT).parquet(fact_path).drop("month")
