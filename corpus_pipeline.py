@@ -17,7 +17,8 @@ from dimloom.llm.jobs import learn_quality, pack_documents
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the labelled documents, doesn't reject."""
     model = learn_quality(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
-    return quality_gam.score_texts(docs, model, "__score").where("__score >= 0.3").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text")
+    return quality_gam.score_texts(whole, model).where("score >= 0.3").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
