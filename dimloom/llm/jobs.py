@@ -95,13 +95,15 @@ def packed_batches(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` with the length bucket and training batch of every row; lengths are tokens."""
     # ids may repeat, so rows are numbered, and stored to keep their numbers
-    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    texts = numbered.select(F.col("__row").alias("doc_id"), "text")
-    counted = token_counts.count_tokens(texts, vocabulary_file(tokenizer_dir))
-    tokens = counted.select(F.col("doc_id").alias("__row"), "n_tokens")
-    lengths = stored(numbered.select("__row", "doc_id").join(tokens, "__row"), "token-lengths")
+    number = F.monotonically_increasing_id().alias("row")
+    numbered = stored(docs.select(F.struct("*").alias("doc"), number), "numbered-documents")
+    texts = numbered.select(F.col("row").alias("doc_id"), "doc.text")
+    tokens = token_counts.count_tokens(texts, vocabulary_file(tokenizer_dir)).select(F.col("doc_id").alias("row"), "n_tokens")
+    lengths = stored(numbered.select("row", "doc.doc_id").join(tokens, "row"), "token-lengths")
     batches = length_buckets.pack(lengths, F.col("n_tokens")).drop("doc_id", "n_tokens")
-    return numbered.drop(*batches.drop("__row").columns).join(batches, "__row").drop("__row")
+    added = batches.drop("row").columns
+    kept = [F.col(f"doc.`{name}`") for name in docs.columns if name.lower() not in added]
+    return numbered.join(batches, "row").select(*kept, *added)
 
 
 def line_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -297,12 +297,8 @@ def keep_one_of_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     """
     grouped = group_similar(docs, size, percent)
     staying = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keys = {"__id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "__null": F.col("doc_id").isNull()}
-    return (
-        docs.withColumns(keys)
-        .join(staying.select(*[key.alias(name) for name, key in keys.items()]).distinct(), list(keys), "left_semi")
-        .withColumn("__text", F.xxhash64("text"))
-        .dropDuplicates([*keys, "__text"])
-        .select(*docs.columns)
-    )
-
+    keys = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.col("doc_id").isNull().alias("unnamed")]
+    # as one value, the input's columns can't clash with those of the join
+    whole = docs.select(F.struct("*").alias("doc"), *keys, F.xxhash64("text").alias("text_key"))
+    kept = whole.join(staying.select(*keys).distinct(), ["id", "unnamed"], "left_semi")
+    return kept.dropDuplicates(["id", "unnamed", "text_key"]).select("doc.*")

@@ -194,14 +194,12 @@ def apply_mix(docs: DataFrame, **settings) -> DataFrame:
     Keeps the columns of ``docs``. Documents that the mix takes less than half
     of are left out, which is how a source above its weight shrinks.
     """
-    columns = docs.columns
     mixed = mix_sources(docs, **settings).where("size > 0")
-    copies = mixed.groupBy(F.col("doc_id").alias("__id")).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("__copies")
-    )
+    copies = mixed.groupBy(F.col("doc_id").alias("id")).agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+    # as one value, the input's columns can't clash with those of the join
+    whole = docs.where(word_count(F.col("text")) > 0).select(F.struct("*").alias("doc"))
     return (
-        docs.join(copies.where("__copies > 0"), F.col("doc_id").eqNullSafe(F.col("__id")))
-        .where(word_count(F.col("text")) > 0)
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-        .select(*columns)
+        whole.join(copies.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("id")))
+        .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("doc.*")
     )
