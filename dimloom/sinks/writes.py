@@ -121,14 +121,14 @@ def upsert_table(
     metrics = {k: int(v) for k, v in observation.get.items()}
     metrics["rows_after"] = metrics["inserted"] + metrics["updated"] + metrics["unchanged_in_batch"] + metrics["untouched"]
     if metrics["inserted"] == 0 and metrics["updated"] == 0:
-        _remove_own_folder(spark, location)
+        remove_own_folder(spark, location)
         return metrics
     switch_table(spark, table, location, root)
     return metrics
 
 
-def _remove_own_folder(spark: SparkSession, location: str) -> None:
-    """Delete a folder this module has just written and never published."""
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder that the same run has written and no table points to."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

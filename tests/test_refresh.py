@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from dimloom.jobs.quality import clean_folder, split_by_rules
 from dimloom.jobs.sources import fact_key_filters, source_filters
+from dimloom.plans.publish import publish_checked
 from dimloom.plans.refresh import refresh_warehouse
 from dimloom.plans.warehouse import WAREHOUSE_SCHEMAS
 from dimloom.session import run_folder
 from dimloom.sinks import qualified
+from dimloom.sources import HR_SOURCES, read_sources
 from oracle import data_dir
 
 RUN_DATE = "2024-07-05"
@@ -83,3 +85,22 @@ def test_clean_and_quarantined_rows_are_the_input(spark, tmp_path):
     assert spark.read.parquet(clean_folder(folder)).columns == ["id", "hours"]
     assert sorted(map(tuple, clean.union(quarantined.drop("reason")).collect())) == rows
     assert {r["id"]: r["reason"] for r in quarantined.collect()} == {2: "null_hours", 3: "negative_hours"}
+
+
+def test_refused_run_changes_no_target(spark):
+    root, database = run_folder(spark, "publish-test"), f"publish_{uuid.uuid4().hex[:8]}"
+    sources = read_sources(spark, data_dir("sf0.001"), HR_SOURCES)
+    publish_checked(spark, sources, database, root, run=1)
+    first = stored(spark, database)
+    # payroll shrinks to a third while a new department arrives, which must wait as well
+    short = sources["payroll_transactions"].where("payroll_id % 3 = 0")
+    more = sources["departments"].unionByName(sources["departments"].limit(1).withColumn("department_id", F.lit(-1)))
+    broken = sources | {"payroll_transactions": short, "departments": more}
+    checks = {r.table_name: r for r in publish_checked(spark, broken, database, root, run=2).where("run = 2").collect()}
+    assert stored(spark, database) == first
+    assert [name for name, r in checks.items() if r.failed] == ["fact_payroll"]
+    assert all(not r.published and r.rows_stored == len(first[name]) for name, r in checks.items())
+    # with a lower bar the same delivery is loaded
+    last = publish_checked(spark, broken, database, root, run=3, min_share=0.1)
+    assert last.where("run = 3 and published").count() == last.where("run = 1").count() == len(first)
+    assert len(stored(spark, database)["dim_department"]) == len(first["dim_department"]) + 1
