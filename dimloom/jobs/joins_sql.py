@@ -24,3 +24,7 @@ EMPLOYEE_ORG_LOOKUP_SQL = f"""SELECT e.employee_id, {hk('d.department_id')} AS d
 FROM employees e
 LEFT JOIN (SELECT DISTINCT department_id FROM departments) d ON d.department_id = e.department_id
 LEFT JOIN (SELECT DISTINCT location_id FROM office_locations) l ON l.location_id = e.location_id"""
+
+ATTENDANCE_ON_LEAVE_DAYS_SQL = """SELECT a.attendance_id, l.leave_id, a.employee_id, CAST(a.work_date AS DATE) AS work_date,
+       a.hours_worked, l.leave_hours, l.leave_type, l.status
+FROM attendance a JOIN leave_records l ON a.employee_id = l.employee_id AND CAST(a.work_date AS DATE) = l.work_date"""

@@ -8,10 +8,10 @@ from dimloom.operators.joins import (
     hot_keys,
     join_composite_key,
     join_enrich,
+    join_grid,
     join_hash_expression,
     join_salted,
     lookup_surrogate,
-    null_safe_condition,
 )
 from dimloom.operators.asof import attach_latest_in_effect, join_asof_latest, latest_in_effect
 from dimloom.operators.intervals import interval_islands, overlapping_pairs
@@ -29,10 +29,10 @@ __all__ = [
     "hot_keys",
     "join_composite_key",
     "join_enrich",
+    "join_grid",
     "join_hash_expression",
     "join_salted",
     "lookup_surrogate",
-    "null_safe_condition",
     "attach_latest_in_effect",
     "join_asof_latest",
     "latest_in_effect",

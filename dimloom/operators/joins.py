@@ -36,15 +36,6 @@ def broadcast_checked(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_RO
     return F.broadcast(df) if n <= max_rows else df
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality on every key with NULL matching NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def lookup_surrogate(
     fact: DataFrame,
     dim: DataFrame,
@@ -167,6 +158,28 @@ def join_salted(
     return joined.drop(_SALT)
 
 
+def join_grid(left: DataFrame, right: DataFrame, on: Sequence[str], buckets: int = 8, hot_fraction: float = 0.01) -> DataFrame:
+    """Inner join that splits keys hot on either side, or on both, over a grid of ``buckets`` x ``buckets`` tasks.
+
+    A key is hot if it holds more than ``hot_fraction`` of a side's rows. Each of
+    its left rows goes to one row of the grid and each of its right rows to one
+    column, so every pair meets in exactly one cell and no task holds a whole key.
+    Other keys have one cell. Gives the rows of the plain join; NULL keys match nothing.
+    """
+    on = list(on)
+    hot = hot_keys(left, on, hot_fraction).union(hot_keys(right, on, hot_fraction)).distinct().withColumn("__hot", F.lit(True))
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        lane = F.pmod(F.xxhash64(*[F.col(c) for c in side.columns]), F.lit(buckets)).cast("int")
+        lanes = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+        # at most 1 / hot_fraction keys of each side are hot
+        flagged = side.dropna(subset=on).join(F.broadcast(hot), on, "left")
+        return flagged.withColumns({own: F.when(F.col("__hot"), lane).otherwise(0), other: F.explode(lanes)}).drop("__hot")
+
+    cells = ["__row", "__column"]
+    return placed(left, *cells).join(placed(right, *reversed(cells)), on + cells).drop(*cells)
+
+
 def broadcast_left(
     left: DataFrame, right: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

@@ -29,6 +29,7 @@ from dimloom.jobs import (
 from oracle import assert_same_rows, data_dir
 
 CASES = {
+    "attendance_on_leave_days": (joins.attendance_on_leave_days, joins_sql.ATTENDANCE_ON_LEAVE_DAYS_SQL),
     "working_time_breaches": (working_time.working_time_breaches, working_time_sql.WORKING_TIME_BREACHES_SQL),
     "peak_presence_by_location": (working_time.peak_presence_by_location, working_time_sql.PEAK_PRESENCE_BY_LOCATION_SQL),
     "payroll_attendance_reconciliation": (

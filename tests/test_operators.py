@@ -233,3 +233,14 @@ def test_broadcast_joins_hint_only_bounded_sides(spark):
     assert rows(broadcast_left(small, big, ["k"], "inner", max_rows=1)) == rows(small.join(big, ["k"]))
     with pytest.raises(ValueError):
         broadcast_left(small, big, ["k"], "left")
+
+
+def test_grid_join_splits_keys_hot_on_both_sides(spark):
+    from dimloom.operators import join_grid
+
+    left = spark.createDataFrame([(k, i) for i, k in enumerate([1] * 60 + [2, 3, None] * 5)], "k int, a int")
+    right = spark.createDataFrame([(k, i) for i, k in enumerate([1] * 40 + [3, 4, None] * 4 + [2])], "k int, b int")
+    right = right.union(right.limit(3))
+    joined = join_grid(left, right, ["k"], buckets=4, hot_fraction=0.3)
+    assert joined.columns == ["k", "a", "b"]
+    assert rows(joined) == rows(left.join(right, ["k"]))
