@@ -4,9 +4,11 @@ Documents and n-grams form a sparse incidence matrix; its product with its own
 transpose holds the overlap of every two documents. Only the entries that can
 reach the threshold are computed. The columns are first cut to each document's
 prefix: its rarest n-grams, just enough that two similar documents must share
-one. The rest is multiplied in blocks of a few rows per column, and a pair whose
-documents are already in one group, or whose sizes rule the threshold out, is
-discarded before its overlap is counted.
+one. The rest is multiplied in blocks of a few rows per column. A pair is
+discarded if its documents are already in one group, or if their sizes and the
+places of the shared n-gram rule the threshold out. Short sketches of the sets
+then rule out nearly all other unlike pairs, so that whole sets are compared for
+few pairs besides the links.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from dimloom.llm.common import hash_bitmap, in_bitmap, kept_during, shared, small_batches, stored
 from dimloom.llm.groups import components
@@ -60,8 +63,22 @@ def set_key(found: np.ndarray) -> int | None:
     return int(mixed(np.array([total]))[0].view(np.int64))
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """About one bit for each n-gram of a set: whether an odd number of them falls into that slot."""
+    slots = 64 << (max(len(found) - 1, 0) // 64).bit_length()
+    odd = np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """A lower bound, from their sketches, on how many n-grams are in only one of two sets."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """One pass over all texts: a row per document (its node and size) and rows of word and n-gram counts."""
+    """One pass over all texts: a row per document (node, size and sketch) and rows of word and n-gram counts."""
+    columns = ["doc_id", "node", "n", "word", "sketch"]
 
     def profiled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
@@ -72,29 +89,31 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
             return pd.DataFrame({"word": words[times > 1].view(np.int64), "n": times[times > 1]})
 
         for batch in batches:
-            nodes, sizes = [], []
+            nodes, sizes, sketches = [], [], []
             for text in batch["text"]:
                 words = word_hashes(text)
                 found, _ = shingles(words, size)
                 nodes.append(set_key(found))
                 sizes.append(len(found))
+                sketches.append(sketch(found))
                 held += [words, found]
                 n += len(words) + len(found)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "node": pd.array(nodes, "Int64"), "n": sizes, "word": None})
+            rows = {"doc_id": batch["doc_id"], "node": pd.array(nodes, "Int64"), "n": sizes, "word": None, "sketch": sketches}
+            yield pd.DataFrame(rows)
             if n > _HELD:
-                yield counted().reindex(columns=["doc_id", "node", "n", "word"])
+                yield counted().reindex(columns=columns)
                 held, n = [], 0
-        yield counted().reindex(columns=["doc_id", "node", "n", "word"])
+        yield counted().reindex(columns=columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").mapInPandas(profiled, f"doc_id {kind}, node long, n long, word long")
+    found = docs.select("doc_id", "text").mapInPandas(profiled, f"doc_id {kind}, node long, n long, word long, sketch binary")
     with small_batches(docs.sparkSession):
         return stored(found, "profiles")
 
 
 @contextmanager
 def _prefixes(docs: DataFrame, size: int, percent: int, common: pd.DataFrame) -> Iterator[DataFrame]:
-    """``node``, ``n``, ``tokens``: the n-grams among which two similar documents must share one.
+    """``node``, ``n``, ``tokens``: the n-grams among which two similar documents must share one, in order.
 
     Every document orders its n-grams alike, by their count in the corpus if
     they are common, else by the count of their rarest word if that is small, and
@@ -132,7 +151,10 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: pd.DataFrame) ->
 
 
 def _shared_entries(prefixes: DataFrame) -> DataFrame:
-    """``token``, ``node``, ``n`` for the prefix n-grams that two or more different sets hold."""
+    """``token``, ``node``, ``n``, ``place`` for the prefix n-grams that two or more different sets hold.
+
+    ``place`` is the number of n-grams that come before it in the set's order.
+    """
     exploded = prefixes.select("node", F.explode("tokens").alias("token"))
     lists = exploded.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
 
@@ -142,10 +164,11 @@ def _shared_entries(prefixes: DataFrame) -> DataFrame:
                 tokens, lengths = np.concatenate(batch["tokens"].to_list()), batch["tokens"].map(len)
                 again = in_bitmap(repeated.value, tokens)
                 rows = {c: np.repeat(batch[c].to_numpy(), lengths)[again] for c in ("node", "n")}
-                yield pd.DataFrame({"token": tokens[again], **rows})
+                places = np.concatenate([np.arange(length) for length in lengths])
+                yield pd.DataFrame({"token": tokens[again], **rows, "place": places[again]})
 
     with shared(prefixes.sparkSession, hash_bitmap(lists, "token")) as repeated:
-        return stored(prefixes.mapInPandas(chosen, "token long, node long, n int").distinct(), "entries")
+        return stored(prefixes.mapInPandas(chosen, "token long, node long, n int, place int").distinct(), "entries")
 
 
 @contextmanager
@@ -184,7 +207,7 @@ def _block(entries: DataFrame, block: int) -> DataFrame:
     return (
         entries.withColumn("rank", rank)
         .where(F.col("rank") <= block)
-        .select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), _group().alias("group_a"))
+        .select("token", F.col("node").alias("a"), *[F.col(c).alias(f"{c}_a") for c in ("n", "place")], _group().alias("group_a"))
     )
 
 
@@ -192,31 +215,39 @@ def _without(entries: DataFrame, rows: DataFrame) -> DataFrame:
     return entries.join(rows.select("token", F.col("a").alias("node")), ["token", "node"], "left_anti")
 
 
+def _close(difference: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with ``sizes`` n-grams in all can reach the threshold if ``difference`` are in only one of them."""
+    return (100 + percent) * difference <= (100 - percent) * sizes
+
+
 def _met(entries: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Each block row against its whole list, where sizes allow the threshold and the two aren't in one group yet."""
-    sizes_fit = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
+    """Pairs (``a``, ``b``) of a block row and a member of its list that may be similar and aren't in one group yet.
+
+    What comes before the first n-gram that two sets share is in one of them
+    only, and they share at most what is left of the smaller rest. A similar
+    pair passes at that n-gram, whatever it does at later ones.
+    """
+    shift = F.abs(F.col("n") - F.col("n_a") - F.col("place") + F.col("place_a"))
+    fits = _close(F.col("place") + F.col("place_a") + shift, F.col("n") + F.col("n_a"), percent)
     met = entries.withColumn("group", _group()).join(rows, "token")
-    return met.where((F.col("a") < F.col("node")) & (F.col("group") != F.col("group_a")) & sizes_fit).withColumnRenamed(
-        "node", "b"
+    return met.where((F.col("a") < F.col("node")) & (F.col("group") != F.col("group_a")) & fits).select(
+        "a", F.col("node").alias("b")
     )
 
 
-def _reachable(met: DataFrame, percent: int, block: int | None = None) -> DataFrame:
-    """Pairs (``a``, ``b``) whose overlap within the prefixes lets them reach the threshold.
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` whose sketches don't rule the threshold out."""
 
-    What two sets share outside both prefixes is at most the rest of the larger
-    one; the prefixes must supply what is missing. With ``block``, pairs from
-    longer lists all stay, as they were not counted in full.
-    """
-    needed = F.ceil(percent * (F.col("n") + F.col("n_a")) / (100 + percent))
-    rest = F.ceil(percent * F.greatest("n", "n_a") / 100) - 1
-    uncounted = F.lit(False) if block is None else F.col("members") > block
-    return (
-        met.groupBy("a", "b", "n", "n_a")
-        .agg(F.count(F.lit(1)).alias("shared"), F.max("members").alias("members"))
-        .where(uncounted | (F.col("shared") >= needed - rest))
-        .select("a", "b")
-    )
+    @pandas_udf("long")
+    def difference(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(*both) for both in zip(one, other)], dtype="int64")
+
+    def of(name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
+    sets = nodes.where("node is not null").select("node", "n", "sketch").dropDuplicates(["node"])
+    both = pairs.distinct().join(of("b"), "b").join(of("a"), "a")
+    return both.where(_close(difference("sketch_a", "sketch_b"), F.col("n_a") + F.col("n_b"), percent)).select("a", "b")
 
 
 def _split_lists(entries: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -247,7 +278,7 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     columns are not read. N-grams are compared by 64-bit hashes.
     """
     profiles = _profiles(docs, size)
-    nodes = profiles.where("word is null").select("doc_id", "node", "n")
+    nodes = profiles.where("word is null").select("doc_id", "node", "n", "sketch")
     counts = profiles.where("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
     # the bound on what is broadcast: at most 2**22 of them can be this frequent
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -264,12 +295,12 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int
             return stored(_similar(pairs, sets, percent), "links")
 
     # one partner for each document settles most groups, so few of the other pairs need looking at
-    met = _reachable(_met(entries, _block(entries, 1), percent), percent)
+    met = _plausible(_met(entries, _block(entries, 1), percent), nodes, percent)
     grouped = components(links(stored(met.groupBy("b").agg(F.min("a").alias("a")), "pairs")))
 
     entries = stored(_split_lists(entries, grouped), "entries")
     rows = _block(entries, block)
-    pairs = stored(_reachable(_met(entries, rows, percent), percent, block), "pairs")
+    pairs = stored(_plausible(_met(entries, rows, percent), nodes, percent), "pairs")
     # the rest of the lists that are longer than one block
     entries = stored(_without(entries.where(F.col("members") > block), rows), "entries")
     grouped = components(links(pairs).union(grouped))
@@ -277,7 +308,7 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int
         entries = stored(_split_lists(entries, grouped), "entries")
         block *= 16
         rows = _block(entries, block)
-        pairs = stored(_met(entries, rows, percent).select("a", "b").distinct(), "pairs")
+        pairs = stored(_plausible(_met(entries, rows, percent), nodes, percent), "pairs")
         grouped = components(links(pairs).union(grouped))
         entries = stored(_without(entries, rows), "entries")
 

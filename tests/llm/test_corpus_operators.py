@@ -340,3 +340,28 @@ def test_languages_and_quality_on_held_out_rows(spark, empty):
     assert right > 0.93 * scored.count()
     assert quality_gam.score_texts(odd, model).where("score between 0 and 1").count() == 3
     assert quality_gam.learn(empty, labels, "quality").score(np.zeros((1, len(quality_gam.FEATURES))))[0] == 0.5
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for n, more, fewer in [(1, 0, 0), (60, 5, 4), (64, 1, 0), (500, 80, 90), (100, 900, 20)]:
+        one = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+        other = np.r_[one[fewer:], rng.integers(0, 1 << 63, more, dtype=np.uint64)]
+        assert shingle_join.least_difference(shingle_join.sketch(one), shingle_join.sketch(other)) <= more + fewer
+
+
+def test_documents_around_one_shared_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    passage = [f"p{i}" for i in range(53)]
+    texts = [" ".join(passage + [f"own{doc}x{i}" for i in range(8)]) for doc in range(60)]
+    texts.append(texts[0] + " more")
+    compared, similar = [], shingle_join._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(shingle_join, "_similar", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {row.doc_id: row.component_id for row in shingle_join.group_similar(docs, 5, 80).collect()}
+    assert groups == {**{doc: doc for doc in range(60)}, 60: 0}
+    assert sum(compared) <= 2
