@@ -152,7 +152,8 @@ def _long_counts(texts: DataFrame, pairs: DataFrame, least: int, longest: int) -
                 words = rows[columns].to_numpy(np.int64).view(np.uint64)
                 found = sort_partitions(words, rows["n"].to_numpy(), least, _LEADING)
                 lists = [words[row, :length].view(np.int64) for row, length, _ in found]
-                return pd.DataFrame({"words": lists, "n": [n for _, _, n in found]})
+                # a part may hold no frequent phrase, and an empty column needs its type
+                return pd.DataFrame({"words": pd.Series(lists, dtype=object), "n": [n for _, _, n in found]})
 
             held, n, whole = [], 0, True
             for batch in batches:

@@ -165,3 +165,10 @@ def test_quicksort_of_pointers_counts_leading_phrases():
                 expected[tuple(row[:k])] += n
     found = {tuple(words[row, :k].tolist()): n for row, k, n in sort_partitions(words, times, 20, 2)}
     assert found == {p: n for p, n in expected.items() if n >= 20}
+
+
+def test_frequent_pairs_may_form_no_frequent_longer_phrase(spark):
+    # made-up texts: both pairs are frequent, the three words together are not
+    rows = [("one two", "en", None)] * 5 + [("two three", "en", None)] * 5 + [("one two three", "en", None)]
+    found = mine_phrases(spark.createDataFrame(rows, "text string, lang string, words string"), least=5)
+    assert sorted(map(tuple, found.collect())) == expected_phrases(rows, 5, 2000)
