@@ -151,7 +151,8 @@ def attach_latest_in_effect(
         & (F.col("__h_end").isNull() | (F.col(day) <= F.col("__h_end")))
     )
     fact_cols = fact.columns
-    best = fact.join(hist, cond, "left").groupBy(*fact_cols).agg(
+    # both sides grow, and Spark's estimate from compressed files would have it broadcast a large history
+    best = fact.join(hist.hint("merge"), cond, "left").groupBy(*fact_cols).agg(
         F.max(F.struct(F.col("__h_start"), *[F.col(f"__h_{p}") for p in payload])).alias(_BEST)
     )
     return best.select(*fact_cols, *[F.col(f"{_BEST}.__h_{p}").alias(p) for p in payload])

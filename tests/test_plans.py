@@ -55,3 +55,12 @@ def test_work_fact_reads_only_the_columns_it_needs(spark):
 def test_work_fact_scans_attendance_once(spark):
     plan = plan_text(warehouse.fact_employee_work(spark, data_dir("sf0.001")))
     assert sum("attendance.parquet" in line for line in plan.splitlines()) == 1
+
+
+def test_work_fact_broadcasts_no_table_that_grows(spark):
+    plan = plan_text(warehouse.fact_employee_work(spark, data_dir("sf0.001")))
+    # of its two lookups only jobs may be broadcast; employees and their history are joined by shuffle
+    assert plan.count("SortMergeJoin") >= 2
+    for part in plan.split("BroadcastExchange")[1:]:
+        scan = next(line for line in part.splitlines() if "FileScan" in line)
+        assert "employees.parquet" not in scan and "job_history.parquet" not in scan
