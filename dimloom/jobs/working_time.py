@@ -148,8 +148,9 @@ def payroll_attendance_reconciliation(spark: SparkSession, source_dir: str) -> D
     """Per month, employees paid though unknown, gone or absent, and employees who worked without pay.
 
     Only the latest correction of a pay line counts, and only if it pays anything.
-    Pay, work and approved leave are each reduced to one row per line or day, then
-    counted together, so the three meet without a join.
+    Pay, work and approved leave are counted together, so the three meet without a
+    join. The days of a month are the bits of one number, so each task holds a row
+    per employee and month, not per day.
     """
     columns = ["loaded_at", "gross_pay", "tax_amount", "employee_id", "pay_period_end"]
     paid = (
@@ -163,9 +164,14 @@ def payroll_attendance_reconciliation(spark: SparkSession, source_dir: str) -> D
     worked = read(spark, source_dir, "attendance").where("hours_worked > 0")
     away = read(spark, source_dir, "leave_records").where(clean_trim_lower("status") == "approved")
     days = [
-        df.select("employee_id", F.to_date("work_date").alias("day"), F.lit(kind).alias("kind")).distinct()
+        df.select("employee_id", F.to_date("work_date").alias("day"), F.lit(kind).alias("kind"))
         for df, kind in ((worked, "work"), (away, "leave"))
     ]
+
+    def distinct_days(kind: str) -> Column:
+        bits = F.bit_or(F.when(F.col("kind") == kind, F.expr("shiftleft(1, day(day))")))
+        return F.coalesce(F.bit_count(bits), F.lit(0)).cast("bigint")
+
     counts = (
         paid.unionByName(days[0])
         .unionByName(days[1])
@@ -173,8 +179,8 @@ def payroll_attendance_reconciliation(spark: SparkSession, source_dir: str) -> D
         .groupBy(month_start("day").alias("month"), "employee_id")
         .agg(
             F.count_if(F.col("kind") == "pay").alias("pay_lines"),
-            F.count_if(F.col("kind") == "work").alias("worked_days"),
-            F.count_if(F.col("kind") == "leave").alias("leave_days"),
+            distinct_days("work").alias("worked_days"),
+            distinct_days("leave").alias("leave_days"),
         )
     )
     staff = (

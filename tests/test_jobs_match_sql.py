@@ -145,3 +145,10 @@ def test_job_matches_sql(spark, name, scale):
     job, sql = CASES[name]
     source_dir = data_dir(scale)
     assert_same_rows(job(spark, source_dir), source_dir, sql)
+
+
+def test_reconciliation_shuffles_no_single_days(spark, test_data_dir):
+    found = working_time.payroll_attendance_reconciliation(spark, f"{test_data_dir}/sf0.001")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert dealt and not any("day#" in line or "kind#" in line for line in dealt)
