@@ -244,3 +244,15 @@ def test_grid_join_splits_keys_hot_on_both_sides(spark):
     joined = join_grid(left, right, ["k"], buckets=4, hot_fraction=0.3)
     assert joined.columns == ["k", "a", "b"]
     assert rows(joined) == rows(left.join(right, ["k"]))
+
+
+def test_grid_join_spreads_pairs_over_all_partitions(spark):
+    from dimloom.operators import join_grid
+
+    left = spark.range(400).selectExpr("id % 40 as k", "id as a")
+    right = spark.range(400).selectExpr("id % 40 as k", "id as b")
+    joined = join_grid(left, right, ["k"], hot_fraction=0.5)
+    # few bytes, but many pairs: merged by size, one task would form all of them
+    sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in sizes) == 4000
+    assert max(row["count"] for row in sizes) < 2000
