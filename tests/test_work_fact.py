@@ -31,3 +31,10 @@ def test_leave_without_hours_adds_no_leave(spark):
     src = {n: read_source(spark, folder, n) for n in ("attendance", "employees", "leave_records")}
     bare = plans.fact_employee_work(src["attendance"], src["employees"], src["leave_records"].drop("leave_hours"))
     assert rows(bare) == rows(plans.fact_employee_work(src["attendance"], src["employees"]))
+
+
+def test_leave_is_not_broadcast(spark, test_data_dir):
+    from dimloom.jobs.warehouse import fact_employee_work
+
+    plan = fact_employee_work(spark, f"{test_data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [employee_id" not in plan
