@@ -22,16 +22,6 @@ from dimloom.operators.dedup import keep_first
 from dimloom.sinks.catalog import folder_name, new_location, switch_table, table_location
 
 
-def _without_keys_of(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose key (NULL-safe) is not in ``right``."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_anti")
-
-
 def replace_table(spark: SparkSession, table: str, df: DataFrame, root: str, rows_per_file: int | None = None) -> str:
     """Write ``df`` to a new folder under ``root`` and switch ``table`` to it; return the folder."""
     target_cols = spark.table(table).columns
@@ -149,7 +139,9 @@ def append_new_keys(
 ) -> dict[str, int]:
     """Append the batch's rows whose grain is not stored yet (NULL-safe); the first load wins.
 
-    The batch is reduced to one row per grain first, so a replay adds nothing.
+    The batch is reduced to one row per grain (``order`` picks it; by default the
+    greatest row), so a replay adds nothing. Batch and stored grains are grouped
+    together, so rows are shuffled once and neither side is broadcast.
     Only the grain columns of the stored table are read. ``stored_where``
     narrows that read when every batch row is known to satisfy it (for
     example ``work_date >= bound`` for a trailing-days batch), so Parquet
@@ -157,16 +149,25 @@ def append_new_keys(
     grains skipped as already stored, counted during the write.
     """
     stored = spark.table(table)
-    tag = uuid.uuid4().hex[:8]
-    offered, kept = Observation(f"offered_{tag}"), Observation(f"appended_{tag}")
-    fresh = keep_first(batch.select(*stored.columns), list(grain), order).observe(
-        offered, F.count(F.lit(1)).alias("n")
+    columns, grain = stored.columns, list(grain)
+    batch = batch.select(*columns)
+    if order is not None:
+        batch = keep_first(batch, grain, order)
+    row = F.struct(F.lit(True).alias("__new"), *[c for c in columns if c not in grain])
+    offered = batch.select(*grain, row.alias("__row"), F.lit(False).alias("__stored"))
+    stored_keys = (stored if stored_where is None else stored.where(stored_where)).select(
+        *grain, F.lit(None).cast(offered.schema["__row"].dataType).alias("__row"), F.lit(True).alias("__stored")
+    )
+    observed = Observation(f"append_{uuid.uuid4().hex[:8]}")
+    grains = (
+        offered.union(stored_keys)
+        .groupBy(*grain)
+        .agg(F.max("__row").alias("__row"), F.max("__stored").alias("__stored"))
+        .where("__row is not null")
+        .observe(observed, F.count_if(~F.col("__stored")).alias("appended"), F.count_if("__stored").alias("skipped"))
     )
-    stored_keys = stored if stored_where is None else stored.where(stored_where)
-    new_rows = _without_keys_of(fresh, stored_keys, grain).observe(kept, F.count(F.lit(1)).alias("n"))
-    append_table(spark, table, new_rows)
-    appended = int(kept.get["n"])
-    return {"appended": appended, "skipped": int(offered.get["n"]) - appended}
+    append_table(spark, table, grains.where(~F.col("__stored")).select(*grain, "__row.*"))
+    return {name: int(n) for name, n in observed.get.items()}
 
 
 def compact_table(

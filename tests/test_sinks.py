@@ -4,6 +4,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimloom.sinks import (
     append_new_keys,
@@ -74,6 +75,15 @@ def test_plain_append_doubles_and_key_append_does_not(spark, table):
     assert len(stored(spark, name)) == 7
 
 
+def test_key_append_takes_the_greatest_row_and_counts_grains(spark, table):
+    name, _ = table
+    first = batch(spark, [(1, "a"), (1, "b"), (1, None), (None, None)])
+    assert append_new_keys(spark, name, first, ["k"]) == {"appended": 2, "skipped": 0}
+    more = batch(spark, [(1, "z"), (2, "x"), (2, "y"), (None, "n")])
+    assert append_new_keys(spark, name, more, ["k"], order=[F.col("v").asc()]) == {"appended": 1, "skipped": 2}
+    assert stored(spark, name) == [(1, "b"), (2, "x"), (None, None)]
+
+
 def test_compaction_keeps_rows_and_bounds_files(spark, table):
     name, root = table
     data = [(i, f"v{i % 7}") for i in range(1000)]
