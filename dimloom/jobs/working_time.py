@@ -169,7 +169,7 @@ def payroll_attendance_reconciliation(spark: SparkSession, source_dir: str) -> D
     ]
 
     def distinct_days(kind: str) -> Column:
-        bits = F.bit_or(F.when(F.col("kind") == kind, F.expr("shiftleft(1, day(day))")))
+        bits = F.bit_or(F.when(F.col("kind") == kind, F.expr("shiftleft(1L, day(day))")))
         return F.coalesce(F.bit_count(bits), F.lit(0)).cast("bigint")
 
     counts = (
